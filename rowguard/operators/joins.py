@@ -1,0 +1,22 @@
+"""Join helpers with a checked size bound for the small side."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a metadata table may have to be broadcast. Catalogs of
+# tables and policies are metadata: even large warehouses hold well under a
+# million of them, and a few hundred bytes per row keeps the broadcast far
+# below executor memory.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it holds at most ``limit`` rows.
+
+    The check reads at most ``limit + 1`` rows. Above the bound the frame is
+    returned unmarked and the planner falls back to a shuffle join.
+    """
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
