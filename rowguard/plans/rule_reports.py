@@ -169,3 +169,190 @@ def rules_vs_catalog_drift(spark: SparkSession, base_dir: str, version: int | No
     w = Warehouse(spark, base_dir)
     rules = w.rules(version)
     return C.rules_vs_catalog(w.catalog(), rules, compile_policies(rules, w.targets()))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# tables registered as views under their names. Used by the test suite.
+
+# Rule rows of the latest version.
+LATEST_RULES_SQL = "SELECT * FROM access_rules WHERE version = (SELECT max(version) FROM access_rules)"
+
+# Complete-key rule rows of the latest version with their installed grantee (g_usuario).
+COMPLETE_RULES_SQL = f"""
+SELECT r.*, CASE WHEN starts_with(r.Usuario, 'user:') THEN r.Usuario ELSE 'user:' || r.Usuario END AS g_usuario
+FROM ({LATEST_RULES_SQL}) r
+WHERE r.Proyecto IS NOT NULL AND r.Proyecto <> '' AND r.Dataset IS NOT NULL AND r.Dataset <> ''
+  AND r.Tabla IS NOT NULL AND r.Tabla <> '' AND r.Usuario IS NOT NULL AND r.Usuario <> ''
+"""
+
+# Clause of each complete rule row whose table exists (NULL clause: no atoms).
+EXISTING_CLAUSES_SQL = f"""
+SELECT k.*,
+  CASE WHEN k.Dimension_1 IS NOT NULL AND k.Condicion_1 IS NOT NULL AND k.Dimension_2 IS NOT NULL AND k.Condicion_2 IS NOT NULL
+         THEN '(' || k.Dimension_1 || ' ' || k.Condicion_1 || ' AND ' || k.Dimension_2 || ' ' || k.Condicion_2 || ')'
+       WHEN k.Dimension_1 IS NOT NULL AND k.Condicion_1 IS NOT NULL THEN '(' || k.Dimension_1 || ' ' || k.Condicion_1 || ')'
+       WHEN k.Dimension_2 IS NOT NULL AND k.Condicion_2 IS NOT NULL THEN '(' || k.Dimension_2 || ' ' || k.Condicion_2 || ')'
+  END AS clause
+FROM ({COMPLETE_RULES_SQL}) k
+WHERE EXISTS (SELECT 1 FROM target_tables t WHERE t.proyecto = k.Proyecto AND t.dataset = k.Dataset AND t.tabla = k.Tabla)
+"""
+
+# One compiled policy per (table, grantee) of the latest version.
+COMPILED_POLICIES_SQL = f"""
+SELECT proyecto, dataset, tabla, usuario,
+  regexp_replace('rls_' || proyecto || '_' || dataset || '_' || tabla || '_' || usuario, '[^a-zA-Z0-9_]', '_', 'g') AS policy_name,
+  condiciones,
+  sha256(proyecto || '|' || dataset || '|' || usuario || '|' || condiciones) AS hash_id,
+  clauses, length(condiciones) AS chars
+FROM (
+  SELECT Proyecto AS proyecto, Dataset AS dataset, Tabla AS tabla, g_usuario AS usuario,
+         string_agg(clause, ' OR ' ORDER BY rule_seq) AS condiciones, count(clause) AS clauses
+  FROM ({EXISTING_CLAUSES_SQL}) c
+  GROUP BY 1, 2, 3, 4
+) p
+WHERE condiciones IS NOT NULL
+"""
+
+POLICY_COMPILE_SQL = f"SELECT proyecto, dataset, tabla, usuario, policy_name, condiciones, hash_id FROM ({COMPILED_POLICIES_SQL})"
+
+RULES_COMPLETE_KEY_SQL = f"""
+SELECT rule_seq, Proyecto, Dataset, Tabla, Usuario, Dimension_1, Condicion_1, Dimension_2, Condicion_2
+FROM ({COMPLETE_RULES_SQL})
+"""
+
+GRANTEE_NORMALIZE_SQL = """
+SELECT DISTINCT Usuario, CASE WHEN starts_with(Usuario, 'user:') THEN Usuario ELSE 'user:' || Usuario END AS usuario
+FROM access_rules WHERE Usuario IS NOT NULL AND Usuario <> ''
+"""
+
+RULE_PAIRS_SQL = f"""
+SELECT rule_seq, 1 AS pair, Dimension_1 AS dimension, Condicion_1 AS condicion FROM ({LATEST_RULES_SQL})
+UNION ALL
+SELECT rule_seq, 2 AS pair, Dimension_2 AS dimension, Condicion_2 AS condicion FROM ({LATEST_RULES_SQL})
+"""
+
+RULE_ATOMS_SQL = f"""
+SELECT rule_seq, pair, dimension || ' ' || condicion AS atom FROM ({RULE_PAIRS_SQL})
+WHERE dimension IS NOT NULL AND condicion IS NOT NULL
+"""
+
+RULE_CLAUSES_SQL = f"""
+SELECT rule_seq, count(*) AS natoms, '(' || string_agg(atom, ' AND ' ORDER BY pair) || ')' AS clause
+FROM ({RULE_ATOMS_SQL}) GROUP BY rule_seq
+"""
+
+RULES_EXISTING_TABLES_SQL = f"""
+SELECT rule_seq, Proyecto, Dataset, Tabla, Usuario, Dimension_1, Condicion_1, Dimension_2, Condicion_2
+FROM ({EXISTING_CLAUSES_SQL})
+"""
+
+RULES_WITHOUT_ATOMS_SQL = f"""
+SELECT Proyecto AS proyecto, Dataset AS dataset, Tabla AS tabla, g_usuario AS usuario, count(*) AS nrows
+FROM ({COMPLETE_RULES_SQL})
+GROUP BY 1, 2, 3, 4
+HAVING sum(CASE WHEN (Dimension_1 IS NOT NULL AND Condicion_1 IS NOT NULL)
+                  OR (Dimension_2 IS NOT NULL AND Condicion_2 IS NOT NULL) THEN 1 ELSE 0 END) = 0
+"""
+
+POLICY_NAMES_SQL = f"""
+SELECT proyecto, dataset, tabla, usuario,
+  regexp_replace('rls_' || proyecto || '_' || dataset || '_' || tabla || '_' || usuario, '[^a-zA-Z0-9_]', '_', 'g') AS policy_name
+FROM (SELECT DISTINCT Proyecto AS proyecto, Dataset AS dataset, Tabla AS tabla, g_usuario AS usuario FROM ({COMPLETE_RULES_SQL}))
+"""
+
+POLICY_HASH_SQL = """
+SELECT proyecto, dataset, tabla, policy_name, sha256(proyecto || '|' || dataset || '|' || usuario || '|' || condiciones) AS hash_id
+FROM policy_catalog
+"""
+
+POLICY_NAME_COLLISIONS_SQL = f"""
+SELECT proyecto, dataset, tabla, policy_name, count(DISTINCT usuario) AS ngrantees, list_sort(list(DISTINCT usuario)) AS grantees
+FROM ({COMPILED_POLICIES_SQL}) GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT usuario) >= 2
+"""
+
+GRANTEE_SPELLING_MERGES_SQL = f"""
+SELECT Proyecto AS proyecto, Dataset AS dataset, Tabla AS tabla, g_usuario AS usuario,
+       list_sort(list(DISTINCT Usuario)) AS spellings, count(*) AS nrows
+FROM ({COMPLETE_RULES_SQL}) GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT Usuario) >= 2
+"""
+
+RULES_DUPLICATE_ROWS_SQL = f"""
+SELECT min(rule_seq) AS first_seq, count(*) AS copies,
+       Proyecto, Dataset, Tabla, Usuario, Dimension_1, Condicion_1, Dimension_2, Condicion_2
+FROM ({LATEST_RULES_SQL})
+GROUP BY Proyecto, Dataset, Tabla, Usuario, Dimension_1, Condicion_1, Dimension_2, Condicion_2
+HAVING count(*) >= 2
+"""
+
+RULE_VERSION_DIFF_SQL = """
+SELECT Proyecto, Dataset, Tabla, Usuario, Dimension_1, Condicion_1, Dimension_2, Condicion_2,
+       CASE WHEN b > a THEN 'added' ELSE 'removed' END AS change, abs(b - a) AS n
+FROM (
+  SELECT Proyecto, Dataset, Tabla, Usuario, Dimension_1, Condicion_1, Dimension_2, Condicion_2,
+         sum(CASE WHEN version = 1 THEN 1 ELSE 0 END) AS a, sum(CASE WHEN version = 2 THEN 1 ELSE 0 END) AS b
+  FROM access_rules WHERE version IN (1, 2)
+  GROUP BY Proyecto, Dataset, Tabla, Usuario, Dimension_1, Condicion_1, Dimension_2, Condicion_2
+) WHERE a <> b
+"""
+
+TABLE_ACCESS_SUMMARY_SQL = f"""
+SELECT proyecto, dataset, tabla, count(*) AS grantees, sum(clauses) AS clauses, max(chars) AS longest
+FROM ({COMPILED_POLICIES_SQL}) GROUP BY 1, 2, 3
+"""
+
+WIDEST_POLICIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY clauses DESC, chars DESC, proyecto, dataset, tabla, usuario) AS INTEGER) AS rank,
+       proyecto, dataset, tabla, usuario, clauses, chars
+FROM ({COMPILED_POLICIES_SQL})
+ORDER BY rank LIMIT 20
+"""
+
+USER_ACCESS_SUMMARY_SQL = """
+SELECT usuario, count(*) AS policies, count(DISTINCT (proyecto, dataset, tabla)) AS tables,
+       count(DISTINCT proyecto) AS projects, max(last_modified_time) AS last_change
+FROM policy_catalog GROUP BY usuario
+"""
+
+# Table keys the latest rule version names (three parts filled).
+NAMED_TABLES_SQL = f"""
+SELECT DISTINCT Proyecto AS proyecto, Dataset AS dataset, Tabla AS tabla FROM ({LATEST_RULES_SQL})
+WHERE Proyecto IS NOT NULL AND Proyecto <> '' AND Dataset IS NOT NULL AND Dataset <> '' AND Tabla IS NOT NULL AND Tabla <> ''
+"""
+
+ORPHAN_POLICIES_SQL = f"""
+SELECT c.proyecto, c.dataset, c.tabla, c.usuario, c.policy_name, c.last_modified_time
+FROM policy_catalog c
+WHERE starts_with(c.policy_name, 'rls_')
+  AND NOT EXISTS (SELECT 1 FROM ({NAMED_TABLES_SQL}) n WHERE n.proyecto = c.proyecto AND n.dataset = c.dataset AND n.tabla = c.tabla)
+"""
+
+POLICY_LIST_SQL = """
+SELECT policy_name, usuario, condiciones FROM policy_catalog
+WHERE proyecto = 'core-finanzas-prod' AND dataset = 'contabilidad' AND tabla = 'ledger_entries'
+"""
+
+POLICY_REVOKE_SQL = f"""
+SELECT CASE WHEN EXISTS (SELECT 1 FROM ({NAMED_TABLES_SQL}) n WHERE n.proyecto = c.proyecto AND n.dataset = c.dataset AND n.tabla = c.tabla)
+            THEN 'revoke' ELSE 'keep' END AS action,
+       c.proyecto, c.dataset, c.tabla, c.usuario, c.policy_name, c.condiciones
+FROM policy_catalog c
+"""
+
+SYNC_DRY_RUN_SQL = f"""
+SELECT 'drop' AS action, proyecto, dataset, tabla, usuario, policy_name, condiciones
+FROM ({POLICY_REVOKE_SQL}) WHERE action = 'revoke'
+UNION ALL
+SELECT 'create' AS action, proyecto, dataset, tabla, usuario, policy_name, condiciones FROM ({COMPILED_POLICIES_SQL})
+"""
+
+RULES_VS_CATALOG_DRIFT_SQL = f"""
+SELECT coalesce(o.proyecto, n.proyecto) AS proyecto, coalesce(o.dataset, n.dataset) AS dataset,
+       coalesce(o.tabla, n.tabla) AS tabla, coalesce(o.usuario, n.usuario) AS usuario,
+       CASE WHEN o.condiciones IS NULL THEN 'add' WHEN n.condiciones IS NULL THEN 'remove'
+            WHEN o.condiciones <> n.condiciones THEN 'change' ELSE 'keep' END AS change,
+       o.condiciones AS old_condiciones, n.condiciones AS new_condiciones
+FROM (SELECT * FROM ({POLICY_REVOKE_SQL}) WHERE action = 'revoke') o
+FULL OUTER JOIN ({COMPILED_POLICIES_SQL}) n
+  ON o.proyecto = n.proyecto AND o.dataset = n.dataset AND o.tabla = n.tabla AND o.usuario = n.usuario
+"""
