@@ -28,7 +28,7 @@ from rowguard.schemas import KEY3
 # Grantees evaluated per projection in a one-pass read; more grantees are
 # split into several projections over the same scan to keep generated code
 # within the JVM's method size limits.
-GRANTEES_PER_PASS = 64
+GRANTEES_PER_PASS = 32
 
 _FORBIDDEN = re.compile(r"\b(select|reflect|java_method)\b", re.IGNORECASE)
 _QUOTED = re.compile(r"'[^']*'")

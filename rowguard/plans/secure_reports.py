@@ -66,15 +66,13 @@ def visible_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     One aggregate pass per table; the catalog's table list is metadata.
     """
     w = Warehouse(spark, base_dir)
-    cat = w.catalog()
-    tables = [tuple(r) for r in cat.select("proyecto", "dataset", "tabla").distinct().collect()]
+    grants_by_table, locations = w.protected_tables()
     parts = []
-    for key in sorted(tables):
-        df = w.data(key)
+    for key in sorted(grants_by_table):
+        df = w.read_location(locations.get(key))
         if df is None:
             continue
-        grants = X.grants_by_grantee(X.table_policies(cat, key))
-        counts = X.visible_counts(df, grants)
+        counts = X.visible_counts(df, grants_by_table[key])
         parts.append(
             counts.select(
                 F.lit(key[0]).alias("proyecto"), F.lit(key[1]).alias("dataset"), F.lit(key[2]).alias("tabla"),

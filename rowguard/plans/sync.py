@@ -34,7 +34,7 @@ from rowguard.operators import catalog as C
 from rowguard.operators.compile import POLICY_COLUMNS, compile_policies
 from rowguard.operators.rules import atom_validation, pair_columns, rule_issues, with_grantee
 from rowguard.schemas import CHANGES, KEY4, POLICIES, RULES
-from rowguard.sources.store import AuditLog, SnapshotTable, exists
+from rowguard.sources.store import AuditLog, SnapshotTable, exists, read_text, write_text
 
 COMPILED = StructType([f for f in POLICIES.fields] + [StructField("hash_id", StringType())])
 QUARANTINE = StructType(
@@ -42,7 +42,6 @@ QUARANTINE = StructType(
     + [StructField("rule_seq", LongType()), StructField("pair", LongType()), StructField("reason", StringType()),
        StructField("atom", StringType())]
 )
-MARKER = StructType([StructField("value", LongType())])
 
 
 class RuleIssuesFound(ValueError):
@@ -108,19 +107,20 @@ def run_id_for(run_ts: dt.datetime, label: str = "") -> str:
 
 
 def _marker(state: SyncState, run_id: str, step: str) -> str:
-    return f"{state.journal(run_id)}/{step}"
+    return f"{state.journal(run_id)}/{step}.done"
 
 
 def _done(state: SyncState, run_id: str, step: str) -> bool:
-    return exists(state.spark, f"{_marker(state, run_id, step)}/_SUCCESS")
+    return exists(state.spark, _marker(state, run_id, step))
 
 
 def _mark(state: SyncState, run_id: str, step: str, value: int) -> None:
-    state.spark.createDataFrame([(int(value),)], MARKER).write.mode("overwrite").parquet(_marker(state, run_id, step))
+    """Record a finished step (and its value) as a small marker file."""
+    write_text(state.spark, _marker(state, run_id, step), str(int(value)))
 
 
 def _marked(state: SyncState, run_id: str, step: str) -> int:
-    return int(state.spark.read.schema(MARKER).parquet(_marker(state, run_id, step)).first()[0])
+    return int(read_text(state.spark, _marker(state, run_id, step)))
 
 
 def quarantined_atoms(rules: DataFrame, targets: DataFrame) -> DataFrame:
@@ -186,6 +186,7 @@ def sync(
         good, bad = compile_valid(rules, targets, hash_mode=hash_mode, validate=validate)
         good.select(*POLICY_COLUMNS).write.mode("overwrite").parquet(f"{journal}/policies")
         bad.write.mode("overwrite").parquet(f"{journal}/quarantine")
+        _mark(state, run_id, "policies", 1)
     policies = spark.read.schema(COMPILED).parquet(f"{journal}/policies")
     quarantined = spark.read.schema(QUARANTINE).parquet(f"{journal}/quarantine")
     stop("compile")

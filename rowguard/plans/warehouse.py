@@ -18,6 +18,23 @@ DEMO_PART = ("demo", "tpch", "part")
 BI_READER = "svc-bi-lector@corp.example"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give per-row heavy work at least one task per core.
+
+    A protected table is often evaluated against many grantees' filters, so
+    each scanned row costs far more than reading it. A scan split into fewer
+    tasks than the cluster has cores (a table stored in a few large files)
+    is round-robin repartitioned to twice the default parallelism; a scan
+    already wider than the cluster is left alone and never shuffled.
+    Only call this on a plain table scan, whose split count is known
+    without running anything.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(2 * cores)
+    return df
+
+
 class Warehouse:
     """The tables of one deployment, stored as ``<base_dir>/<name>.parquet``."""
 
@@ -58,12 +75,38 @@ class Warehouse:
         )
         return rows[0]["location"] if rows else None
 
+    def read_location(self, location: str | None) -> DataFrame | None:
+        if location is None:
+            return None
+        df = try_read_table(self.spark, self.base_dir, location)
+        return None if df is None else spread(df)
+
+    def protected_tables(self) -> tuple[dict, dict]:
+        """({table: {grantee: [filters]}}, {table: location}) for every table with a policy.
+
+        One metadata query (catalog joined to the target catalog) instead of a
+        round trip per table; its size is bounded by the policy catalog.
+        """
+        cat = self.catalog().select("proyecto", "dataset", "tabla", "usuario", "condiciones").distinct()
+        locs = self.targets().select("proyecto", "dataset", "tabla", "location").where(F.col("location").isNotNull())
+        rows = cat.join(locs, ["proyecto", "dataset", "tabla"], "left").collect()
+        grants: dict = {}
+        where: dict = {}
+        for r in rows:
+            key = (r["proyecto"], r["dataset"], r["tabla"])
+            texts = grants.setdefault(key, {}).setdefault(r["usuario"], [])
+            if r["condiciones"] is not None and r["condiciones"] not in texts:
+                texts.append(r["condiciones"])
+            if r["location"] is not None:
+                where[key] = r["location"]
+        for g in grants.values():
+            for texts in g.values():
+                texts.sort()
+        return grants, where
+
     def data(self, key: tuple[str, str, str]) -> DataFrame | None:
         """The data of a protected table, or None when it is not available."""
-        loc = self.location(key)
-        if loc is None:
-            return None
-        return try_read_table(self.spark, self.base_dir, loc)
+        return self.read_location(self.location(key))
 
     def require(self, key: tuple[str, str, str]) -> DataFrame:
         df = self.data(key)
