@@ -26,7 +26,7 @@ def list_policies(catalog: DataFrame, proyecto: str, dataset: str, tabla: str) -
 
 
 def _mark_named(catalog: DataFrame, rules: DataFrame) -> DataFrame:
-    named = bounded_broadcast(named_tables(rules).withColumn("_named", F.lit(True)))
+    named = bounded_broadcast(named_tables(rules).withColumn("_named", F.lit(True)), source=rules)
     return catalog.join(named, KEY3, "left").withColumn("_named", F.coalesce(F.col("_named"), F.lit(False)))
 
 

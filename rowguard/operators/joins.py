@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, source: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it holds at most ``limit`` rows.
 
-    The check reads at most ``limit + 1`` rows. Above the bound the frame is
-    returned unmarked and the planner falls back to a shuffle join.
+    ``source`` is an input ``df`` is derived from with no more rows than it
+    (for example the table a ``distinct()`` runs over); counting the plain
+    source is a metadata-only scan. The check reads at most ``limit + 1``
+    rows. Above the bound the frame is returned unmarked and the planner
+    falls back to a shuffle join.
     """
-    n = df.limit(limit + 1).count()
+    n = (source if source is not None else df).limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df

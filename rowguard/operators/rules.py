@@ -69,7 +69,7 @@ def named_tables(rules: DataFrame) -> DataFrame:
 
 def target_keys(targets: DataFrame) -> DataFrame:
     """Distinct table keys of the catalog of existing tables, broadcast when small."""
-    return bounded_broadcast(targets.select("proyecto", "dataset", "tabla").distinct())
+    return bounded_broadcast(targets.select("proyecto", "dataset", "tabla").distinct(), source=targets)
 
 
 def rules_existing_tables(rules: DataFrame, targets: DataFrame) -> DataFrame:

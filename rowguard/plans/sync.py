@@ -219,7 +219,6 @@ def sync(
     # 6: change report of batch N against N-1.
     report = A.diff_batches(state.audit.read(), batch, run_ts, key=key)
     if write_report and not _done(state, run_id, "report"):
-        state.report.create_if_missing()
         state.report.replace_if_rows(report)
         _mark(state, run_id, "report", batch)
     return SyncResult(batch, report, revoked, quarantined)

@@ -46,7 +46,6 @@ def change_detection_job(spark: SparkSession, base_dir: str, run_ts: dt.datetime
     w = Warehouse(spark, base_dir)
     report = A.change_detection(w.audit(), run_ts or A.now_utc())
     table = SnapshotTable(spark, f"{new_state_dir(spark, 'changes')}/changes", CHANGES)
-    table.create_if_missing()
     table.replace_if_rows(report)
     return report
 
@@ -55,7 +54,6 @@ def change_report_write(spark: SparkSession, base_dir: str, run_ts: dt.datetime
     """The change report table as read after the conditional replace."""
     w = Warehouse(spark, base_dir)
     table = SnapshotTable(spark, f"{new_state_dir(spark, 'changes')}/changes", CHANGES)
-    table.create_if_missing()
     table.replace_if_rows(A.change_detection(w.audit(), run_ts or A.now_utc()))
     return table.read()
 

@@ -108,8 +108,12 @@ class SnapshotTable:
         return sid
 
     def replace_if_rows(self, df: DataFrame) -> bool:
-        """Replace the contents with ``df`` only when it has rows; True when replaced."""
+        """Create the table if missing; replace its contents with ``df`` only when it has rows.
+
+        True when replaced.
+        """
         if df.isEmpty():
+            self.create_if_missing()
             return False
         self.write(df)
         return True
