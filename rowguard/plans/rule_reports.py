@@ -164,6 +164,14 @@ def sync_dry_run(spark: SparkSession, base_dir: str, version: int | None = None)
     return C.dry_run(w.catalog(), rules, compile_policies(rules, w.targets()))
 
 
+def quarantined_policies(spark: SparkSession, base_dir: str, version: int | None = None) -> DataFrame:
+    """Policies a sync of one rule version leaves out, with each flagged atom and its reason."""
+    from rowguard.plans.sync import quarantined_atoms
+
+    w = Warehouse(spark, base_dir)
+    return quarantined_atoms(w.rules(version), w.targets())
+
+
 def rules_vs_catalog_drift(spark: SparkSession, base_dir: str, version: int | None = None) -> DataFrame:
     """add / remove / change / keep per policy for a sync of one rule version."""
     w = Warehouse(spark, base_dir)

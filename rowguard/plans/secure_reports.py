@@ -30,6 +30,31 @@ def secure_read(spark: SparkSession, base_dir: str, user: str = BI_READER, table
     return X.secure_read(w.require(table), w.catalog(), table, user)
 
 
+def unusable_policy_filters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Installed filters that grant nothing on tables whose data is available, with the reason.
+
+    A filter that does not parse, names unknown columns, is not boolean or
+    calls into the JVM is skipped by every protected read; this lists them
+    so their owners can fix them. Analysis runs on the driver against each
+    table's schema; no table data is read.
+    """
+    w = Warehouse(spark, base_dir)
+    grants_by_table, locations = w.protected_tables()
+    out = []
+    for key in sorted(grants_by_table):
+        df = w.read_location(locations.get(key))
+        if df is None:
+            continue
+        texts = [t for ts in grants_by_table[key].values() for t in ts]
+        bad = X.unusable_filters(df, texts)
+        for g, ts in sorted(grants_by_table[key].items()):
+            for t in ts:
+                if t in bad:
+                    out.append((*key, g, t, bad[t]))
+    schema = "proyecto string, dataset string, tabla string, usuario string, condiciones string, reason string"
+    return spark.createDataFrame(out, schema)
+
+
 def secure_read_denied(spark: SparkSession, base_dir: str, user: str = NO_ACCESS_USER) -> DataFrame:
     """Rows a user sees in the ledger and the customer table (0 without a policy)."""
     w = Warehouse(spark, base_dir)

@@ -159,6 +159,7 @@ def sync(
     strict: bool = False,
     run_id: str | None = None,
     stop_after: str | None = None,
+    scope: str = "listed",
 ) -> SyncResult:
     """Synchronise ``rules`` (one version) into ``state``; see the module docstring.
 
@@ -166,7 +167,14 @@ def sync(
     variant fingerprints the whole filter, writes estado and pairs on
     (tabla, hash_id); the daily variant uses ``hash_mode="last_row"``,
     ``audit_status=False`` and ``key="hash"``.
+
+    scope: ``"listed"`` revokes policies only on tables the rules name (a
+    table dropped from the rules keeps its policies); ``"all"`` revokes
+    every installed policy, so the catalog holds exactly the compiled ones.
+    strict: fail before any write when ``rule_issues`` reports anything.
     """
+    if scope not in ("listed", "all"):
+        raise ValueError(f"unknown scope {scope!r}")
     spark = state.spark
     run_ts = run_ts or A.now_utc()
     run_id = run_id or run_id_for(run_ts)
@@ -195,13 +203,15 @@ def sync(
     if not _done(state, run_id, "catalog"):
         current = state.catalog.read()
         base = state.catalog.latest_id() or 0
-        installed = C.install(C.kept_policies(current, rules), policies)
+        kept = C.kept_policies(current, rules) if scope == "listed" else current.limit(0)
+        installed = C.install(kept, policies)
         sid = state.catalog.write(installed)
         state.quarantine.write(quarantined)
         _mark(state, run_id, "catalog", sid)
         _mark(state, run_id, "catalog_base", base)
     base = _marked(state, run_id, "catalog_base")
-    revoked = C.revoked_policies(state.catalog.read(base) if base else spark.createDataFrame([], POLICIES), rules)
+    before = state.catalog.read(base) if base else spark.createDataFrame([], POLICIES)
+    revoked = C.revoked_policies(before, rules) if scope == "listed" else before
     stop("catalog")
 
     if policies.isEmpty():
