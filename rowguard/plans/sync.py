@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -190,13 +191,16 @@ def sync(
             raise RuleIssuesFound(f"rule rows with issues, e.g. {issues.limit(5).collect()}")
 
     # 1-3: compile, validate, stage.
+    # Each attempt stages into its own folder; the marker names the one that finished.
     if not _done(state, run_id, "policies"):
+        attempt = uuid.uuid4().int % (1 << 62)
         good, bad = compile_valid(rules, targets, hash_mode=hash_mode, validate=validate)
-        good.select(*POLICY_COLUMNS).write.mode("overwrite").parquet(f"{journal}/policies")
-        bad.write.mode("overwrite").parquet(f"{journal}/quarantine")
-        _mark(state, run_id, "policies", 1)
-    policies = spark.read.schema(COMPILED).parquet(f"{journal}/policies")
-    quarantined = spark.read.schema(QUARANTINE).parquet(f"{journal}/quarantine")
+        good.select(*POLICY_COLUMNS).write.parquet(f"{journal}/attempt={attempt}/policies")
+        bad.write.parquet(f"{journal}/attempt={attempt}/quarantine")
+        _mark(state, run_id, "policies", attempt)
+    staged = f"{journal}/attempt={_marked(state, run_id, 'policies')}"
+    policies = spark.read.schema(COMPILED).parquet(f"{staged}/policies")
+    quarantined = spark.read.schema(QUARANTINE).parquet(f"{staged}/quarantine")
     stop("compile")
 
     # 4: revoke and install as one new catalog snapshot.

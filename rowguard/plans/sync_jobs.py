@@ -176,9 +176,9 @@ def policy_statements(spark: SparkSession, base_dir: str, version: int | None =
     rules = w.rules(version)
     stmts = C.statements(w.catalog(), rules, compile_policies(rules, w.targets()))
     out = f"{new_state_dir(spark, 'statements')}/statements"
-    stmts.write.mode("overwrite").parquet(out)
+    stmts.write.parquet(out)
     written = spark.read.parquet(out)
-    written.select("statement").write.mode("overwrite").text(f"{out}_sql")
+    written.select("statement").write.text(f"{out}_sql")
     return written
 
 

@@ -40,7 +40,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a journal marker) through the cluster file system."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -73,13 +73,12 @@ class SnapshotTable:
         self.root = root.rstrip("/")
         self.schema = schema
 
+    def _folders(self) -> list[int]:
+        return sorted(int(n[5:]) for n in list_dirs(self.spark, self.root) if n.startswith("snap=") and n[5:].isdigit())
+
     def snapshot_ids(self) -> list[int]:
-        ids = []
-        for name in list_dirs(self.spark, self.root):
-            if name.startswith("snap=") and name[5:].isdigit():
-                if exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                    ids.append(int(name[5:]))
-        return sorted(ids)
+        """Numbers of the complete snapshots (written to the end, with ``_SUCCESS``)."""
+        return [i for i in self._folders() if exists(self.spark, f"{self.root}/snap={i}/_SUCCESS")]
 
     def latest_id(self) -> int | None:
         ids = self.snapshot_ids()
@@ -101,10 +100,15 @@ class SnapshotTable:
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/snap={sid}")
 
     def write(self, df: DataFrame) -> int:
-        """Write ``df`` as the next snapshot and return its number."""
-        sid = (self.latest_id() or 0) + 1
+        """Write ``df`` as the next snapshot and return its number.
+
+        The number is above every folder present, complete or left behind by
+        a failed write, so nothing existing is ever replaced.
+        """
+        folders = self._folders()
+        sid = (folders[-1] if folders else 0) + 1
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
-        df.select(*cols).write.mode("overwrite").parquet(f"{self.root}/snap={sid}")
+        df.select(*cols).write.mode("errorifexists").parquet(f"{self.root}/snap={sid}")
         return sid
 
     def replace_if_rows(self, df: DataFrame) -> bool:

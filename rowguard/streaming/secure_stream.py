@@ -16,13 +16,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from rowguard.operators import access as X
 from rowguard.plans.warehouse import BI_READER, LEDGER, Warehouse
 from rowguard.session import new_state_dir
-from rowguard.sources.store import is_file
+from rowguard.sources.store import SnapshotTable, is_file
 from rowguard.sources.tables import table_path
 
+TOTALS = StructType(
+    [
+        StructField("day", DateType()),
+        StructField("business_unit", StringType()),
+        StructField("entries", LongType()),
+        StructField("total_amount", DoubleType()),
+    ]
+)
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -86,9 +96,9 @@ def run_daily_totals(
 ) -> None:
     """Keep the daily totals table at ``out_dir`` current until caught up.
 
-    Each micro-batch rewrites the (small) totals table from the aggregation
-    state in complete mode, tagged with its batch id so a replayed batch
-    overwrites the same output.
+    Each micro-batch publishes the (small) totals table from the aggregation
+    state in complete mode as a new snapshot; a replayed batch publishes the
+    same totals again, and readers take the latest complete snapshot.
     """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
@@ -97,8 +107,10 @@ def run_daily_totals(
     static = w.require(table)
     stream = secure_stream(ledger_stream(spark, base_dir, loc), static, w.catalog(), table, user)
 
+    totals = SnapshotTable(spark, out_dir, TOTALS)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        totals.write(batch)
 
     q = (
         daily_totals_query(stream.select("entry_id", "booked_at", "business_unit", "amount"))
@@ -113,9 +125,7 @@ def run_daily_totals(
 
 def latest_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """The totals published by the latest micro-batch."""
-    all_batches = spark.read.parquet(out_dir)
-    last = all_batches.agg(F.max("batch")).first()[0]
-    return all_batches.where(F.col("batch") == last).drop("batch")
+    return SnapshotTable(spark, out_dir, TOTALS).read()
 
 
 def streaming_visible_daily_totals(spark: SparkSession, base_dir: str, user: str = BI_READER) -> DataFrame:
