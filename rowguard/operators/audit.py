@@ -4,7 +4,7 @@ The audit log holds one row per compiled policy per sync run; the rows of
 one run share a batch number. Status is derived on read: rows of the latest
 batch are current (VIGENTE) and every older row is superseded (DEPRECADO).
 The change report pairs a batch with the batch number below it on
-(tabla, hash_id), or on hash_id alone as the original daily report does.
+(tabla, hash_id), or on hash_id alone as the daily variant does.
 """
 
 from __future__ import annotations

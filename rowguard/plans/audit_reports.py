@@ -109,7 +109,7 @@ def catalog_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# Expected-result SQL (DuckDB dialect) stating what the jobs above return, over the
 # tables registered as views under their names. Used by the test suite.
 
 AUDIT_NEXT_BATCH_SQL = "SELECT coalesce(max(batch_id), 0) + 1 AS next_batch FROM audit_log"

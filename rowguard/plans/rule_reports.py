@@ -68,7 +68,7 @@ def policy_compile(spark: SparkSession, base_dir: str, version: int | None = Non
     return compile_policies(w.rules(version), w.targets()).select(*POLICY_COLUMNS)
 
 
-def policy_compile_reference_grouping(spark: SparkSession, base_dir: str, version: int | None = None) -> DataFrame:
+def policy_compile_raw_grouping(spark: SparkSession, base_dir: str, version: int | None = None) -> DataFrame:
     """Compile grouping by the raw grantee spelling, prefixing afterwards."""
     w = Warehouse(spark, base_dir)
     c = compile_policies(w.rules(version), w.targets(), raw_grouping=True)
@@ -180,7 +180,7 @@ def rules_vs_catalog_drift(spark: SparkSession, base_dir: str, version: int | No
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# Expected-result SQL (DuckDB dialect) stating what the jobs above return, over the
 # tables registered as views under their names. Used by the test suite.
 
 # Rule rows of the latest version.

@@ -130,7 +130,7 @@ def sync_restart_after_stop(
     w = Warehouse(spark, base_dir)
     rules, targets = w.rules(version), w.targets()
     t = run_ts or A.now_utc()
-    clean = _state(w, "restart_reference")
+    clean = _state(w, "restart_uninterrupted")
     sync(clean, rules, targets, t)
     out = []
     for step in ("compile", "catalog", "audit"):
