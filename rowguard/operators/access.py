@@ -25,10 +25,11 @@ from pyspark.sql.types import BooleanType
 from rowguard.schemas import USER_PREFIX
 from rowguard.schemas import KEY3
 
-# Grantees evaluated per projection in a one-pass read; more grantees are
-# split into several projections over the same scan to keep generated code
-# within the JVM's method size limits.
-GRANTEES_PER_PASS = 64
+# Grantees evaluated per scan in a one-pass read. Spark splits a large
+# projection into several generated methods, so one scan serves hundreds of
+# grantees; only beyond this many is the table scanned once more per group,
+# which bounds the size of a single plan.
+GRANTEES_PER_PASS = 256
 
 _FORBIDDEN = re.compile(r"\b(select|reflect|java_method)\b", re.IGNORECASE)
 _QUOTED = re.compile(r"'[^']*'")

@@ -18,3 +18,44 @@ def test_streaming_daily_totals_equal_batch_report(spark, sf01):
     a = {(r.day, r.business_unit): (r.entries, round(r.total_amount or 0, 6)) for r in streamed.collect()}
     b = {(r.day, r.business_unit): (r.entries, round(r.total_amount or 0, 6)) for r in batch.collect()}
     assert a == b
+
+
+def _staged_warehouse(spark, src, root):
+    """A warehouse folder whose ledger is a folder of files that can grow."""
+    for name in ("policy_catalog", "target_tables"):
+        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    ledger = spark.read.parquet(f"{src}/ledger_entries.parquet")
+    first = ledger.where("entry_id % 2 = 0")
+    second = ledger.where("entry_id % 2 = 1")
+    first.repartition(3).write.parquet(f"{root}/ledger_entries.parquet")
+    return second
+
+
+def test_stream_resumes_without_loss_or_repeats(spark, sf01, tmp_path):
+    root = str(tmp_path / "wh")
+    rest = _staged_warehouse(spark, sf01, root)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    T.run_secure_read(spark, root, out, ckpt)
+    rest.repartition(2).write.mode("append").parquet(f"{root}/ledger_entries.parquet")
+    T.run_secure_read(spark, root, out, ckpt)
+    streamed = spark.read.parquet(out)
+    batch = S.secure_read(spark, root)
+    assert streamed.count() == batch.count() > 0
+    assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
+
+
+def test_daily_totals_resume_without_double_counting(spark, sf01, tmp_path):
+    root = str(tmp_path / "wh")
+    rest = _staged_warehouse(spark, sf01, root)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    T.run_daily_totals(spark, root, out, ckpt)
+    # Re-deliver some already seen entries along with the rest.
+    again = spark.read.parquet(f"{root}/ledger_entries.parquet").limit(50)
+    rest.unionByName(again).repartition(2).write.mode("append").parquet(f"{root}/ledger_entries.parquet")
+    T.run_daily_totals(spark, root, out, ckpt)
+    got = {(r.day, r.business_unit): (r.entries, round(r.total_amount or 0, 6)) for r in T.latest_totals(spark, out).collect()}
+    want = {
+        (r.day, r.business_unit): (r.entries, round(r.total_amount or 0, 6))
+        for r in S.ledger_secure_daily(spark, root).collect()
+    }
+    assert got == want
