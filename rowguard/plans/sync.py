@@ -224,7 +224,8 @@ def sync(
 
     # 5: append batch N, recording N first so a restart reuses it.
     if not _done(state, run_id, "batch"):
-        _mark(state, run_id, "batch", A.next_batch_id(state.audit.read()))
+        present = state.audit.batches()
+        _mark(state, run_id, "batch", (present[-1] + 1) if present else 1)
     batch = _marked(state, run_id, "batch")
     if batch not in state.audit.batches():
         state.audit.append(A.audit_rows(policies, batch, run_ts, status=audit_status))
