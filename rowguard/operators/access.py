@@ -103,15 +103,22 @@ def unusable_filters(df: DataFrame, texts: Iterable[str]) -> dict[str, str]:
 
 
 def grant_column(texts: Sequence[str]) -> Column:
-    """True when any filter holds; NULL and false both deny.
+    """True when any filter holds, else false or NULL (both deny).
 
     The texts are joined into one expression (one parse, one node per
-    clause), which also keeps very wide policies off deep Column trees.
+    clause), which also keeps very wide policies off deep Column trees. The
+    expression is left as written so that, used in ``where``, Catalyst can
+    translate it into Parquet source filters and skip row groups; where a
+    grant is negated use ``granted`` instead.
     """
     if not texts:
         return F.lit(False)
-    joined = " OR ".join(f"({t})" for t in texts)
-    return F.coalesce(F.expr(joined), F.lit(False))
+    return F.expr(" OR ".join(f"({t})" for t in texts))
+
+
+def granted(texts: Sequence[str]) -> Column:
+    """Like ``grant_column`` but never NULL: NULL becomes false (safe to negate)."""
+    return F.coalesce(grant_column(texts), F.lit(False))
 
 
 def usable(df: DataFrame, grants: Mapping[str, Sequence[str]]) -> dict[str, list[str]]:
@@ -208,7 +215,7 @@ def visible_to_nobody(df: DataFrame, texts: Sequence[str]) -> DataFrame:
     """Rows no usable filter grants; every row when there are none."""
     verdict = check_filters(df, texts)
     good = [t for t in sorted(set(texts)) if verdict.get(t) is None]
-    return df.where(~grant_column(good))
+    return df.where(~granted(good))
 
 
 def table_key(row) -> tuple[str, str, str]:

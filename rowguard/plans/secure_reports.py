@@ -232,8 +232,8 @@ def change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
 
     aggs = []
     for i, u in enumerate(changed):
-        before = X.grant_column(ok(sets[u][m - 1]))
-        after = X.grant_column(ok(sets[u][m]))
+        before = X.granted(ok(sets[u][m - 1]))
+        after = X.granted(ok(sets[u][m]))
         aggs += [
             F.count_if(before).alias(f"b{i}"), F.count_if(after).alias(f"a{i}"),
             F.count_if(after & ~before).alias(f"g{i}"), F.count_if(before & ~after).alias(f"l{i}"),

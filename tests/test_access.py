@@ -94,5 +94,8 @@ def test_pushed_filters_reach_the_scan(spark, sf01):
     cust = spark.read.parquet(f"{sf01}/customer.parquet")
     policies = compile_policies(rules(spark, V1), targets(spark))
     plan = X.secure_read(cust, policies, CUSTOMER, "ana@example.com").select("c_custkey")._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan and "c_mktsegment" in plan and "PythonUDF" not in plan
-    assert w is not None
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line][0]
+    assert "c_mktsegment" in pushed.split("PushedFilters")[1] and "PythonUDF" not in plan
+    spread_plan = X.secure_read(w.require(LEDGER), w.catalog(), LEDGER, "svc-bi-lector@corp.example")._jdf.queryExecution().executedPlan().toString()
+    pushed = spread_plan.split("PushedFilters: [")[1].split("]")[0]
+    assert "country" in pushed
