@@ -102,6 +102,22 @@ def unusable_filters(df: DataFrame, texts: Iterable[str]) -> dict[str, str]:
     return {t: r for t, r in check_filters(df, texts).items() if r}
 
 
+_IDENT = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+
+
+def referenced_columns(df: DataFrame, texts: Iterable[str]) -> list[str]:
+    """Columns of ``df`` whose names appear in the filter texts outside single quotes.
+
+    A superset of what the filters read (any identifier-like word counts),
+    used to prune wide columns before a de-duplicating shuffle. Names match
+    case-insensitively, like Spark's resolution.
+    """
+    words = set()
+    for t in texts:
+        words |= {w.lower() for w in _IDENT.findall(_QUOTED.sub(" ", t))}
+    return [c for c in df.columns if c.lower() in words]
+
+
 def grant_column(texts: Sequence[str]) -> Column:
     """True when any filter holds, else false or NULL (both deny).
 

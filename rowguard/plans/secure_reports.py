@@ -117,12 +117,16 @@ def visible_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def _visible_entries(w: Warehouse, columns: list[str]) -> DataFrame:
     """(usuario, entry_id, *columns) with one row per (grantee, entry_id).
 
-    Copies share every value, so the ledger is de-duplicated on entry_id
-    once, before the fan-out to grantees, on the columns the job needs.
+    Copies share every value, so the ledger is de-duplicated once, before
+    the fan-out to grantees, by a hash distinct over only the columns the
+    job and the filters need (wide free-text columns stay out of the shuffle).
     """
     ledger, grants = _ledger_grants(w)
-    unique = ledger.dropDuplicates(["entry_id"])
-    return X.visible_to(unique, grants, ["entry_id", *columns])
+    texts = [t for ts in grants.values() for t in ts]
+    keep = ["entry_id", *columns]
+    needed = [c for c in ledger.columns if c in keep or c in X.referenced_columns(ledger, texts)]
+    unique = ledger.select(*needed).distinct()
+    return X.visible_to(unique, grants, keep)
 
 
 def secure_aggregate_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -173,7 +177,10 @@ def ledger_secure_daily(spark: SparkSession, base_dir: str, user: str = BI_READE
     """Daily ledger totals by business unit over one user's visible entries."""
     w = Warehouse(spark, base_dir)
     seen = X.secure_read(w.require(LEDGER), w.catalog(), LEDGER, user)
-    return _daily(seen.dropDuplicates(["entry_id"]))
+    # Re-delivered rows are exact copies, so a hash distinct over the report's
+    # columns keeps one row per entry_id (and combines map-side).
+    unique = seen.select("entry_id", "booked_at", "business_unit", "amount", "ingested_at").distinct()
+    return _daily(unique)
 
 
 def secure_read_as_of_batch(

@@ -99,3 +99,23 @@ def test_pushed_filters_reach_the_scan(spark, sf01):
     spread_plan = X.secure_read(w.require(LEDGER), w.catalog(), LEDGER, "svc-bi-lector@corp.example")._jdf.queryExecution().executedPlan().toString()
     pushed = spread_plan.split("PushedFilters: [")[1].split("]")[0]
     assert "country" in pushed
+
+
+def test_aggregate_by_user_equals_join_of_visible_rows(spark, sf01):
+    got = {
+        (r.usuario, r.country, r.currency): (r.entries, round(r.total_amount or 0, 6), r.accounts)
+        for r in S.secure_aggregate_by_user(spark, sf01).collect()
+    }
+    w = Warehouse(spark, sf01)
+    pairs = S.visible_rows_by_user(spark, sf01).distinct()
+    ledger = w.require(LEDGER).select("entry_id", "country", "currency", "amount", "account_code").distinct()
+    brute = pairs.join(ledger, "entry_id").groupBy("usuario", "country", "currency").agg(
+        F.count(F.lit(1)).alias("entries"), F.sum("amount").alias("total"), F.countDistinct("account_code").alias("accounts")
+    )
+    want = {(r.usuario, r.country, r.currency): (r.entries, round(r.total or 0, 6), r.accounts) for r in brute.collect()}
+    assert got == want and got
+
+
+def test_referenced_columns_is_a_superset(spark):
+    df = spark.createDataFrame([], "a long, B string, memo string, c double")
+    assert X.referenced_columns(df, ["b = 'memo a'", "(A > 1 AND lower(b) LIKE 'x%')"]) == ["a", "B"]
