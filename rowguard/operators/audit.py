@@ -56,10 +56,15 @@ def compare_batches(audit: DataFrame) -> DataFrame:
 
 
 def ts_literal(run_ts: dt.datetime) -> Column:
-    """A UTC timestamp literal for one run."""
+    """A timestamp literal for one instant; naive datetimes are taken as UTC.
+
+    Built from the instant itself (an offset-aware string), so the session
+    time zone cannot shift it.
+    """
     if run_ts.tzinfo is None:
         run_ts = run_ts.replace(tzinfo=dt.timezone.utc)
-    return F.lit(run_ts.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
+    text = run_ts.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f+00:00")
+    return F.lit(text).cast("timestamp")
 
 
 def now_utc() -> dt.datetime:

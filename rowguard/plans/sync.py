@@ -35,6 +35,7 @@ from rowguard.operators import catalog as C
 from rowguard.operators.compile import POLICY_COLUMNS, compile_policies
 from rowguard.operators.rules import atom_validation, pair_columns, rule_issues, with_grantee
 from rowguard.schemas import CHANGES, KEY4, POLICIES, RULES
+from rowguard.session import ensure_utc
 from rowguard.sources.store import AuditLog, SnapshotTable, exists, read_text, write_text
 
 COMPILED = StructType([f for f in POLICIES.fields] + [StructField("hash_id", StringType())])
@@ -177,6 +178,7 @@ def sync(
     if scope not in ("listed", "all"):
         raise ValueError(f"unknown scope {scope!r}")
     spark = state.spark
+    ensure_utc(spark)
     run_ts = run_ts or A.now_utc()
     run_id = run_id or run_id_for(run_ts)
     journal = state.journal(run_id)

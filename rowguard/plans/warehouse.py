@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowguard.schemas import POLICIES
+from rowguard.session import ensure_utc
 from rowguard.sources.tables import read_audit, read_rules, read_table, try_read_table
 
 # The accounting ledger, the largest protected table.
@@ -36,9 +37,14 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 class Warehouse:
-    """The tables of one deployment, stored as ``<base_dir>/<name>.parquet``."""
+    """The tables of one deployment, stored as ``<base_dir>/<name>.parquet``.
+
+    Filters and day boundaries are defined in UTC, so the session's time
+    zone is set to UTC when a warehouse is opened.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str):
+        ensure_utc(spark)
         self.spark = spark
         self.base_dir = base_dir.rstrip("/")
 
