@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from rowguard.schemas import USER_PREFIX
-from rowguard.schemas import KEY3
 
 # Grantees evaluated per scan in a one-pass read. Spark splits a large
 # projection into several generated methods, so one scan serves hundreds of
@@ -232,7 +231,3 @@ def visible_to_nobody(df: DataFrame, texts: Sequence[str]) -> DataFrame:
     verdict = check_filters(df, texts)
     good = [t for t in sorted(set(texts)) if verdict.get(t) is None]
     return df.where(~granted(good))
-
-
-def table_key(row) -> tuple[str, str, str]:
-    return tuple(row[c] for c in KEY3)

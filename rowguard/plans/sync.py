@@ -33,7 +33,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from rowguard.operators import audit as A
 from rowguard.operators import catalog as C
 from rowguard.operators.compile import POLICY_COLUMNS, compile_policies
-from rowguard.operators.rules import atom_validation, pair_columns, rule_issues, with_grantee
+from rowguard.operators.rules import atom_validation, rule_issues, with_grantee
 from rowguard.schemas import CHANGES, KEY4, POLICIES, RULES
 from rowguard.session import ensure_utc
 from rowguard.sources.store import AuditLog, SnapshotTable, exists, read_text, write_text
@@ -239,12 +239,3 @@ def sync(
         state.report.replace_if_rows(report)
         _mark(state, run_id, "report", batch)
     return SyncResult(batch, report, revoked, quarantined)
-
-
-def seeded_state(spark: SparkSession, root: str, catalog: DataFrame | None, audit: DataFrame | None) -> SyncState:
-    """A new state folder seeded with a catalog and an audit log."""
-    return SyncState(spark, root).seed(catalog, audit)
-
-
-def has_pairs(rules: DataFrame) -> bool:
-    return bool(pair_columns(rules.columns))

@@ -20,7 +20,6 @@ from rowguard.plans.warehouse import Warehouse
 from rowguard.schemas import CHANGES, POLICIES, RULE_TEXT, RULES
 from rowguard.session import new_state_dir
 from rowguard.sources.store import SnapshotTable
-from rowguard.sources.tables import latest_version
 
 
 def _state(w: Warehouse, purpose: str, catalog: bool = True, audit: bool = True) -> SyncState:
@@ -189,7 +188,3 @@ def rule_table_replace(spark: SparkSession, base_dir: str, version: int | None =
     table.create_if_missing()
     table.write(w.rules(version).select("rule_seq", *RULE_TEXT))
     return table.read()
-
-
-def default_version(spark: SparkSession, base_dir: str) -> int:
-    return latest_version(Warehouse(spark, base_dir).all_rules())

@@ -86,3 +86,26 @@ def test_hash_only_pairing_multiplies_matches(spark):
     sync(state, rules(spark, rows), targets(spark), RUN_1, validate=False)
     res = sync(state, rules(spark, rows), targets(spark), RUN_2, validate=False, key="hash")
     assert counts(res.report) == {"EXISTENTE": 4}
+
+
+def test_daily_variant_options(spark):
+    import hashlib
+
+    state = fresh_state(spark)
+    rows = [
+        ("demo", "tpch", "customer", "a@x", "c_nationkey", "= 1", None, None),
+        ("demo", "tpch", "customer", "a@x", "c_mktsegment", "= 'BUILDING'", None, None),
+    ]
+    res = sync(state, rules(spark, rows), targets(spark), RUN_1, hash_mode="last_row", key="hash", audit_status=False)
+    audit = state.audit.read().collect()
+    assert len(audit) == 1 and audit[0].estado is None
+    want = hashlib.sha256("demo|tpch|user:a@x|[\"c_mktsegment = 'BUILDING'\"]".encode()).hexdigest()
+    assert audit[0].hash_id == want
+    assert res.report.first().hash_id == want
+
+
+def test_scope_all_revokes_every_policy(spark):
+    state = fresh_state(spark)
+    sync(state, rules(spark, V1), targets(spark), RUN_1)
+    sync(state, rules(spark, V2), targets(spark), RUN_2, scope="all")
+    assert state.catalog.read().count() == 4
