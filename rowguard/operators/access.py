@@ -57,14 +57,9 @@ def grants_by_grantee(policies: DataFrame) -> dict[str, list[str]]:
     return out
 
 
-def _parse_check(text: str) -> str | None:
-    if _FORBIDDEN.search(_QUOTED.sub("", text)):
-        return "subquery_or_call"
-    try:
-        F.expr(text)
-    except ParseException:
-        return "syntax"
-    return None
+def _forbidden(text: str) -> str | None:
+    """'subquery_or_call' for text that could read other data or call into the JVM."""
+    return "subquery_or_call" if _FORBIDDEN.search(_QUOTED.sub("", text)) else None
 
 
 def _analyse(df: DataFrame, texts: list[str]) -> dict[str, str | None]:
@@ -87,7 +82,7 @@ def check_filters(df: DataFrame, texts: Iterable[str]) -> dict[str, str | None]:
     verdict: dict[str, str | None] = {}
     parsed = []
     for t in unique:
-        reason = _parse_check(t)
+        reason = _forbidden(t)
         if reason:
             verdict[t] = reason
         else:
@@ -120,15 +115,22 @@ def referenced_columns(df: DataFrame, texts: Iterable[str]) -> list[str]:
 def grant_column(texts: Sequence[str]) -> Column:
     """True when any filter holds, else false or NULL (both deny).
 
-    The texts are joined into one expression (one parse, one node per
-    clause), which also keeps very wide policies off deep Column trees. The
-    expression is left as written so that, used in ``where``, Catalyst can
+    Each text is parsed on its own, never spliced into a bigger string:
+    ``k = 2) OR (1=1`` is a syntax error alone but would parse, and grant
+    every row, once wrapped and joined. The texts (one per installed
+    policy) are ORed as a balanced tree, so depth grows with the logarithm
+    of their number; a policy's own clauses stay inside its one expression.
+    The result is left as written so that, used in ``where``, Catalyst can
     translate it into Parquet source filters and skip row groups; where a
     grant is negated use ``granted`` instead.
     """
-    if not texts:
+    cols = [F.expr(t) for t in texts]
+    if not cols:
         return F.lit(False)
-    return F.expr(" OR ".join(f"({t})" for t in texts))
+    while len(cols) > 1:
+        paired = [cols[i] | cols[i + 1] for i in range(0, len(cols) - 1, 2)]
+        cols = paired + ([cols[-1]] if len(cols) % 2 else [])
+    return cols[0]
 
 
 def granted(texts: Sequence[str]) -> Column:
@@ -142,11 +144,35 @@ def usable(df: DataFrame, grants: Mapping[str, Sequence[str]]) -> dict[str, list
     return {g: [t for t in ts if verdict.get(t) is None] for g, ts in grants.items()}
 
 
+def _screened(grants: Mapping[str, Sequence[str]]) -> dict[str, list[str]]:
+    """Grants without texts that make a JVM call or run a subquery (a text check only)."""
+    return {g: [t for t in ts if _forbidden(t) is None] for g, ts in grants.items()}
+
+
+def _build(df: DataFrame, grants: Mapping[str, Sequence[str]], make) -> DataFrame:
+    """``make(grants)`` analysed once; only if that fails are filters checked one by one.
+
+    Building the plan analyses every filter against ``df``'s schema, so a
+    plan that builds needs no separate check. A failure (a filter that does
+    not parse, names unknown columns or is not boolean) falls back to
+    ``usable`` and rebuilds without the bad filters.
+    """
+    screened = _screened(grants)
+    try:
+        return make(screened)
+    except (AnalysisException, ParseException):
+        return make(usable(df, screened))
+
+
 def filter_for_user(df: DataFrame, catalog: DataFrame, table: Sequence[str], user: str) -> Column:
     """The boolean column a user's policies on ``table`` grant over ``df``."""
     g = as_grantee(user)
     grants = grants_by_grantee(table_policies(catalog, table).where(F.col("usuario") == g))
-    texts = usable(df, grants).get(g, [])
+    texts = _screened(grants).get(g, [])
+    try:
+        df.limit(0).where(grant_column(texts)).schema
+    except (AnalysisException, ParseException):
+        texts = usable(df, grants).get(g, [])
     return grant_column(texts)
 
 
@@ -188,16 +214,17 @@ def visible_to(
     Each row is tested against every grantee's filter in one projection and
     fanned out with ``explode``; there is no join and no shuffle.
     """
-    ok = usable(df, grants)
-    names = sorted(ok)
-    parts = []
-    for chunk in _chunks(names, GRANTEES_PER_PASS):
-        tags = F.array(*[F.when(grant_column(ok[g]), F.lit(g)) for g in chunk]) if chunk else F.array().cast("array<string>")
-        parts.append(df.select(F.explode(F.array_compact(tags)).alias(grantee_col), *columns))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    def make(ok):
+        parts = []
+        for chunk in _chunks(sorted(ok), GRANTEES_PER_PASS):
+            tags = F.array(*[F.when(grant_column(ok[g]), F.lit(g)) for g in chunk]) if chunk else F.array().cast("array<string>")
+            parts.append(df.select(F.explode(F.array_compact(tags)).alias(grantee_col), *columns))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    return _build(df, grants, make)
 
 
 def visible_counts(df: DataFrame, grants: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -207,23 +234,24 @@ def visible_counts(df: DataFrame, grants: Mapping[str, Sequence[str]]) -> DataFr
     scan is read once, partial counts combine map-side, and one row per
     task crosses the shuffle.
     """
-    ok = usable(df, grants)
-    names = sorted(ok)
-    parts = []
-    for chunk in _chunks(names, GRANTEES_PER_PASS):
-        aggs = [F.count(F.lit(1)).alias("total_rows")]
-        aggs += [F.count_if(grant_column(ok[g])).alias(f"_g{i}") for i, g in enumerate(chunk)]
-        row = df.agg(*aggs)
-        if not chunk:
-            continue
-        pairs = F.array(*[F.struct(F.lit(g).alias("usuario"), F.col(f"_g{i}").alias("visible_rows")) for i, g in enumerate(chunk)])
-        parts.append(row.select(F.inline(pairs), "total_rows"))
-    if not parts:
+    if not grants:
         return df.sparkSession.createDataFrame([], "usuario string, visible_rows bigint, total_rows bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+    def make(ok):
+        parts = []
+        for chunk in _chunks(sorted(ok), GRANTEES_PER_PASS):
+            aggs = [F.count(F.lit(1)).alias("total_rows")]
+            aggs += [F.count_if(grant_column(ok[g])).alias(f"_g{i}") for i, g in enumerate(chunk)]
+            pairs = F.array(
+                *[F.struct(F.lit(g).alias("usuario"), F.col(f"_g{i}").alias("visible_rows")) for i, g in enumerate(chunk)]
+            )
+            parts.append(df.agg(*aggs).select(F.inline(pairs), "total_rows"))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    return _build(df, grants, make)
 
 
 def visible_to_nobody(df: DataFrame, texts: Sequence[str]) -> DataFrame:

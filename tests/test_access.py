@@ -119,3 +119,13 @@ def test_aggregate_by_user_equals_join_of_visible_rows(spark, sf01):
 def test_referenced_columns_is_a_superset(spark):
     df = spark.createDataFrame([], "a long, B string, memo string, c double")
     assert X.referenced_columns(df, ["b = 'memo a'", "(A > 1 AND lower(b) LIKE 'x%')"]) == ["a", "B"]
+
+
+def test_breakout_text_grants_nothing_in_one_pass_reads(spark):
+    # Made-up filter that escapes its parentheses once joined with another.
+    df = spark.createDataFrame([(1,), (2,), (3,)], "k long")
+    grants = {"user:u": ["k = 2) OR (1=1", "k = 3"], "user:v": ["k = 1) OR (1=1"]}
+    rows = {(r.usuario, r.k) for r in X.visible_to(df, grants, ["k"]).collect()}
+    assert rows == {("user:u", 3)}
+    counts = {r.usuario: r.visible_rows for r in X.visible_counts(df, grants).collect()}
+    assert counts == {"user:u": 1, "user:v": 0}
