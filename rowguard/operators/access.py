@@ -193,6 +193,20 @@ def secure_read(
     return df.where(filter_for_user(df, catalog, table, user))
 
 
+def register_secure_view(
+    name: str, df: DataFrame, catalog: DataFrame, table: Sequence[str], user: str, open_if_unprotected: bool = False
+) -> DataFrame:
+    """Register the user's view of a protected table as a temporary view for SQL users.
+
+    ``spark.sql("SELECT ... FROM <name>")`` then reads only the permitted
+    rows; the filter is part of the view's plan, so it is pushed down like
+    any other predicate.
+    """
+    view = secure_read(df, catalog, table, user, open_if_unprotected=open_if_unprotected)
+    view.createOrReplaceTempView(name)
+    return view
+
+
 def secure_read_texts(df: DataFrame, texts: Sequence[str]) -> DataFrame:
     """Rows of ``df`` for which at least one usable filter text is true."""
     verdict = check_filters(df, texts)

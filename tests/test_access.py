@@ -129,3 +129,11 @@ def test_breakout_text_grants_nothing_in_one_pass_reads(spark):
     assert rows == {("user:u", 3)}
     counts = {r.usuario: r.visible_rows for r in X.visible_counts(df, grants).collect()}
     assert counts == {"user:u": 1, "user:v": 0}
+
+
+def test_secure_view_for_sql_users(spark, sf001):
+    policies = compile_policies(rules(spark, V1), targets(spark))
+    cust = spark.read.parquet(f"{sf001}/customer.parquet")
+    X.register_secure_view("customer_for_ana", cust, policies, CUSTOMER, "ana@example.com")
+    n = spark.sql("SELECT count(*) FROM customer_for_ana WHERE c_acctbal IS NOT NULL").first()[0]
+    assert n == X.secure_read(cust, policies, CUSTOMER, "ana@example.com").where("c_acctbal IS NOT NULL").count() == 24

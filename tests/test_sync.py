@@ -26,6 +26,8 @@ def test_two_batches(spark):
     second = sync(state, rules(spark, V2), targets(spark), RUN_2)
     assert second.batch_id == 2
     assert counts(second.report) == {"NUEVA": 2, "ELIMINADA": 3, "EXISTENTE": 2}
+    batch2 = state.audit.read().where(F.col("batch_id") == 2).count()
+    assert counts(second.report)["NUEVA"] + counts(second.report)["EXISTENTE"] == batch2
     audit = A.with_status(state.audit.read())
     assert audit.count() == 9 and counts(audit) == {"DEPRECADO": 5, "VIGENTE": 4}
     # The supplier policy survives: version 2 no longer names that table.
