@@ -290,13 +290,14 @@ def atom_validation(rules: DataFrame, targets: DataFrame) -> DataFrame:
     several reasons.
     """
     pairs = pair_columns(rules.columns)
-    cols = (
+    cols = bounded_broadcast(
         targets.select(
             F.col("proyecto").alias("_p"), F.col("dataset").alias("_d"), F.col("tabla").alias("_t"),
             F.transform("column_names", lambda c: F.lower(c)).alias("_cols"),
         )
         .groupBy("_p", "_d", "_t")
-        .agg(F.array_distinct(F.flatten(F.collect_list("_cols"))).alias("_cols"))
+        .agg(F.array_distinct(F.flatten(F.collect_list("_cols"))).alias("_cols")),
+        source=targets,
     )
     on = (F.col("Proyecto") == F.col("_p")) & (F.col("Dataset") == F.col("_d")) & (F.col("Tabla") == F.col("_t"))
     arr = F.array(
