@@ -231,8 +231,11 @@ def change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     changed = sorted(u for u, s in sets.items() if s[m - 1] != s[m])
     if not changed:
         return spark.createDataFrame([], schema)
-    ledger = w.require(LEDGER).dropDuplicates(["entry_id"])
-    verdict = X.check_filters(ledger, [c for u in changed for b in (m - 1, m) for c in sets[u][b]])
+    texts = [c for u in changed for b in (m - 1, m) for c in sets[u][b]]
+    raw = w.require(LEDGER)
+    keep = ["entry_id"] + [c for c in X.referenced_columns(raw, texts) if c != "entry_id"]
+    ledger = raw.select(*keep).distinct()
+    verdict = X.check_filters(ledger, texts)
 
     def ok(texts):
         return [x for x in sorted(texts) if verdict.get(x) is None]
