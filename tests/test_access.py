@@ -137,3 +137,20 @@ def test_secure_view_for_sql_users(spark, sf001):
     X.register_secure_view("customer_for_ana", cust, policies, CUSTOMER, "ana@example.com")
     n = spark.sql("SELECT count(*) FROM customer_for_ana WHERE c_acctbal IS NOT NULL").first()[0]
     assert n == X.secure_read(cust, policies, CUSTOMER, "ana@example.com").where("c_acctbal IS NOT NULL").count() == 24
+
+
+def test_change_impact_equals_per_user_set_arithmetic(spark, sf01):
+    w = Warehouse(spark, sf01)
+    audit = w.audit()
+    m = audit.agg(F.max("batch_id")).first()[0]
+    ledger = w.require(LEDGER)
+    led = audit.where(F.col("tabla") == LEDGER[2]).where(F.col("proyecto") == LEDGER[0]).where(F.col("dataset") == LEDGER[1])
+    out = {r.usuario: (r.before, r.after, r.gained, r.lost) for r in S.change_impact(spark, sf01).collect()}
+    assert out
+    for u, got in out.items():
+        def ids(b):
+            texts = [r[0] for r in led.where((F.col("batch_id") == b) & (F.col("usuario") == u)).select("condiciones").distinct().collect()]
+            return {r[0] for r in X.secure_read_texts(ledger, texts).select("entry_id").collect()}
+
+        before, after = ids(m - 1), ids(m)
+        assert got == (len(before), len(after), len(after - before), len(before - after))
