@@ -154,3 +154,23 @@ def test_change_impact_equals_per_user_set_arithmetic(spark, sf01):
 
         before, after = ids(m - 1), ids(m)
         assert got == (len(before), len(after), len(after - before), len(before - after))
+
+
+def test_approximations_stay_within_their_bounds(spark, sf01):
+    pairs = S.visible_rows_by_user(spark, sf01)
+    ledger = Warehouse(spark, sf01).require(LEDGER).select("entry_id", "account_code", "amount").distinct()
+    joined = pairs.distinct().join(ledger, "entry_id")
+    exact = {r.usuario: r.n for r in joined.groupBy("usuario").agg(F.countDistinct("account_code").alias("n")).collect()}
+    approx = {r.usuario: r.accounts for r in S.approx_visible_distinct_accounts(spark, sf01).collect()}
+    for u, est in approx.items():
+        n = exact.get(u, 0)
+        assert (est == 0) if n == 0 else abs(est - n) <= 0.05 * n
+    amounts: dict = {}
+    for r in joined.where(F.col("amount").isNotNull()).select("usuario", "amount").collect():
+        amounts.setdefault(r.usuario, []).append(r.amount)
+    for r in S.approx_visible_amount_quantiles(spark, sf01).collect():
+        vals = sorted(amounts[r.usuario])
+        assert r.n == len(vals)
+        for q, got in ((0.5, r.p50), (0.95, r.p95)):
+            ranks = [i for i, v in enumerate(vals) if v == got]
+            assert ranks and min(abs(i - q * len(vals)) for i in ranks) <= 0.01 * len(vals) + 1
