@@ -174,3 +174,19 @@ def test_approximations_stay_within_their_bounds(spark, sf01):
         for q, got in ((0.5, r.p50), (0.95, r.p95)):
             ranks = [i for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(i - q * len(vals)) for i in ranks) <= 0.01 * len(vals) + 1
+
+
+def test_secured_reports_match_duckdb_evaluating_the_same_filter(spark, sf01):
+    from tests.compare import assert_same
+
+    w = Warehouse(spark, sf01)
+    texts = X.grants_by_grantee(X.table_policies(w.catalog(), LEDGER)).get("user:svc-bi-lector@corp.example", [])
+    assert texts
+    pred = " OR ".join(f"({t})" for t in texts)
+    daily_sql = f"""
+        SELECT CAST(booked_at AS DATE) AS day, business_unit, count(*) AS entries, sum(amount) AS total_amount,
+               count(*) FILTER (WHERE ingested_at > booked_at + INTERVAL 24 HOUR) AS late_entries
+        FROM (SELECT DISTINCT * FROM ledger_entries WHERE {pred}) GROUP BY 1, 2
+    """
+    assert_same(S.ledger_secure_daily(spark, sf01), sf01, daily_sql)
+    assert_same(S.secure_read(spark, sf01), sf01, f"SELECT * FROM ledger_entries WHERE {pred}")
