@@ -364,3 +364,68 @@ FROM (SELECT * FROM ({POLICY_REVOKE_SQL}) WHERE action = 'revoke') o
 FULL OUTER JOIN ({COMPILED_POLICIES_SQL}) n
   ON o.proyecto = n.proyecto AND o.dataset = n.dataset AND o.tabla = n.tabla AND o.usuario = n.usuario
 """
+
+# Python list text of an atom, quoted as the older fingerprint quotes it.
+_QUOTED_ATOM_SQL = """CASE WHEN contains(replace({a}, '\\', '\\\\'), '''') AND NOT contains({a}, '"')
+      THEN '"' || replace({a}, '\\', '\\\\') || '"'
+      ELSE '''' || replace(replace({a}, '\\', '\\\\'), '''', '\\''') || '''' END"""
+
+POLICY_HASH_LAST_ROW_SQL = f"""
+WITH c AS ({EXISTING_CLAUSES_SQL}),
+g AS (SELECT Proyecto, Dataset, Tabla, g_usuario, max(rule_seq) AS last_seq
+      FROM c GROUP BY 1, 2, 3, 4 HAVING count(clause) > 0),
+l AS (
+  SELECT g.Proyecto AS proyecto, g.Dataset AS dataset, g.Tabla AS tabla, g.g_usuario AS usuario,
+         CASE WHEN c.Dimension_1 IS NOT NULL AND c.Condicion_1 IS NOT NULL THEN c.Dimension_1 || ' ' || c.Condicion_1 END AS a1,
+         CASE WHEN c.Dimension_2 IS NOT NULL AND c.Condicion_2 IS NOT NULL THEN c.Dimension_2 || ' ' || c.Condicion_2 END AS a2
+  FROM g JOIN c ON c.rule_seq = g.last_seq)
+SELECT proyecto, dataset, tabla, usuario,
+       sha256(proyecto || '|' || dataset || '|' || usuario || '|' || '[' ||
+              concat_ws(', ', {_QUOTED_ATOM_SQL.format(a="a1")}, {_QUOTED_ATOM_SQL.format(a="a2")}) || ']') AS hash_id
+FROM l
+"""
+
+POLICY_INSTALL_SQL = f"""
+SELECT k.proyecto, k.dataset, k.tabla, k.usuario, k.policy_name, k.condiciones
+FROM ({POLICY_REVOKE_SQL}) k
+WHERE k.action = 'keep' AND NOT EXISTS (
+  SELECT 1 FROM ({COMPILED_POLICIES_SQL}) n
+  WHERE n.proyecto = k.proyecto AND n.dataset = k.dataset AND n.tabla = k.tabla AND n.usuario = k.usuario)
+UNION ALL
+SELECT proyecto, dataset, tabla, usuario, policy_name, condiciones FROM ({COMPILED_POLICIES_SQL})
+"""
+
+POLICY_STATEMENTS_SQL = f"""
+WITH n AS ({COMPILED_POLICIES_SQL})
+SELECT 'drop' AS kind, proyecto, dataset, tabla, policy_name,
+       'DROP ROW ACCESS POLICY `' || policy_name || '` ON `' || proyecto || '.' || dataset || '.' || tabla || '`;' AS statement
+FROM ({POLICY_REVOKE_SQL}) WHERE action = 'revoke'
+UNION ALL
+SELECT 'create', proyecto, dataset, tabla, policy_name,
+       'CREATE OR REPLACE ROW ACCESS POLICY ' || policy_name || ' ON `' || proyecto || '.' || dataset || '.' || tabla
+       || '` GRANT TO (''' || usuario || ''') FILTER USING (' || condiciones || ');'
+FROM n c
+WHERE (SELECT count(*) FROM n d WHERE d.proyecto = c.proyecto AND d.dataset = c.dataset
+       AND d.tabla = c.tabla AND d.policy_name = c.policy_name) = 1
+"""
+
+RULE_ISSUES_SQL = f"""
+WITH k AS (
+  SELECT r.*,
+    (r.Proyecto IS NOT NULL AND r.Proyecto <> '' AND r.Dataset IS NOT NULL AND r.Dataset <> ''
+     AND r.Tabla IS NOT NULL AND r.Tabla <> '' AND r.Usuario IS NOT NULL AND r.Usuario <> '') AS complete,
+    EXISTS (SELECT 1 FROM target_tables t WHERE t.proyecto = r.Proyecto AND t.dataset = r.Dataset AND t.tabla = r.Tabla) AS ex,
+    ((r.Dimension_1 IS NULL) <> (r.Condicion_1 IS NULL)) OR ((r.Dimension_2 IS NULL) <> (r.Condicion_2 IS NULL)) AS half,
+    (r.Dimension_1 IS NOT NULL AND r.Condicion_1 IS NOT NULL) OR (r.Dimension_2 IS NOT NULL AND r.Condicion_2 IS NOT NULL) AS full_pair,
+    CASE WHEN starts_with(r.Usuario, 'user:') THEN r.Usuario ELSE 'user:' || r.Usuario END AS g
+  FROM ({LATEST_RULES_SQL}) r),
+n AS (SELECT k.*, regexp_replace('rls_' || Proyecto || '_' || Dataset || '_' || Tabla || '_' || g, '[^a-zA-Z0-9_]', '_', 'g') AS pname FROM k),
+shared AS (SELECT Proyecto, Dataset, Tabla, pname FROM n WHERE complete AND ex
+           GROUP BY Proyecto, Dataset, Tabla, pname HAVING count(DISTINCT g) > 1)
+SELECT rule_seq, 'incomplete_key' AS issue FROM n WHERE NOT complete
+UNION ALL SELECT rule_seq, 'missing_table' FROM n WHERE complete AND NOT ex
+UNION ALL SELECT rule_seq, 'half_pair' FROM n WHERE half
+UNION ALL SELECT rule_seq, 'no_atoms' FROM n WHERE complete AND NOT full_pair
+UNION ALL SELECT rule_seq, 'name_collision' FROM n WHERE complete AND ex AND EXISTS (
+  SELECT 1 FROM shared s WHERE s.Proyecto = n.Proyecto AND s.Dataset = n.Dataset AND s.Tabla = n.Tabla AND s.pname = n.pname)
+"""
