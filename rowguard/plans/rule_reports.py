@@ -429,3 +429,16 @@ UNION ALL SELECT rule_seq, 'no_atoms' FROM n WHERE complete AND NOT full_pair
 UNION ALL SELECT rule_seq, 'name_collision' FROM n WHERE complete AND ex AND EXISTS (
   SELECT 1 FROM shared s WHERE s.Proyecto = n.Proyecto AND s.Dataset = n.Dataset AND s.Tabla = n.Tabla AND s.pname = n.pname)
 """
+
+POLICY_COMPILE_RAW_GROUPING_SQL = f"""
+SELECT proyecto, dataset, tabla, raw_usuario AS Usuario, usuario,
+  regexp_replace('rls_' || proyecto || '_' || dataset || '_' || tabla || '_' || usuario, '[^a-zA-Z0-9_]', '_', 'g') AS policy_name,
+  condiciones, sha256(proyecto || '|' || dataset || '|' || usuario || '|' || condiciones) AS hash_id
+FROM (
+  SELECT Proyecto AS proyecto, Dataset AS dataset, Tabla AS tabla, Usuario AS raw_usuario, g_usuario AS usuario,
+         string_agg(clause, ' OR ' ORDER BY rule_seq) AS condiciones
+  FROM ({EXISTING_CLAUSES_SQL}) c
+  GROUP BY 1, 2, 3, 4, 5
+) p
+WHERE condiciones IS NOT NULL
+"""
