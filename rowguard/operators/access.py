@@ -62,16 +62,31 @@ def _forbidden(text: str) -> str | None:
     return "subquery_or_call" if _FORBIDDEN.search(_QUOTED.sub("", text)) else None
 
 
+def _reason(df: DataFrame, text: str) -> str:
+    """Why one text cannot filter ``df``: syntax, not_boolean or analysis."""
+    try:
+        field = df.select(F.expr(text)).schema.fields[0]
+    except ParseException:
+        return "syntax"
+    except AnalysisException:
+        return "analysis"
+    return "analysis" if isinstance(field.dataType, BooleanType) else "not_boolean"
+
+
 def _analyse(df: DataFrame, texts: list[str]) -> dict[str, str | None]:
-    """Analyse texts as boolean expressions over ``df``; bisect on failure."""
+    """Analyse texts as row filters over ``df`` (as ``where`` uses them); bisect on failure.
+
+    A filter must parse on its own, resolve against the schema, be boolean
+    and be a row-level expression (no aggregate or generator).
+    """
     if not texts:
         return {}
     try:
-        schema = df.select(*[F.expr(t).alias(f"_p{i}") for i, t in enumerate(texts)]).schema
-        return {t: (None if isinstance(f.dataType, BooleanType) else "not_boolean") for t, f in zip(texts, schema.fields)}
+        df.where(grant_column(texts)).schema
+        return {t: None for t in texts}
     except (AnalysisException, ParseException):
         if len(texts) == 1:
-            return {texts[0]: "analysis"}
+            return {texts[0]: _reason(df, texts[0])}
         mid = len(texts) // 2
         return {**_analyse(df, texts[:mid]), **_analyse(df, texts[mid:])}
 

@@ -55,8 +55,9 @@ def test_null_hides_and_bad_filters_grant_nothing(spark):
     )
     got = sorted(r.k for r in X.secure_read(df, cat, ("p", "d", "t"), "u").collect())
     assert got == [1, 3]
-    bad = X.unusable_filters(df, [r.condiciones for r in cat.collect()])
-    assert set(bad) == {"(k = 3", "nope = 1", "k", "k = 2) OR (1=1"}
+    bad = X.unusable_filters(df, [r.condiciones for r in cat.collect()] + ["count(*) > 0"])
+    assert bad == {"(k = 3": "syntax", "nope = 1": "analysis", "k": "not_boolean", "k = 2) OR (1=1": "syntax",
+                   "count(*) > 0": "analysis"}
 
 
 def test_one_pass_read_equals_each_users_read(spark, sf01):
