@@ -19,20 +19,26 @@ DEMO_PART = ("demo", "tpch", "part")
 BI_READER = "svc-bi-lector@corp.example"
 
 
+# At most this many tasks per scanned split when spreading a narrow scan.
+SPREAD_FACTOR = 16
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give per-row heavy work at least one task per core.
+    """Give per-row heavy work more tasks than a narrow scan provides.
 
     A protected table is often evaluated against many grantees' filters, so
     each scanned row costs far more than reading it. A scan split into fewer
     tasks than the cluster has cores (a table stored in a few large files)
-    is round-robin repartitioned to twice the default parallelism; a scan
-    already wider than the cluster is left alone and never shuffled.
-    Only call this on a plain table scan, whose split count is known
-    without running anything.
+    is round-robin repartitioned to twice the default parallelism, but never
+    to more than ``SPREAD_FACTOR`` tasks per original split, so a small
+    table on a large cluster is not cut into slivers. A scan already as wide
+    as the cluster is left alone and never shuffled. Only call this on a
+    plain table scan, whose split count is known without running anything.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(2 * cores)
+    splits = df.rdd.getNumPartitions()
+    if splits < cores:
+        return df.repartition(min(2 * cores, SPREAD_FACTOR * max(splits, 1)))
     return df
 
 
