@@ -111,3 +111,32 @@ def test_scope_all_revokes_every_policy(spark):
     sync(state, rules(spark, V1), targets(spark), RUN_1)
     sync(state, rules(spark, V2), targets(spark), RUN_2, scope="all")
     assert state.catalog.read().count() == 4
+
+
+def test_policy_sync_report_matches_sql(spark, sf01):
+    import datetime as dt
+
+    from rowguard.operators.rules import atom_validation
+    from rowguard.plans import rule_reports as RR
+    from rowguard.plans import sync_jobs as SJ
+    from rowguard.plans.warehouse import Warehouse
+    from tests.compare import assert_same
+
+    w = Warehouse(spark, sf01)
+    assert atom_validation(w.rules(), w.targets()).isEmpty()
+    t = dt.datetime(2026, 8, 1, 2, 0, tzinfo=dt.timezone.utc)
+    sql = f"""
+    WITH cur AS ({RR.POLICY_COMPILE_SQL}),
+    prev AS (SELECT * FROM audit_log WHERE batch_id = (SELECT max(batch_id) FROM audit_log))
+    SELECT (SELECT max(batch_id) + 1 FROM audit_log) AS batch_id, coalesce(c.hash_id, p.hash_id) AS hash_id,
+           CASE WHEN c.hash_id IS NULL THEN 'ELIMINADA' WHEN p.hash_id IS NULL THEN 'NUEVA' ELSE 'EXISTENTE' END AS estado,
+           TIMESTAMPTZ '2026-08-01 02:00:00+00' AS fecha,
+           CASE WHEN c.hash_id IS NULL THEN p.proyecto ELSE c.proyecto END AS proyecto,
+           CASE WHEN c.hash_id IS NULL THEN p.dataset ELSE c.dataset END AS dataset,
+           CASE WHEN c.hash_id IS NULL THEN p.tabla ELSE c.tabla END AS tabla,
+           CASE WHEN c.hash_id IS NULL THEN p.usuario ELSE c.usuario END AS usuario,
+           CASE WHEN c.hash_id IS NULL THEN p.policy_name ELSE c.policy_name END AS policy_name,
+           CASE WHEN c.hash_id IS NULL THEN p.condiciones ELSE c.condiciones END AS condiciones
+    FROM cur c FULL OUTER JOIN prev p ON c.tabla = p.tabla AND c.hash_id = p.hash_id
+    """
+    assert_same(SJ.policy_sync(spark, sf01, run_ts=t), sf01, sql)
