@@ -205,18 +205,17 @@ def sync(
     quarantined = spark.read.schema(QUARANTINE).parquet(f"{staged}/quarantine")
     stop("compile")
 
-    # 4: revoke and install as one new catalog snapshot.
+    # 4: revoke and install as one new catalog snapshot. The snapshot the run
+    # starts from is recorded first, so a restart rebuilds from the same one.
+    if not _done(state, run_id, "catalog_base"):
+        _mark(state, run_id, "catalog_base", state.catalog.latest_id() or 0)
+    base = _marked(state, run_id, "catalog_base")
+    before = state.catalog.read(base) if base else spark.createDataFrame([], POLICIES)
     if not _done(state, run_id, "catalog"):
-        current = state.catalog.read()
-        base = state.catalog.latest_id() or 0
-        kept = C.kept_policies(current, rules) if scope == "listed" else current.limit(0)
-        installed = C.install(kept, policies)
-        sid = state.catalog.write(installed)
+        kept = C.kept_policies(before, rules) if scope == "listed" else before.limit(0)
+        sid = state.catalog.write(C.install(kept, policies))
         state.quarantine.write(quarantined)
         _mark(state, run_id, "catalog", sid)
-        _mark(state, run_id, "catalog_base", base)
-    base = _marked(state, run_id, "catalog_base")
-    before = state.catalog.read(base) if base else spark.createDataFrame([], POLICIES)
     revoked = C.revoked_policies(before, rules) if scope == "listed" else before
     stop("catalog")
 
