@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rowguard.operators import access as X
 from rowguard.operators import audit as A
-from rowguard.plans.warehouse import BI_READER, DEMO_CUSTOMER, DEMO_ORDERS, DEMO_PART, LEDGER, Warehouse
+from rowguard.plans.warehouse import BI_READER, DEMO_CUSTOMER, DEMO_ORDERS, DEMO_PART, LEDGER, Warehouse, plan_each
 
 # A user the catalog gives no policy anywhere.
 NO_ACCESS_USER = "nadie.sin.acceso@corp.example"
@@ -40,17 +40,15 @@ def unusable_policy_filters(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     w = Warehouse(spark, base_dir)
     grants_by_table, locations = w.protected_tables()
-    out = []
-    for key in sorted(grants_by_table):
+
+    def check(key):
         df = w.read_location(locations.get(key))
         if df is None:
-            continue
-        texts = [t for ts in grants_by_table[key].values() for t in ts]
-        bad = X.unusable_filters(df, texts)
-        for g, ts in sorted(grants_by_table[key].items()):
-            for t in ts:
-                if t in bad:
-                    out.append((*key, g, t, bad[t]))
+            return []
+        bad = X.unusable_filters(df, [t for ts in grants_by_table[key].values() for t in ts])
+        return [(*key, g, t, bad[t]) for g, ts in sorted(grants_by_table[key].items()) for t in ts if t in bad]
+
+    out = [row for rows in plan_each(sorted(grants_by_table), check) for row in rows]
     schema = "proyecto string, dataset string, tabla string, usuario string, condiciones string, reason string"
     return spark.createDataFrame(out, schema)
 
@@ -92,18 +90,17 @@ def visible_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     w = Warehouse(spark, base_dir)
     grants_by_table, locations = w.protected_tables()
-    parts = []
-    for key in sorted(grants_by_table):
+
+    def build(key):
         df = w.read_location(locations.get(key))
         if df is None:
-            continue
-        counts = X.visible_counts(df, grants_by_table[key])
-        parts.append(
-            counts.select(
-                F.lit(key[0]).alias("proyecto"), F.lit(key[1]).alias("dataset"), F.lit(key[2]).alias("tabla"),
-                "usuario", F.col("visible_rows").cast("long"), F.col("total_rows").cast("long"),
-            )
+            return None
+        return X.visible_counts(df, grants_by_table[key]).select(
+            F.lit(key[0]).alias("proyecto"), F.lit(key[1]).alias("dataset"), F.lit(key[2]).alias("tabla"),
+            "usuario", F.col("visible_rows").cast("long"), F.col("total_rows").cast("long"),
         )
+
+    parts = [p for p in plan_each(sorted(grants_by_table), build) if p is not None]
     if not parts:
         return spark.createDataFrame(
             [], "proyecto string, dataset string, tabla string, usuario string, visible_rows bigint, total_rows bigint"

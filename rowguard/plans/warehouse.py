@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,24 @@ DEMO_PART = ("demo", "tpch", "part")
 BI_READER = "svc-bi-lector@corp.example"
 
 
+# Threads that build per-table plans at once (analysis runs on the driver).
+PLANNING_THREADS = 8
+
+
+def plan_each(items: Sequence, build: Callable) -> list:
+    """``[build(x) for x in items]``, built concurrently, in the order of ``items``.
+
+    Per-table jobs spend most of their driver time analysing each table's
+    filters; the analyses are independent, and each Python thread talks to
+    its own JVM thread, so they overlap. Only plans are built here; nothing
+    is executed.
+    """
+    if len(items) <= 1:
+        return [build(x) for x in items]
+    with ThreadPoolExecutor(min(PLANNING_THREADS, len(items))) as pool:
+        return list(pool.map(build, items))
+
+
 # At most this many tasks per scanned split when spreading a narrow scan.
 SPREAD_FACTOR = 16
 
