@@ -108,11 +108,14 @@ class Warehouse:
         )
         return rows[0]["location"] if rows else None
 
-    def read_location(self, location: str | None) -> DataFrame | None:
+    def read_location(self, location: str | None, spread_rows: bool = False) -> DataFrame | None:
+        """The data at a location; ``spread_rows`` spreads a narrow scan for per-row heavy work."""
         if location is None:
             return None
         df = try_read_table(self.spark, self.base_dir, location)
-        return None if df is None else spread(df)
+        if df is None:
+            return None
+        return spread(df) if spread_rows else df
 
     def protected_tables(self) -> tuple[dict, dict]:
         """({table: {grantee: [filters]}}, {table: location}) for every table with a policy.
@@ -137,12 +140,12 @@ class Warehouse:
                 texts.sort()
         return grants, where
 
-    def data(self, key: tuple[str, str, str]) -> DataFrame | None:
+    def data(self, key: tuple[str, str, str], spread_rows: bool = False) -> DataFrame | None:
         """The data of a protected table, or None when it is not available."""
-        return self.read_location(self.location(key))
+        return self.read_location(self.location(key), spread_rows)
 
-    def require(self, key: tuple[str, str, str]) -> DataFrame:
-        df = self.data(key)
+    def require(self, key: tuple[str, str, str], spread_rows: bool = False) -> DataFrame:
+        df = self.data(key, spread_rows)
         if df is None:
             raise FileNotFoundError(f"no data for {'.'.join(key)}")
         return df
