@@ -83,16 +83,32 @@ def streaming_secure_read(spark: SparkSession, base_dir: str, user: str = BI_REA
     return spark.read.schema(static.schema).parquet(f"{root}/out")
 
 
-def daily_totals_query(stream: DataFrame) -> DataFrame:
-    """Per (day, business_unit): distinct entries and the sum of their amounts."""
-    unique = stream.dropDuplicates(["entry_id"])
+def daily_totals_query(stream: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
+    """Per (day, business_unit): distinct entries and the sum of their amounts.
+
+    By default every entry_id ever seen is kept in state, so a copy arriving
+    arbitrarily late never counts twice. With ``redelivery_horizon`` (for
+    example ``"30 days"``), copies are assumed to arrive within that time of
+    the first delivery (by ``ingested_at``) and the de-duplication state is
+    bounded by it.
+    """
+    if redelivery_horizon:
+        unique = stream.withWatermark("ingested_at", redelivery_horizon).dropDuplicatesWithinWatermark(["entry_id"])
+    else:
+        unique = stream.dropDuplicates(["entry_id"])
     return unique.groupBy(F.to_date("booked_at").alias("day"), "business_unit").agg(
         F.count(F.lit(1)).alias("entries"), F.sum("amount").alias("total_amount")
     )
 
 
 def run_daily_totals(
-    spark: SparkSession, base_dir: str, out_dir: str, checkpoint: str, user: str = BI_READER, table=LEDGER
+    spark: SparkSession,
+    base_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    user: str = BI_READER,
+    table=LEDGER,
+    redelivery_horizon: str | None = None,
 ) -> None:
     """Keep the daily totals table at ``out_dir`` current until caught up.
 
@@ -113,7 +129,9 @@ def run_daily_totals(
         totals.write(batch)
 
     q = (
-        daily_totals_query(stream.select("entry_id", "booked_at", "business_unit", "amount"))
+        daily_totals_query(
+            stream.select("entry_id", "booked_at", "business_unit", "amount", "ingested_at"), redelivery_horizon
+        )
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)

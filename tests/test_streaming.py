@@ -59,3 +59,11 @@ def test_daily_totals_resume_without_double_counting(spark, sf01, tmp_path):
         for r in S.ledger_secure_daily(spark, root).collect()
     }
     assert got == want
+
+
+def test_daily_totals_with_a_redelivery_horizon(spark, sf01, tmp_path):
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    T.run_daily_totals(spark, sf01, out, ckpt, redelivery_horizon="3650 days")
+    got = {(r.day, r.business_unit): r.entries for r in T.latest_totals(spark, out).collect()}
+    want = {(r.day, r.business_unit): r.entries for r in S.ledger_secure_daily(spark, sf01).collect()}
+    assert got == want

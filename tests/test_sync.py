@@ -140,3 +140,14 @@ def test_policy_sync_report_matches_sql(spark, sf01):
     FROM cur c FULL OUTER JOIN prev p ON c.tabla = p.tabla AND c.hash_id = p.hash_id
     """
     assert_same(SJ.policy_sync(spark, sf01, run_ts=t), sf01, sql)
+
+
+def test_strict_fails_before_any_write(spark):
+    import pytest
+
+    from rowguard.plans.sync import RuleIssuesFound
+
+    state = fresh_state(spark)
+    with pytest.raises(RuleIssuesFound):
+        sync(state, rules(spark, V1), targets(spark), RUN_1, strict=True)
+    assert state.audit.batches() == [] and state.catalog.read().count() == 0
