@@ -108,3 +108,24 @@ def test_audit_append_adds_one_batch_and_keeps_the_rest(spark, sf01):
     expected = AR.audit_rows(spark, sf01, run_ts=T)
     assert new.exceptAll(expected).isEmpty() and expected.exceptAll(new).isEmpty() and new.count() > 0
     assert {r.estado for r in new.collect()} == {"VIGENTE"}
+
+
+def test_request_variant_returns_whole_audit_with_status(spark, sf01):
+    out = SJ.policy_sync_http_variant(spark, sf01, run_ts=T)
+    given = spark.read.parquet(f"{sf01}/audit_log.parquet")
+    m = given.agg(F.max("batch_id")).first()[0]
+    assert out.where(F.col("batch_id") <= m).count() == given.count()
+    assert {r.estado for r in out.where(F.col("batch_id") <= m).select("estado").distinct().collect()} == {"DEPRECADO"}
+    assert {r.estado for r in out.where(F.col("batch_id") == m + 1).select("estado").distinct().collect()} == {"VIGENTE"}
+
+
+def test_replay_numbers_batches_in_order(spark, sf01):
+    out = SJ.sync_replay_versions(spark, sf01, run_ts=T).collect()
+    given = spark.read.parquet(f"{sf01}/audit_log.parquet")
+    m = given.agg(F.max("batch_id")).first()[0]
+    batches = {r.version: r.batch_id for r in out}
+    assert sorted(batches.values()) == list(range(m + 1, m + 1 + len(batches)))
+    assert [batches[v] for v in sorted(batches)] == sorted(batches.values())
+    first = {r.estado: r.n for r in out if r.version == min(batches)}
+    once = {r.estado: r["count"] for r in SJ.policy_sync(spark, sf01, version=min(batches), run_ts=T).groupBy("estado").count().collect()}
+    assert first == once
