@@ -8,7 +8,7 @@ name keep their policies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowguard.operators.joins import bounded_broadcast
@@ -30,6 +30,10 @@ def _mark_named(catalog: DataFrame, rules: DataFrame) -> DataFrame:
     return catalog.join(named, KEY3, "left").withColumn("_named", F.coalesce(F.col("_named"), F.lit(False)))
 
 
+def _with_times(df: DataFrame) -> list:
+    return [c for c in ("creation_time", "last_modified_time") if c in df.columns]
+
+
 def revoke_split(catalog: DataFrame, rules: DataFrame) -> DataFrame:
     """Every catalog row with ``action`` 'revoke' (its table is named by the rules) or 'keep'."""
     marked = _mark_named(catalog, rules)
@@ -40,8 +44,8 @@ def revoke_split(catalog: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def kept_policies(catalog: DataFrame, rules: DataFrame) -> DataFrame:
-    """Catalog rows a sync of ``rules`` keeps (tables the rules do not name)."""
-    return _mark_named(catalog, rules).where(~F.col("_named")).select(*CATALOG_COLUMNS)
+    """Catalog rows a sync of ``rules`` keeps (tables the rules do not name), timestamps kept."""
+    return _mark_named(catalog, rules).where(~F.col("_named")).select(*CATALOG_COLUMNS, *_with_times(catalog))
 
 
 def revoked_policies(catalog: DataFrame, rules: DataFrame) -> DataFrame:
@@ -49,11 +53,22 @@ def revoked_policies(catalog: DataFrame, rules: DataFrame) -> DataFrame:
     return _mark_named(catalog, rules).where(F.col("_named")).select(*CATALOG_COLUMNS)
 
 
-def install(kept: DataFrame, compiled: DataFrame) -> DataFrame:
-    """Kept rows plus compiled rows; a compiled policy replaces a kept row with its key."""
+def install(kept: DataFrame, compiled: DataFrame, installed_at: Column | None = None) -> DataFrame:
+    """Kept rows plus compiled rows; a compiled policy replaces a kept row with its key.
+
+    With ``installed_at`` the result also carries ``creation_time`` and
+    ``last_modified_time``: kept rows keep theirs (NULL when unknown) and
+    compiled rows, created or replaced now, get ``installed_at``.
+    """
     new = compiled.select(*CATALOG_COLUMNS)
-    survivors = kept.select(*CATALOG_COLUMNS).join(new.select(*KEY4), KEY4, "left_anti")
-    return survivors.unionByName(new)
+    if installed_at is None:
+        survivors = kept.select(*CATALOG_COLUMNS).join(new.select(*KEY4), KEY4, "left_anti")
+        return survivors.unionByName(new)
+    times = [c for c in ("creation_time", "last_modified_time")]
+    keep_cols = [F.col(c) if c in kept.columns else F.lit(None).cast("timestamp").alias(c) for c in times]
+    survivors = kept.select(*CATALOG_COLUMNS, *keep_cols).join(new.select(*KEY4), KEY4, "left_anti")
+    fresh = new.select(*CATALOG_COLUMNS, installed_at.alias("creation_time"), installed_at.alias("last_modified_time"))
+    return survivors.unionByName(fresh)
 
 
 def dry_run(catalog: DataFrame, rules: DataFrame, compiled: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ from rowguard.operators import audit as A
 from rowguard.operators import catalog as C
 from rowguard.operators.compile import POLICY_COLUMNS, compile_policies
 from rowguard.operators.rules import atom_validation, rule_issues, with_grantee
-from rowguard.schemas import CHANGES, KEY4, POLICIES, RULES
+from rowguard.schemas import CATALOG, CHANGES, KEY4, POLICIES, RULES
 from rowguard.session import ensure_utc
 from rowguard.sources.store import AuditLog, SnapshotTable, exists, read_text, write_text
 
@@ -63,7 +63,7 @@ class SyncState:
 
     @property
     def catalog(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.root}/catalog", POLICIES)
+        return SnapshotTable(self.spark, f"{self.root}/catalog", CATALOG)
 
     @property
     def audit(self) -> AuditLog:
@@ -87,7 +87,9 @@ class SyncState:
     def seed(self, catalog: DataFrame | None = None, audit: DataFrame | None = None) -> "SyncState":
         """Start from an existing catalog and audit log (copied once)."""
         if catalog is not None:
-            self.catalog.write(catalog.select(*POLICIES.names))
+            times = [F.col(c) if c in catalog.columns else F.lit(None).cast("timestamp").alias(c)
+                     for c in ("creation_time", "last_modified_time")]
+            self.catalog.write(catalog.select(*POLICIES.names, *times))
         else:
             self.catalog.create_if_missing()
         if audit is not None:
@@ -210,13 +212,13 @@ def sync(
     if not _done(state, run_id, "catalog_base"):
         _mark(state, run_id, "catalog_base", state.catalog.latest_id() or 0)
     base = _marked(state, run_id, "catalog_base")
-    before = state.catalog.read(base) if base else spark.createDataFrame([], POLICIES)
+    before = state.catalog.read(base) if base else spark.createDataFrame([], CATALOG)
     if not _done(state, run_id, "catalog"):
         kept = C.kept_policies(before, rules) if scope == "listed" else before.limit(0)
-        sid = state.catalog.write(C.install(kept, policies))
+        sid = state.catalog.write(C.install(kept, policies, A.ts_literal(run_ts)))
         state.quarantine.write(quarantined)
         _mark(state, run_id, "catalog", sid)
-    revoked = C.revoked_policies(before, rules) if scope == "listed" else before
+    revoked = C.revoked_policies(before, rules) if scope == "listed" else before.select(*POLICIES.names)
     stop("catalog")
 
     if policies.isEmpty():

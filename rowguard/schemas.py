@@ -36,6 +36,11 @@ RULES = StructType([StructField("rule_seq", LongType())] + [StructField(c, Strin
 
 POLICIES = StructType([StructField(c, StringType()) for c in KEY4 + ["policy_name", "condiciones"]])
 
+# The installed catalog: policies with when they were created and last replaced.
+CATALOG = StructType(
+    POLICIES.fields + [StructField("creation_time", TimestampType()), StructField("last_modified_time", TimestampType())]
+)
+
 AUDIT_COLUMNS = KEY4 + ["policy_name", "condiciones", "fecha", "batch_id", "hash_id", "estado"]
 AUDIT = StructType(
     [StructField(c, StringType()) for c in KEY4 + ["policy_name", "condiciones"]]

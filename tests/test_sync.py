@@ -151,3 +151,15 @@ def test_strict_fails_before_any_write(spark):
     with pytest.raises(RuleIssuesFound):
         sync(state, rules(spark, V1), targets(spark), RUN_1, strict=True)
     assert state.audit.batches() == [] and state.catalog.read().count() == 0
+
+
+def test_catalog_keeps_times_of_kept_policies(spark):
+    state = fresh_state(spark)
+    sync(state, rules(spark, V1), targets(spark), RUN_1)
+    sync(state, rules(spark, V2), targets(spark), RUN_2)
+    rows = {(r.tabla, r.usuario): r for r in state.catalog.read().collect()}
+    kept = rows[("supplier", "user:bo@example.com")]
+    fresh = rows[("customer", "user:ana@example.com")]
+    utc = RUN_1.replace(tzinfo=None)
+    assert kept.creation_time == utc and kept.last_modified_time == utc
+    assert fresh.last_modified_time == RUN_2.replace(tzinfo=None)
