@@ -234,9 +234,14 @@ def sync(
         state.audit.append(A.audit_rows(policies, batch, run_ts, status=audit_status))
     stop("audit")
 
-    # 6: change report of batch N against N-1.
+    # 6: change report of batch N against N-1. Once written, the stored
+    # snapshot (recorded in the journal) is what the run returns.
     report = A.diff_batches(state.audit.read(), batch, run_ts, key=key)
-    if write_report and not _done(state, run_id, "report"):
-        state.report.replace_if_rows(report)
-        _mark(state, run_id, "report", batch)
+    if write_report:
+        if not _done(state, run_id, "report"):
+            replaced = state.report.replace_if_rows(report)
+            _mark(state, run_id, "report", state.report.latest_id() if replaced else 0)
+        written = _marked(state, run_id, "report")
+        if written:
+            report = state.report.read(written)
     return SyncResult(batch, report, revoked, quarantined)
