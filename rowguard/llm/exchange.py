@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -34,6 +34,20 @@ def split_by_bucket(keys: np.ndarray, n_buckets: int) -> Iterator[tuple[int, np.
         yield b, order[edges[b] : edges[b + 1]]
 
 
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of some batches, converted one at a time because each may be large."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            yield batch.slice(k, 1).to_pylist()[0]
+
+
+def bound_batches(spark: SparkSession, size: str = "8m") -> None:
+    """Send long texts and packed rows to Python workers some megabytes at a time, unless the session says how many."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if not spark.sparkContext.getConf().contains(name):
+        spark.conf.set(name, size)
+
+
 def bucket_count(df: DataFrame) -> int:
     """As many buckets as the session deals out shuffled rows to."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -20,7 +20,7 @@ def powers(n: int) -> list[np.ndarray]:
     """Powers 0 .. n - 1, or more, of an odd base and of its inverse, modulo 2 ** 64; the longest so far are kept."""
     if len(_powers[0]) < n:
         for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
-            steps = np.full(1 << n.bit_length(), base, np.uint64)
+            steps = np.full(n + n // 8, base, np.uint64)
             steps[0] = 1
             _powers[k] = np.cumprod(steps, dtype=np.uint64)
     return _powers

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowguard.llm.components import components, materialised
-from rowguard.llm.exchange import bucket_count, by_owner, split_by_bucket
+from rowguard.llm.exchange import bound_batches, bucket_count, by_owner, rows_of, split_by_bucket
 from rowguard.llm.hashing import Words, mix, slices, span_hashes
 from rowguard.llm.ragged import span_positions, starts
 
@@ -135,18 +135,16 @@ def _describe(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBa
 
 
 def _postings(batches: Iterator[pa.RecordBatch], n: int, num: int, den: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """Each key once per batch with one set that has it; links to the others with the key travel as keys -1."""
+    """Each key once per some documents with one set that has it; links to the others with the key have buckets below 0."""
     kinds = (pa.int32(), pa.binary(), pa.binary())
-    for batch in batches:
+    for some in (part for batch in batches for part in slices(batch, 0, 8 << 20, rows=1 << 16)):
         keys, nodes = [], []
-        for part in slices(batch, 0):
+        for part in slices(some, 0):
             sets = Sets(part.column(0), n)
             _, rows = np.unique(sets.nodes, return_index=True)
             found, owner = block_keys(sets, rows[sets.sizes[rows] > 0], num, den)
             keys.append(found)
             nodes.append(sets.nodes[owner])
-        if not keys:
-            continue
         keys, leader, a, b = _leaders(np.concatenate(keys), np.concatenate(nodes))
         out = [(k, keys[at].astype(np.uint32).tobytes(), leader[at].tobytes()) for k, at in split_by_bucket(keys, n_buckets)]
         out += [(-1 - k, a[at].tobytes(), b[at].tobytes()) for k, at in split_by_bucket(mix(a.view(np.uint64)), n_buckets)]
@@ -159,9 +157,8 @@ def _postings(batches: Iterator[pa.RecordBatch], n: int, num: int, den: int, n_b
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between sets with a common key."""
     held = defaultdict(list)
-    for batch in batches:
-        for row in batch.to_pylist():
-            held[row["bucket"]].append(row)
+    for row in rows_of(batches):
+        held[row["bucket"]].append(row)
     for bucket, rows in held.items():
         b = np.concatenate([np.frombuffer(r["nodes"], np.int64) for r in rows])
         if bucket < 0:
@@ -243,33 +240,30 @@ class Cluster:
 
 
 def _links_inside(batches: Iterator[pa.RecordBatch], num: int, den: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            own = Cluster(row)
-            a, b = own.links(own.nodes, [own.set(k) for k in range(len(own.nodes))], num, den)
-            a, b = local_components(a, b)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+    for row in rows_of(batches):
+        own = Cluster(row)
+        a, b = own.links(own.nodes, [own.set(k) for k in range(len(own.nodes))], num, den)
+        a, b = local_components(a, b)
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
 def _pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The sets of the members that ``wanted`` lists."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            own = Cluster(row)
-            at = np.flatnonzero(np.isin(own.nodes, row["wanted"]))
-            items = b"".join(own.set(k).tobytes() for k in at)
-            data = [[row["cluster"]], [own.nodes[at].tobytes()], [own.sizes[at].tobytes()], [items]]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, data)), ["cluster", "pivots", "pivot_sizes", "pivot_items"])
+    for row in rows_of(batches):
+        own = Cluster(row)
+        at = np.flatnonzero(np.isin(own.nodes, row["wanted"]))
+        items = b"".join(own.set(k).tobytes() for k in at)
+        data = [[row["cluster"]], [own.nodes[at].tobytes()], [own.sizes[at].tobytes()], [items]]
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, data)), ["cluster", "pivots", "pivot_sizes", "pivot_items"])
 
 
 def _links_to_pivots(batches: Iterator[pa.RecordBatch], num: int, den: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            nodes = np.frombuffer(row["pivots"], np.int64)
-            items, edges = np.frombuffer(row["pivot_items"], np.uint64), starts(np.frombuffer(row["pivot_sizes"], np.int64))
-            a, b = Cluster(row).links(nodes, [items[edges[k] : edges[k + 1]] for k in range(len(nodes))], num, den)
-            a, b = local_components(a, b)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+    for row in rows_of(batches):
+        nodes = np.frombuffer(row["pivots"], np.int64)
+        items, edges = np.frombuffer(row["pivot_items"], np.uint64), starts(np.frombuffer(row["pivot_sizes"], np.int64))
+        a, b = Cluster(row).links(nodes, [items[edges[k] : edges[k + 1]] for k in range(len(nodes))], num, den)
+        a, b = local_components(a, b)
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
 def _links_across(blocks: DataFrame, members: DataFrame, links: DataFrame, num: int, den: int) -> DataFrame:
@@ -316,6 +310,7 @@ def _links_across(blocks: DataFrame, members: DataFrame, links: DataFrame, num:
 def _grouped(docs: DataFrame, n_words: int, num: int, den: int) -> DataFrame:
     """(doc_id, text_key, n_shingles, component) of every row; rows without a set have no component."""
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    bound_batches(docs.sparkSession)
     n_buckets = bucket_count(docs)
     sized = materialised(
         rows.withColumn("text_key", F.xxhash64("text")).mapInArrow(

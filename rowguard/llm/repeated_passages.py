@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowguard.llm.components import materialised
-from rowguard.llm.exchange import bucket_count, by_owner, byte_planes, from_planes, split_by_bucket
+from rowguard.llm.exchange import bound_batches, bucket_count, by_owner, byte_planes, from_planes, rows_of, split_by_bucket
 from rowguard.llm.hashing import Words, slices
 from rowguard.llm.ragged import binary_column, span_positions, starts
 
@@ -54,12 +54,6 @@ def _open(row: dict) -> tuple[np.ndarray, Words]:
     return np.frombuffer(row["doc_ids"], np.int64), Words(texts)
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for k in range(batch.num_rows):
-            yield batch.slice(k, 1).to_pylist()[0]
-
-
 def _packed(rows: list[tuple]) -> pa.RecordBatch:
     kinds = (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
     names = ["bucket", "chunk", "keys", "places", "more"]
@@ -68,7 +62,7 @@ def _packed(rows: list[tuple]) -> pa.RecordBatch:
 
 def _probes(batches: Iterator[pa.RecordBatch], block: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
     """Every rolling window of ``block`` words; a bit tells those that are blocks of the index."""
-    for row in _rows(batches):
+    for row in rows_of(batches):
         _, words = _open(row)
         hashes, first = words.windows(block)
         doc = np.searchsorted(words.offsets, first, side="right") - 1
@@ -84,7 +78,7 @@ def _probes(batches: Iterator[pa.RecordBatch], block: int, n_buckets: int) -> It
 
 def _by_bucket(batches: Iterator[pa.RecordBatch]) -> list[list[dict]]:
     held = defaultdict(list)
-    for row in _rows(batches):
+    for row in rows_of(batches):
         held[row["bucket"]].append(row)
     return list(held.values())
 
@@ -117,7 +111,7 @@ def _hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _extended(batches: Iterator[pa.RecordBatch], block: int, length: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
     """The windows of ``length`` words around the hits, with the id of their document."""
-    for row in _rows(batches):
+    for row in rows_of(batches):
         ids, words = _open(row)
         hit = np.zeros(len(words.hashes) + 1, np.int64)
         for places in row["found"]:
@@ -150,7 +144,7 @@ def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _kept(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for row in _rows(batches):
+    for row in rows_of(batches):
         ids, words = _open(row)
         change = np.zeros(len(words.hashes) + 1, np.int64)
         for places in row["found"] or []:
@@ -176,7 +170,7 @@ def _kept(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
         )
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 50, chunk_bytes: int = 4 << 20) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 50, chunk_bytes: int = 2 << 20) -> DataFrame:
     """(doc_id, n_words, n_removed, text) of every row, without the words that an earlier document has in the same order.
 
     Words lie between ASCII white space. A word is removed if one of the
@@ -185,6 +179,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, chunk_bytes: int
     spaces. A null text has no words. Rows without a ``doc_id`` come after all
     others, and rows with the same one don't take words from each other.
     """
+    bound_batches(docs.sparkSession)
     block, n_buckets = (length + 1) // 2, bucket_count(docs)
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     chunks = materialised(rows.mapInArrow(partial(_chunks, size=chunk_bytes), CHUNK), "passages")
