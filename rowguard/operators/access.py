@@ -24,13 +24,9 @@ from pyspark.sql.types import BooleanType
 
 from rowguard.schemas import USER_PREFIX
 
-# Grantees evaluated per scan in a one-pass read. Spark splits a large
-# projection into several generated methods, so one scan serves hundreds of
-# grantees; only beyond this many is the table scanned once more per group,
-# which bounds the size of a single plan.
-GRANTEES_PER_PASS = 256
-
-_FORBIDDEN = re.compile(r"\b(select|reflect|java_method)\b", re.IGNORECASE)
+# Expressions that read other data or call into the JVM, as the analysed filter names them.
+_OUTSIDE = ("CallMethodViaReflection", "TryReflect", "ScalarSubquery", "Exists", "ListQuery", "LateralSubquery")
+_FORBIDDEN = re.compile(r"\b(select|reflect|try_reflect|java_method)\b", re.IGNORECASE)
 _QUOTED = re.compile(r"'[^']*'")
 
 
@@ -62,6 +58,12 @@ def _forbidden(text: str) -> str | None:
     return "subquery_or_call" if _FORBIDDEN.search(_QUOTED.sub("", text)) else None
 
 
+def _reaches_outside(filtered: DataFrame) -> bool:
+    """Whether the analysed condition of a filter holds a subquery or calls a JVM method by name, however it is written."""
+    condition = filtered._jdf.queryExecution().analyzed().condition().toJSON()
+    return any(f'"class":"org.apache.spark.sql.catalyst.expressions.{name}"' in condition for name in _OUTSIDE)
+
+
 def _reason(df: DataFrame, text: str) -> str:
     """Why one text cannot filter ``df``: syntax, not_boolean or analysis."""
     try:
@@ -69,7 +71,7 @@ def _reason(df: DataFrame, text: str) -> str:
     except ParseException:
         return "syntax"
     except AnalysisException:
-        return "analysis"
+        return _forbidden(text) or "analysis"
     return "analysis" if isinstance(field.dataType, BooleanType) else "not_boolean"
 
 
@@ -82,28 +84,21 @@ def _analyse(df: DataFrame, texts: list[str]) -> dict[str, str | None]:
     if not texts:
         return {}
     try:
-        df.where(grant_column(texts)).schema
-        return {t: None for t in texts}
+        filtered = df.where(grant_column(texts))
+        if not _reaches_outside(filtered):
+            return {t: None for t in texts}
+        reason = "subquery_or_call"
     except (AnalysisException, ParseException):
-        if len(texts) == 1:
-            return {texts[0]: _reason(df, texts[0])}
-        mid = len(texts) // 2
-        return {**_analyse(df, texts[:mid]), **_analyse(df, texts[mid:])}
+        reason = None
+    if len(texts) == 1:
+        return {texts[0]: reason or _reason(df, texts[0])}
+    mid = len(texts) // 2
+    return {**_analyse(df, texts[:mid]), **_analyse(df, texts[mid:])}
 
 
 def check_filters(df: DataFrame, texts: Iterable[str]) -> dict[str, str | None]:
     """{text: None if usable else reason} for filters over ``df``'s schema."""
-    unique = sorted(set(texts))
-    verdict: dict[str, str | None] = {}
-    parsed = []
-    for t in unique:
-        reason = _forbidden(t)
-        if reason:
-            verdict[t] = reason
-        else:
-            parsed.append(t)
-    verdict.update(_analyse(df.limit(0), parsed))
-    return verdict
+    return _analyse(df.limit(0), sorted(set(texts)))
 
 
 def unusable_filters(df: DataFrame, texts: Iterable[str]) -> dict[str, str]:
@@ -159,36 +154,11 @@ def usable(df: DataFrame, grants: Mapping[str, Sequence[str]]) -> dict[str, list
     return {g: [t for t in ts if verdict.get(t) is None] for g, ts in grants.items()}
 
 
-def _screened(grants: Mapping[str, Sequence[str]]) -> dict[str, list[str]]:
-    """Grants without texts that make a JVM call or run a subquery (a text check only)."""
-    return {g: [t for t in ts if _forbidden(t) is None] for g, ts in grants.items()}
-
-
-def _build(df: DataFrame, grants: Mapping[str, Sequence[str]], make) -> DataFrame:
-    """``make(grants)`` analysed once; only if that fails are filters checked one by one.
-
-    Building the plan analyses every filter against ``df``'s schema, so a
-    plan that builds needs no separate check. A failure (a filter that does
-    not parse, names unknown columns or is not boolean) falls back to
-    ``usable`` and rebuilds without the bad filters.
-    """
-    screened = _screened(grants)
-    try:
-        return make(screened)
-    except (AnalysisException, ParseException):
-        return make(usable(df, screened))
-
-
 def filter_for_user(df: DataFrame, catalog: DataFrame, table: Sequence[str], user: str) -> Column:
     """The boolean column a user's policies on ``table`` grant over ``df``."""
     g = as_grantee(user)
     grants = grants_by_grantee(table_policies(catalog, table).where(F.col("usuario") == g))
-    texts = _screened(grants).get(g, [])
-    try:
-        df.limit(0).where(grant_column(texts)).schema
-    except (AnalysisException, ParseException):
-        texts = usable(df, grants).get(g, [])
-    return grant_column(texts)
+    return grant_column(usable(df, grants).get(g, []))
 
 
 def secure_read(
@@ -228,32 +198,20 @@ def secure_read_texts(df: DataFrame, texts: Sequence[str]) -> DataFrame:
     return df.where(grant_column([t for t in sorted(set(texts)) if verdict.get(t) is None]))
 
 
-def _chunks(items: list, n: int) -> list[list]:
-    return [items[i : i + n] for i in range(0, len(items), n)] or [[]]
-
-
 def visible_to(
     df: DataFrame,
     grants: Mapping[str, Sequence[str]],
     columns: Sequence[str],
     grantee_col: str = "usuario",
 ) -> DataFrame:
-    """(grantee, *columns) for every (grantee, visible row), in one pass per chunk of grantees.
+    """(grantee, *columns) for every (grantee, visible row), in one pass.
 
     Each row is tested against every grantee's filter in one projection and
     fanned out with ``explode``; there is no join and no shuffle.
     """
-    def make(ok):
-        parts = []
-        for chunk in _chunks(sorted(ok), GRANTEES_PER_PASS):
-            tags = F.array(*[F.when(grant_column(ok[g]), F.lit(g)) for g in chunk]) if chunk else F.array().cast("array<string>")
-            parts.append(df.select(F.explode(F.array_compact(tags)).alias(grantee_col), *columns))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    return _build(df, grants, make)
+    ok = usable(df, grants)
+    tags = F.array(*[F.when(grant_column(ok[g]), F.lit(g)) for g in sorted(ok)]).cast("array<string>")
+    return df.select(F.explode(F.array_compact(tags)).alias(grantee_col), *columns)
 
 
 def visible_counts(df: DataFrame, grants: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -266,21 +224,10 @@ def visible_counts(df: DataFrame, grants: Mapping[str, Sequence[str]]) -> DataFr
     if not grants:
         return df.sparkSession.createDataFrame([], "usuario string, visible_rows bigint, total_rows bigint")
 
-    def make(ok):
-        parts = []
-        for chunk in _chunks(sorted(ok), GRANTEES_PER_PASS):
-            aggs = [F.count(F.lit(1)).alias("total_rows")]
-            aggs += [F.count_if(grant_column(ok[g])).alias(f"_g{i}") for i, g in enumerate(chunk)]
-            pairs = F.array(
-                *[F.struct(F.lit(g).alias("usuario"), F.col(f"_g{i}").alias("visible_rows")) for i, g in enumerate(chunk)]
-            )
-            parts.append(df.agg(*aggs).select(F.inline(pairs), "total_rows"))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    return _build(df, grants, make)
+    ok = usable(df, grants)
+    counts = [F.count_if(grant_column(ok[g])).alias(f"_g{i}") for i, g in enumerate(sorted(ok))]
+    pairs = F.array(*[F.struct(F.lit(g).alias("usuario"), F.col(f"_g{i}").alias("visible_rows")) for i, g in enumerate(sorted(ok))])
+    return df.agg(F.count(F.lit(1)).alias("total_rows"), *counts).select(F.inline(pairs), "total_rows")
 
 
 def visible_to_nobody(df: DataFrame, texts: Sequence[str]) -> DataFrame:

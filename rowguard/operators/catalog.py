@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowguard.operators.joins import bounded_broadcast
 from rowguard.operators.rules import named_tables
 from rowguard.schemas import KEY3, KEY4
 
@@ -26,7 +25,7 @@ def list_policies(catalog: DataFrame, proyecto: str, dataset: str, tabla: str) -
 
 
 def _mark_named(catalog: DataFrame, rules: DataFrame) -> DataFrame:
-    named = bounded_broadcast(named_tables(rules).withColumn("_named", F.lit(True)), source=rules)
+    named = named_tables(rules).withColumn("_named", F.lit(True))
     return catalog.join(named, KEY3, "left").withColumn("_named", F.coalesce(F.col("_named"), F.lit(False)))
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowguard.functions import grantee, present, sanitize_identifier
-from rowguard.operators.joins import bounded_broadcast
 from rowguard.schemas import RULE_TEXT
 
 
@@ -69,7 +68,7 @@ def named_tables(rules: DataFrame) -> DataFrame:
 
 def target_keys(targets: DataFrame) -> DataFrame:
     """Distinct table keys of the catalog of existing tables, broadcast when small."""
-    return bounded_broadcast(targets.select("proyecto", "dataset", "tabla").distinct(), source=targets)
+    return targets.select("proyecto", "dataset", "tabla").distinct()
 
 
 def rules_existing_tables(rules: DataFrame, targets: DataFrame) -> DataFrame:
@@ -265,8 +264,8 @@ _IDENT = r"^[A-Za-z_][A-Za-z0-9_]*$"
 
 
 def _outside_quotes(text: Column) -> Column:
-    """Text with every quoted run ('...') removed; '' inside stays quoted."""
-    return F.regexp_replace(text, r"'[^']*'", "")
+    """Text with a space for every quoted run ('...'); '' inside stays quoted."""
+    return F.regexp_replace(text, r"'[^']*'", " ")
 
 
 def _unbalanced(text: Column) -> Column:
@@ -290,14 +289,13 @@ def atom_validation(rules: DataFrame, targets: DataFrame) -> DataFrame:
     several reasons.
     """
     pairs = pair_columns(rules.columns)
-    cols = bounded_broadcast(
+    cols = (
         targets.select(
             F.col("proyecto").alias("_p"), F.col("dataset").alias("_d"), F.col("tabla").alias("_t"),
             F.transform("column_names", lambda c: F.lower(c)).alias("_cols"),
         )
         .groupBy("_p", "_d", "_t")
-        .agg(F.array_distinct(F.flatten(F.collect_list("_cols"))).alias("_cols")),
-        source=targets,
+        .agg(F.array_distinct(F.flatten(F.collect_list("_cols"))).alias("_cols"))
     )
     on = (F.col("Proyecto") == F.col("_p")) & (F.col("Dataset") == F.col("_d")) & (F.col("Tabla") == F.col("_t"))
     arr = F.array(

@@ -72,9 +72,9 @@ def secure_read_open_if_unprotected(
     return X.secure_read(w.require(table), w.catalog(), table, user, open_if_unprotected=True)
 
 
-def _ledger_grants(w: Warehouse, spread_rows: bool = True) -> tuple[DataFrame, dict[str, list[str]]]:
-    """The ledger (spread for many-grantee evaluation unless a shuffle follows) and its grants."""
-    ledger = w.require(LEDGER, spread_rows)
+def _ledger_grants(w: Warehouse) -> tuple[DataFrame, dict[str, list[str]]]:
+    """The ledger and its grants."""
+    ledger = w.require(LEDGER)
     return ledger, X.grants_by_grantee(X.table_policies(w.catalog(), LEDGER))
 
 
@@ -93,7 +93,7 @@ def visible_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     grants_by_table, locations = w.protected_tables()
 
     def build(key):
-        df = w.read_location(locations.get(key), spread_rows=True)
+        df = w.read_location(locations.get(key))
         if df is None:
             return None
         return X.visible_counts(df, grants_by_table[key]).select(
@@ -119,7 +119,7 @@ def _visible_entries(w: Warehouse, columns: list[str]) -> DataFrame:
     the fan-out to grantees, by a hash distinct over only the columns the
     job and the filters need (wide free-text columns stay out of the shuffle).
     """
-    ledger, grants = _ledger_grants(w, spread_rows=False)
+    ledger, grants = _ledger_grants(w)
     texts = [t for ts in grants.values() for t in ts]
     keep = ["entry_id", *columns]
     needed = [c for c in ledger.columns if c in keep or c in X.referenced_columns(ledger, texts)]

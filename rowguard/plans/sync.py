@@ -110,6 +110,12 @@ def run_id_for(run_ts: dt.datetime, label: str = "") -> str:
     return hashlib.sha256(f"{run_ts.isoformat()}|{label}".encode()).hexdigest()[:16]
 
 
+def rules_fingerprint(rules: DataFrame) -> str:
+    """A text that differs when the rules do, whatever their order; changed rules make a run of their own."""
+    total = F.sum(F.xxhash64(*[F.col(c) for c in rules.columns]).cast("decimal(20,0)"))
+    return "|".join(map(str, rules.agg(F.count(F.lit(1)), total).first()))
+
+
 def _marker(state: SyncState, run_id: str, step: str) -> str:
     return f"{state.journal(run_id)}/{step}.done"
 
@@ -182,7 +188,7 @@ def sync(
     spark = state.spark
     ensure_utc(spark)
     run_ts = run_ts or A.now_utc()
-    run_id = run_id or run_id_for(run_ts)
+    run_id = run_id or run_id_for(run_ts, rules_fingerprint(rules))
     journal = state.journal(run_id)
 
     def stop(step: str) -> None:

@@ -40,29 +40,6 @@ def plan_each(items: Sequence, build: Callable) -> list:
         return list(pool.map(build, items))
 
 
-# At most this many tasks per scanned split when spreading a narrow scan.
-SPREAD_FACTOR = 16
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give per-row heavy work more tasks than a narrow scan provides.
-
-    A protected table is often evaluated against many grantees' filters, so
-    each scanned row costs far more than reading it. A scan split into fewer
-    tasks than the cluster has cores (a table stored in a few large files)
-    is round-robin repartitioned to twice the default parallelism, but never
-    to more than ``SPREAD_FACTOR`` tasks per original split, so a small
-    table on a large cluster is not cut into slivers. A scan already as wide
-    as the cluster is left alone and never shuffled. Only call this on a
-    plain table scan, whose split count is known without running anything.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits < cores:
-        return df.repartition(min(2 * cores, SPREAD_FACTOR * max(splits, 1)))
-    return df
-
-
 class Warehouse:
     """The tables of one deployment, stored as ``<base_dir>/<name>.parquet``.
 
@@ -103,19 +80,17 @@ class Warehouse:
             .select("location")
             .where(F.col("location").isNotNull())
             .distinct()
-            .limit(2)
             .collect()
         )
+        if len(rows) > 1:
+            raise ValueError(f"{p}.{d}.{t} has several locations: {sorted(r['location'] for r in rows)}")
         return rows[0]["location"] if rows else None
 
-    def read_location(self, location: str | None, spread_rows: bool = False) -> DataFrame | None:
-        """The data at a location; ``spread_rows`` spreads a narrow scan for per-row heavy work."""
+    def read_location(self, location: str | None) -> DataFrame | None:
+        """The data at a location, or None when it is not available."""
         if location is None:
             return None
-        df = try_read_table(self.spark, self.base_dir, location)
-        if df is None:
-            return None
-        return spread(df) if spread_rows else df
+        return try_read_table(self.spark, self.base_dir, location)
 
     def protected_tables(self) -> tuple[dict, dict]:
         """({table: {grantee: [filters]}}, {table: location}) for every table with a policy.
@@ -134,18 +109,19 @@ class Warehouse:
             if r["condiciones"] is not None and r["condiciones"] not in texts:
                 texts.append(r["condiciones"])
             if r["location"] is not None:
-                where[key] = r["location"]
+                if where.setdefault(key, r["location"]) != r["location"]:
+                    raise ValueError(f"{'.'.join(key)} has several locations: {sorted([where[key], r['location']])}")
         for g in grants.values():
             for texts in g.values():
                 texts.sort()
         return grants, where
 
-    def data(self, key: tuple[str, str, str], spread_rows: bool = False) -> DataFrame | None:
+    def data(self, key: tuple[str, str, str]) -> DataFrame | None:
         """The data of a protected table, or None when it is not available."""
-        return self.read_location(self.location(key), spread_rows)
+        return self.read_location(self.location(key))
 
-    def require(self, key: tuple[str, str, str], spread_rows: bool = False) -> DataFrame:
-        df = self.data(key, spread_rows)
+    def require(self, key: tuple[str, str, str]) -> DataFrame:
+        df = self.data(key)
         if df is None:
             raise FileNotFoundError(f"no data for {'.'.join(key)}")
         return df

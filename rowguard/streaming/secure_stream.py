@@ -36,7 +36,7 @@ TOTALS = StructType(
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def ledger_stream(spark: SparkSession, base_dir: str, location: str, files_per_trigger: int = 1) -> DataFrame:
+def ledger_stream(spark: SparkSession, base_dir: str, location: str, files_per_trigger: int | None = None) -> DataFrame:
     """The protected table's files read as a stream in arrival order.
 
     A table stored as one file is streamed from its folder with a file-name
@@ -44,7 +44,9 @@ def ledger_stream(spark: SparkSession, base_dir: str, location: str, files_per_t
     """
     path = table_path(base_dir, location)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if is_file(spark, path):
         folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)

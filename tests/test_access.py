@@ -191,3 +191,14 @@ def test_secured_reports_match_duckdb_evaluating_the_same_filter(spark, sf01):
     """
     assert_same(S.ledger_secure_daily(spark, sf01), sf01, daily_sql)
     assert_same(S.secure_read(spark, sf01), sf01, f"SELECT * FROM ledger_entries WHERE {pred}")
+
+
+def test_guard_looks_at_the_analysed_filter(spark):
+    from rowguard.operators.access import check_filters
+
+    df = spark.createDataFrame([("please select", 1)], "v string, k int")
+    call = "reflect('java.lang.System', 'lineSeparator') is not null"
+    hidden = [f"try_{call}", f"k = 1 or {call}", f'v = "\'" or {call} or v = "\'"', "k in (select 1)"]
+    verdict = check_filters(df, ['v = "please select"', *hidden])
+    assert verdict.pop('v = "please select"') is None
+    assert set(verdict.values()) == {"subquery_or_call"}

@@ -163,3 +163,10 @@ def test_catalog_keeps_times_of_kept_policies(spark):
     utc = RUN_1.replace(tzinfo=None)
     assert kept.creation_time == utc and kept.last_modified_time == utc
     assert fresh.last_modified_time == RUN_2.replace(tzinfo=None)
+
+
+def test_changed_rules_at_the_same_time_are_a_new_batch(spark, tmp_path):
+    state = SyncState(spark, str(tmp_path / "again")).seed()
+    assert sync(state, rules(spark, V1), targets(spark), RUN_1).batch_id == 1
+    assert sync(state, rules(spark, V1), targets(spark), RUN_1).batch_id == 1
+    assert sync(state, rules(spark, V2), targets(spark), RUN_1).batch_id == 2

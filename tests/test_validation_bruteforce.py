@@ -10,7 +10,7 @@ from rowguard.plans.warehouse import Warehouse
 
 def python_reasons(dim: str, cond: str, cols: set[str]) -> set[str]:
     atom = f"{dim} {cond}"
-    bare = re.sub(r"'[^']*'", "", atom)
+    bare = re.sub(r"'[^']*'", " ", atom)
     out = set()
     if re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", dim) and dim.lower() not in cols:
         out.add("unknown_column")
