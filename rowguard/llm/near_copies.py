@@ -269,14 +269,14 @@ def _links_to_pivots(batches: Iterator[pa.RecordBatch], num: int, den: int) -> I
 def _links_across(blocks: DataFrame, members: DataFrame, links: DataFrame, num: int, den: int) -> DataFrame:
     """``links`` and those between different places of large clusters.
 
-    In each round some members of every group of linked sets are compared with
-    their whole cluster, until all are done but those of the largest group of each
-    cluster, whose links with the others are known by then. Copies of a text are
-    soon one group, so this takes few rounds however many there are.
+    In each round some members of a cluster are compared with all of it: at first
+    any, which links most near copies at once, then those outside its largest
+    group. It is done when all members left are in one group, whose links with
+    the others are known by then. No member is left out, however many there are.
     """
     large = blocks.where("n_places > 1")
     done = None
-    per_group = 4
+    at_once = 64
     while True:
         groups = components(links)
         state = members.join(groups, "node", "left").select("cluster", "node", F.coalesce("component", "node").alias("group"))
@@ -284,14 +284,15 @@ def _links_across(blocks: DataFrame, members: DataFrame, links: DataFrame, num:
             state = state.join(done, "node", "left_anti")
         sizes = state.groupBy("cluster", "group").count()
         largest = sizes.groupBy("cluster").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
-        turn = F.row_number().over(Window.partitionBy("cluster", "group").orderBy(F.xxhash64("node")))
-        n_groups = sizes.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_groups"))
+        open_ = sizes.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_groups")).where("n_groups > 1")
+        turn = F.row_number().over(Window.partitionBy("cluster").orderBy(F.xxhash64("node")))
         next_ = materialised(
-            state.join(largest, "cluster").join(n_groups, "cluster").where("n_groups > 1 and group != largest")
+            state.join(largest, "cluster")
+            .join(open_, "cluster")
+            .where(F.lit(done is None) | (F.col("group") != F.col("largest")))
             .withColumn("turn", turn)
-            .where(F.col("turn") <= per_group)
-            .withColumn("lot", F.pmod(F.xxhash64("node", F.lit(1)), F.ceil(F.col("n_groups") * per_group / CLUSTER_ROWS)))
-            .select("cluster", "lot", "node"),
+            .where(F.col("turn") <= at_once)
+            .select("cluster", F.floor(F.col("turn") / 64).alias("lot"), "node"),
             "near-copies",
         )
         if next_.isEmpty():
@@ -304,7 +305,7 @@ def _links_across(blocks: DataFrame, members: DataFrame, links: DataFrame, num:
         found = large.join(pivots, "cluster").mapInArrow(partial(_links_to_pivots, num=num, den=den), EDGES)
         links = materialised(links.unionByName(found), "near-copies")
         done = next_.select("node") if done is None else done.unionByName(next_.select("node"))
-        per_group *= 8
+        at_once *= 4
 
 
 def _grouped(docs: DataFrame, n_words: int, num: int, den: int) -> DataFrame:
