@@ -1,19 +1,21 @@
 """Groups of near copies: an exact join of word-sequence sets by Jaccard similarity.
 
-A document's set of word sequences, in the order of their hashes, is cut into
-blocks by position. Two sets that are similar enough differ in fewer places than
-there are blocks, so they share a whole block. The index lists sets by block, and
-a probe skips all sets whose block differs. Sets that share a block, directly or
-through others, form small clusters, in which the overlaps are counted exactly:
-once against all members for a first set, then, for each set that is highly similar
-to the one before, from that one's overlaps and the few elements that differ.
+The elements of a set are put in order, those that are rare in all documents first.
+Two sets that are similar enough share one of their first elements, so the index
+lists sets by these alone. Where an element stands in a set limits how large a
+similar set can be whose first common element it is; a list is cut into blocks that
+cannot reach each other, and each block skips all others. A very common element
+stands late in all its sets, so that its list falls apart. Sets that share a block,
+directly or through others, form small clusters, in which the overlaps are counted
+exactly. There they are derived from the overlaps with the cluster's core, the set of
+elements that most members hold: only the few elements count in which a set differs.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +27,15 @@ from rowguard.llm.exchange import bound_batches, bucket_count, by_owner, rows_of
 from rowguard.llm.hashing import Words, mix, slices, span_hashes
 from rowguard.llm.ragged import span_positions, starts
 
-CLUSTER_ROWS = 256
+CLUSTER_ROWS = 512
+CLUSTER_ITEMS = 1 << 21
 _HASH_BITS = 54
+_COUNTER_BITS = 20
+_COUNTER_PARTS = 16
+_SIZE_STEPS = 2000  # steps of a size's natural logarithm
 _EMPTY = 0
-POSTINGS = "bucket int, keys binary, nodes binary"
+COUNTERS = "part int, counts binary"
+POSTINGS = "bucket int, keys binary, nodes binary, low binary, high binary"
 EDGES = "a bigint, b bigint"
 BLOCKS = "cluster bigint, n_places bigint, nodes binary, sizes binary, items binary"
 
@@ -48,51 +55,68 @@ class Sets:
         self.offsets = np.searchsorted(both, np.arange(len(texts) + 1, dtype=np.uint64) << np.uint64(_HASH_BITS))
         self.items = both & np.uint64((1 << _HASH_BITS) - 1)
         self.sizes = np.diff(self.offsets)
-        self.sums = np.zeros(len(both) + 1, np.uint64)
-        np.cumsum(mix(self.items), dtype=np.uint64, out=self.sums[1:])
-        node = mix(self.sums[self.offsets[1:]] - self.sums[self.offsets[:-1]] + self.sizes.astype(np.uint64))
+        sums = np.zeros(len(both) + 1, np.uint64)
+        np.cumsum(mix(self.items), dtype=np.uint64, out=sums[1:])
+        node = mix(sums[self.offsets[1:]] - sums[self.offsets[:-1]] + self.sizes.astype(np.uint64))
         self.nodes = np.where(self.sizes > 0, node | np.uint64(1), np.uint64(_EMPTY)).view(np.int64)
 
 
-@lru_cache(maxsize=4)
-def size_bands(num: int, den: int) -> np.ndarray:
-    """Lower ends of bands of set sizes: sizes of similar sets lie in the same band or in neighbouring ones."""
-    ends = [1, 2]
-    while ends[-1] < 1 << 40:
-        ends.append(max(ends[-1] + 1, (ends[-1] - 1) * den // num + 1))
-    return np.array(ends, np.int64)
+def _counter(items: np.ndarray) -> np.ndarray:
+    """The counter that an element shares with others of the same leading bits."""
+    return (items >> np.uint64(_HASH_BITS - _COUNTER_BITS)).astype(np.int64)
 
 
-def block_keys(sets: Sets, rows: np.ndarray, num: int, den: int) -> tuple[np.ndarray, np.ndarray]:
-    """(keys, row of each): two sets with a similarity of ``num / den`` or more share a key.
+def _count_items(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """How many sets hold the elements of each counter, in parts."""
+    counts = np.zeros(1 << _COUNTER_BITS, np.int64)
+    for batch in batches:
+        for part in slices(batch, 0):
+            counts += np.bincount(_counter(Sets(part.column(0), n).items), minlength=len(counts))
+    if counts.any():
+        parts = [c.tobytes() for c in np.split(counts, _COUNTER_PARTS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(_COUNTER_PARTS), pa.int32()), pa.array(parts)], ["part", "counts"])
+
+
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = {}
+    for row in rows_of(batches):
+        total[row["part"]] = total.get(row["part"], 0) + np.frombuffer(row["counts"], np.int64)
+    if total:
+        parts = [c.tobytes() for c in total.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array(parts)], ["part", "counts"])
 
-    Each set is cut for its own band of sizes and for the one below, where its
-    partner may be the smaller set. A cut has one block more than two similar
-    sets of the band can have differences. Sets that leave a block empty may
-    share nothing but that; these are also listed by their first elements, as
-    many as are sure to hold a common one.
+
+def item_ranks(texts: DataFrame, n: int) -> np.ndarray:
+    """A rank for each counter, rising with the number of sets that hold its elements.
+
+    All documents are counted. The number of counters is fixed, so the ranks take
+    2 MB however many documents there are. Elements that share a counter share
+    its rank, which costs speed at most: any order of the elements gives right results.
     """
-    ends = size_bands(num, den)
-    band = np.searchsorted(ends, sets.sizes[rows], side="right") - 1
-    keys, owners = [], []
-    for scheme in (band, band - 1):
-        valid = scheme >= 0
-        own, scheme = rows[valid], scheme[valid]
-        blocks = (ends[scheme + 1] - 1) * (den - num) // num + 1
-        sizes, begin = sets.sizes[own], sets.offsets[own]
-        at = span_positions(begin, sizes)
-        of = np.repeat(np.arange(len(own)), sizes)
-        block = (sets.items[at] >> np.uint64(_HASH_BITS - 32)) * blocks[of].astype(np.uint64) >> np.uint64(32)
-        edge = np.flatnonzero(np.append(True, (of[1:] != of[:-1]) | (block[1:] != block[:-1]))) if len(at) else np.zeros(0, np.int64)
-        last = at[np.append(edge[1:], len(at)) - 1] + 1 if len(at) else edge
-        of_edge, tag = of[edge], scheme.astype(np.uint64) << np.uint64(32)
-        keys.append(mix(mix(sets.sums[last] - sets.sums[at[edge]]) + block[edge] + tag[of_edge]))
-        owners.append(own[of_edge])
-        sparse = np.bincount(of_edge, minlength=len(own)) < blocks
-        head = np.where(sparse, sizes + (-num * sizes) // den + 1, 0)
-        keys.append(mix(sets.items[span_positions(begin, head)] ^ np.repeat(~tag, head)))
-        owners.append(np.repeat(own, head))
-    return np.concatenate(keys), np.concatenate(owners)
+    parts = texts.mapInArrow(partial(_count_items, n=n), COUNTERS).repartition(_COUNTER_PARTS, "part").mapInArrow(_add_counts, COUNTERS)
+    counts = np.zeros((_COUNTER_PARTS, (1 << _COUNTER_BITS) // _COUNTER_PARTS), np.int64)
+    for row in parts.collect():
+        counts[row["part"]] = np.frombuffer(row["counts"], np.int64)
+    counts = counts.ravel()
+    return (np.searchsorted(np.sort(counts), counts) >> (_COUNTER_BITS - 16)).astype(np.uint16)
+
+
+def first_items(sets: Sets, rows: np.ndarray, ranks: np.ndarray, num: int, den: int) -> tuple[np.ndarray, ...]:
+    """(key, row, low, high) of the first elements of each set: sets with a similarity of ``num / den`` or more share one.
+
+    ``low`` is the size of the set, and ``high`` that of the largest similar set
+    if no element before this one is common to both, as logarithms.
+    """
+    doc = np.repeat(np.arange(len(sets.sizes), dtype=np.uint64), sets.sizes)
+    rank = ranks[_counter(sets.items)].astype(np.uint64)
+    order = np.argsort(doc << np.uint64(_HASH_BITS) | rank << np.uint64(_HASH_BITS - 16) | sets.items >> np.uint64(16), kind="stable")
+    sizes = sets.sizes[rows]
+    head = sizes + (-num * sizes) // den + 1
+    at = span_positions(sets.offsets[rows], head)
+    place, size = at - np.repeat(sets.offsets[rows], head), np.repeat(sizes, head)
+    low = np.floor(np.log(size) * _SIZE_STEPS).astype(np.int64)
+    high = np.ceil(np.log((size - place) * ((num + den) / num) - size) * _SIZE_STEPS).astype(np.int64) + 1
+    return mix(sets.items[order[at]]), np.repeat(rows, head), low, np.maximum(high, 0)
 
 
 def local_components(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,15 +137,24 @@ def local_components(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return nodes[moved], nodes[label[moved]]
 
 
-def _leaders(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(distinct keys, a node of each, and the links (a, b) between it and the others with the key)."""
-    order = np.argsort(keys)
-    keys, nodes = keys[order], nodes[order]
-    edge = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    leader = np.minimum.reduceat(nodes, edge) if len(edge) else nodes
+def _blocks_of_lists(keys: np.ndarray, nodes: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One entry (key, node, low, high) for each block of the lists, and the links (a, b) within blocks.
+
+    A list is in the order of sizes. A new block begins where a set is larger than
+    any before it can reach. Of a key, the lowest 16 bits are left out.
+    """
+    keys = keys >> np.uint64(16) << np.uint64(16)
+    order = np.argsort(keys | low.astype(np.uint64))
+    keys, nodes, low, high = keys[order], nodes[order], low[order], high[order]
+    if not len(keys):
+        return keys, nodes, low, high, nodes, nodes
+    base = np.cumsum(np.append(True, keys[1:] != keys[:-1])) << 20
+    reach = np.maximum.accumulate(base + high)
+    edge = np.flatnonzero(np.append(True, (base + low)[1:] > reach[:-1]))
+    leader = np.minimum.reduceat(nodes, edge)
     of = np.repeat(leader, np.diff(np.append(edge, len(keys))))
     other = nodes != of
-    return keys[edge], leader, *local_components(nodes[other], of[other])
+    return keys[edge], leader, low[edge], np.maximum.reduceat(high, edge), *local_components(nodes[other], of[other])
 
 
 def _describe(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
@@ -134,37 +167,42 @@ def _describe(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBa
             )
 
 
-def _postings(batches: Iterator[pa.RecordBatch], n: int, num: int, den: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """Each key once per some documents with one set that has it; links to the others with the key have buckets below 0."""
-    kinds = (pa.int32(), pa.binary(), pa.binary())
+def _postings(
+    batches: Iterator[pa.RecordBatch], n: int, num: int, den: int, n_buckets: int, ranks: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """The lists of some documents, one entry for each block; links within blocks have buckets below 0."""
+    kinds = (pa.int32(), *[pa.binary()] * 4)
     for some in (part for batch in batches for part in slices(batch, 0, 8 << 20, rows=1 << 16)):
-        keys, nodes = [], []
+        found = []
         for part in slices(some, 0):
             sets = Sets(part.column(0), n)
             _, rows = np.unique(sets.nodes, return_index=True)
-            found, owner = block_keys(sets, rows[sets.sizes[rows] > 0], num, den)
-            keys.append(found)
-            nodes.append(sets.nodes[owner])
-        keys, leader, a, b = _leaders(np.concatenate(keys), np.concatenate(nodes))
-        out = [(k, keys[at].astype(np.uint32).tobytes(), leader[at].tobytes()) for k, at in split_by_bucket(keys, n_buckets)]
-        out += [(-1 - k, a[at].tobytes(), b[at].tobytes()) for k, at in split_by_bucket(mix(a.view(np.uint64)), n_buckets)]
+            keys, owner, low, high = first_items(sets, rows[sets.sizes[rows] > 0], ranks, num, den)
+            found.append((keys, sets.nodes[owner], low, high))
+        if not found:
+            continue
+        keys, leader, low, high, a, b = _blocks_of_lists(*map(np.concatenate, zip(*found, strict=True)))
+        short, low, high = (keys >> np.uint64(16)).astype(np.uint32), low.astype(np.uint16), high.astype(np.uint16)
+        out = [(k, *(x[at].tobytes() for x in (short, leader, low, high))) for k, at in split_by_bucket(keys, n_buckets)]
+        out += [(-1 - k, a[at].tobytes(), b[at].tobytes(), b"", b"") for k, at in split_by_bucket(mix(a.view(np.uint64)), n_buckets)]
         if out:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)], ["bucket", "keys", "nodes"]
-            )
+            columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "keys", "nodes", "low", "high"])
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between sets with a common key."""
+    """Links between sets in the same block of a list."""
     held = defaultdict(list)
     for row in rows_of(batches):
         held[row["bucket"]].append(row)
     for bucket, rows in held.items():
-        b = np.concatenate([np.frombuffer(r["nodes"], np.int64) for r in rows])
+        whole = lambda name, kind: np.concatenate([np.frombuffer(r[name], kind) for r in rows])
         if bucket < 0:
-            a = np.concatenate([np.frombuffer(r["keys"], np.int64) for r in rows])
+            a, b = whole("keys", np.int64), whole("nodes", np.int64)
         else:
-            *_, a, b = _leaders(np.concatenate([np.frombuffer(r["keys"], np.uint32) for r in rows]), b)
+            keys = whole("keys", np.uint32).astype(np.uint64) << np.uint64(16)
+            low, high = (whole(name, np.uint16).astype(np.int64) for name in ("low", "high"))
+            *_, a, b = _blocks_of_lists(keys, whole("nodes", np.int64), low, high)
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
@@ -203,40 +241,42 @@ def _cluster_blocks(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.Re
 
 
 class Cluster:
-    """Sets of one place of a cluster, and lists of the sets that hold each element."""
+    """Sets of one place of a cluster, their core, and lists of the sets that differ from it in each element."""
 
     def __init__(self, row: dict):
         self.nodes = np.frombuffer(row["nodes"], np.int64)
         self.sizes = np.frombuffer(row["sizes"], np.int64)
         self.items, self.offsets = np.frombuffer(row["items"], np.uint64), starts(self.sizes)
-        order = np.argsort(self.items)
-        self.keys, self.holders = self.items[order], np.repeat(np.arange(len(self.nodes)), self.sizes)[order]
+        n = len(self.nodes)
+        owner = np.repeat(np.arange(n), self.sizes)
+        values, which, counts = np.unique(self.items, return_inverse=True, return_counts=True)
+        common = 2 * counts > n
+        self.core = values[common]
+        inside = common[which]
+        missing = np.ones((n, len(self.core)), bool)
+        missing[owner[inside], (np.cumsum(common) - 1)[which[inside]]] = False
+        without, element = np.nonzero(missing)
+        keys, holders = np.append(self.items[~inside], self.core[element]), np.append(owner[~inside], without)
+        order = np.argsort(keys)
+        self.keys, self.holders = keys[order], holders[order]
+        self.differences = np.bincount(holders, minlength=n)
 
     def set(self, k: int) -> np.ndarray:
         return self.items[self.offsets[k] : self.offsets[k + 1]]
 
-    def count(self, items: np.ndarray) -> np.ndarray:
-        """How many of ``items`` each set holds."""
-        low, high = np.searchsorted(self.keys, items, "left"), np.searchsorted(self.keys, items, "right")
-        return np.bincount(self.holders[span_positions(low, high - low)], minlength=len(self.nodes))
-
     def links(self, nodes: np.ndarray, sets: list[np.ndarray], num: int, den: int) -> tuple[np.ndarray, np.ndarray]:
         """(a, b) for each of ``sets`` and the members that are similar to it."""
-        a, b = [], []
-        before, overlap = np.zeros(0, np.uint64), np.zeros(len(self.nodes), np.int64)
-        # Near copies mostly begin with the same elements, so each follows one that is like it.
-        for k in sorted(range(len(sets)), key=lambda k: sets[k][:2].tolist()):
-            own = sets[k]
-            gone, new = np.setdiff1d(before, own, True), np.setdiff1d(own, before, True)
-            if len(gone) + len(new) < len(own):
-                overlap = overlap - self.count(gone) + self.count(new)
-            else:
-                overlap = self.count(own)
-            before = own
-            similar = np.flatnonzero(den * overlap >= num * (len(own) + self.sizes - overlap))
-            a.append(np.full(len(similar), nodes[k]))
+        a, b = [self.nodes[:0]], [self.nodes[:0]]
+        for node, own in zip(nodes, sets, strict=True):
+            changed = np.setxor1d(own, self.core, True)
+            low, high = np.searchsorted(self.keys, changed, "left"), np.searchsorted(self.keys, changed, "right")
+            alike = np.bincount(self.holders[span_positions(low, high - low)], minlength=len(self.nodes))
+            both = len(own) + self.sizes
+            twice_overlap = both - len(changed) - self.differences + 2 * alike
+            similar = np.flatnonzero(den * twice_overlap >= num * (2 * both - twice_overlap))
+            a.append(np.full(len(similar), node))
             b.append(self.nodes[similar])
-        return (np.concatenate(a), np.concatenate(b)) if a else (self.nodes[:0], self.nodes[:0])
+        return np.concatenate(a), np.concatenate(b)
 
 
 def _links_inside(batches: Iterator[pa.RecordBatch], num: int, den: int) -> Iterator[pa.RecordBatch]:
@@ -276,7 +316,7 @@ def _links_across(blocks: DataFrame, members: DataFrame, links: DataFrame, num:
     """
     large = blocks.where("n_places > 1")
     done = None
-    at_once = 64
+    at_once = 256
     while True:
         groups = components(links)
         state = members.join(groups, "node", "left").select("cluster", "node", F.coalesce("component", "node").alias("group"))
@@ -319,9 +359,13 @@ def _grouped(docs: DataFrame, n_words: int, num: int, den: int) -> DataFrame:
         ),
         "near-copies",
     )
-    postings = rows.select("text").mapInArrow(partial(_postings, n=n_words, num=num, den=den, n_buckets=n_buckets), POSTINGS)
+    ranks = item_ranks(rows.select("text"), n_words)
+    postings = rows.select("text").mapInArrow(
+        partial(_postings, n=n_words, num=num, den=den, n_buckets=n_buckets, ranks=ranks), POSTINGS
+    )
     clusters = materialised(components(by_owner(postings, n_buckets, _candidates, EDGES)), "near-copies")
-    places = F.ceil(F.count(F.lit(1)) / CLUSTER_ROWS)
+    clusters = clusters.join(sized.groupBy("node").agg(F.first("n_shingles").alias("size")), "node")
+    places = F.ceil(F.greatest(F.count(F.lit(1)) / CLUSTER_ROWS, F.sum("size") / CLUSTER_ITEMS))
     members = materialised(
         clusters.join(clusters.groupBy("component").agg(places.alias("n_places")), "component").select(
             F.col("component").alias("cluster"), F.pmod(F.xxhash64("node"), F.col("n_places")).alias("place"), "n_places", "node"
