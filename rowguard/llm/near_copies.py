@@ -28,7 +28,7 @@ from rowguard.llm.hashing import Words, mix, slices, span_hashes
 from rowguard.llm.ragged import span_positions, starts
 
 CLUSTER_ROWS = 512
-CLUSTER_ITEMS = 1 << 21
+CLUSTER_ITEMS = 1 << 19
 _HASH_BITS = 54
 _COUNTER_BITS = 20
 _COUNTER_PARTS = 16
