@@ -236,8 +236,14 @@ def sync(
         present = state.audit.batches()
         _mark(state, run_id, "batch", (present[-1] + 1) if present else 1)
     batch = _marked(state, run_id, "batch")
-    if batch not in state.audit.batches():
-        state.audit.append(A.audit_rows(policies, batch, run_ts, status=audit_status))
+    if not _done(state, run_id, "audit"):
+        rows = A.audit_rows(policies, batch, run_ts, status=audit_status)
+        if batch in state.audit.batches():
+            # A stopped write may have left an empty folder or some of the rows.
+            there = state.audit.read().where(F.col("batch_id") == batch)
+            rows = rows.join(there.select(*KEY4), KEY4, "left_anti")
+        state.audit.append(rows)
+        _mark(state, run_id, "audit", batch)
     stop("audit")
 
     # 6: change report of batch N against N-1. Once written, the stored

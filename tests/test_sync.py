@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from rowguard.operators import audit as A
-from rowguard.plans.sync import SyncState, SyncStopped, sync
+from rowguard.plans.sync import SyncState, SyncStopped, _mark, sync
 from tests.rules_data import RUN_1, RUN_2, V1, V2, rules, targets
 
 
@@ -170,3 +171,22 @@ def test_changed_rules_at_the_same_time_are_a_new_batch(spark, tmp_path):
     assert sync(state, rules(spark, V1), targets(spark), RUN_1).batch_id == 1
     assert sync(state, rules(spark, V1), targets(spark), RUN_1).batch_id == 1
     assert sync(state, rules(spark, V2), targets(spark), RUN_1).batch_id == 2
+
+
+def test_restart_completes_a_partly_written_audit_batch(spark):
+    clean = fresh_state(spark)
+    sync(clean, rules(spark, V1), targets(spark), RUN_1)
+    want = clean.audit.read()
+    for left_behind in (0, 2):
+        state = fresh_state(spark)
+        try:
+            sync(state, rules(spark, V1), targets(spark), RUN_1, run_id="r", stop_after="catalog")
+        except SyncStopped:
+            pass
+        _mark(state, "r", "batch", 1)
+        os.makedirs(f"{state.audit.root}/batch_id=1")
+        if left_behind:
+            state.audit.append(want.orderBy("usuario", "tabla").limit(left_behind))
+        sync(state, rules(spark, V1), targets(spark), RUN_1, run_id="r")
+        got = state.audit.read()
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
