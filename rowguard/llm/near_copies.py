@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from rowguard.llm.components import components, materialised
 from rowguard.llm.exchange import bound_batches, bucket_count, by_owner, rows_of, split_by_bucket
 from rowguard.llm.hashing import Words, mix, slices, span_hashes
-from rowguard.llm.ragged import span_positions, starts
+from rowguard.llm.ragged import span_positions, starts, take
 
 CLUSTER_ROWS = 512
 CLUSTER_ITEMS = 1 << 19
@@ -37,7 +37,7 @@ _EMPTY = 0
 COUNTERS = "part int, counts binary"
 POSTINGS = "bucket int, keys binary, nodes binary, low binary, high binary"
 EDGES = "a bigint, b bigint"
-BLOCKS = "cluster bigint, n_places bigint, nodes binary, sizes binary, items binary"
+BLOCKS = "cluster bigint, place bigint, n_places bigint, nodes binary, sizes binary, items binary"
 
 
 class Sets:
@@ -218,12 +218,12 @@ def _nodes_with_text(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.R
 
 def _cluster_blocks(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     """Rows sorted by cluster and place, joined to one row per place with the sets of its members."""
-    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
-    names = ["cluster", "n_places", "nodes", "sizes", "items"]
+    kinds = [pa.int64()] * 3 + [pa.binary()] * 3
+    names = ["cluster", "place", "n_places", "nodes", "sizes", "items"]
     known, held = None, []
 
     def flush() -> list:
-        return [[known[0]], [known[2]], *([b"".join(x[k] for x in held)] for k in range(3))]
+        return [*([x] for x in known), *([b"".join(x[k] for x in held)] for k in range(3))]
 
     for batch in batches:
         for part in slices(batch, 4):
@@ -288,22 +288,27 @@ def _links_inside(batches: Iterator[pa.RecordBatch], num: int, den: int) -> Iter
 
 
 def _pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sets of the members that ``wanted`` lists."""
+    """The blocks without the members that ``wanted`` doesn't list."""
     for row in rows_of(batches):
-        own = Cluster(row)
-        at = np.flatnonzero(np.isin(own.nodes, row["wanted"]))
-        items = b"".join(own.set(k).tobytes() for k in at)
-        data = [[row["cluster"]], [own.nodes[at].tobytes()], [own.sizes[at].tobytes()], [items]]
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, data)), ["cluster", "pivots", "pivot_sizes", "pivot_items"])
+        nodes, sizes = np.frombuffer(row["nodes"], np.int64), np.frombuffer(row["sizes"], np.int64)
+        at = np.flatnonzero(np.isin(nodes, row["wanted"]))
+        items, _ = take(np.frombuffer(row["items"], np.uint64), starts(sizes), at)
+        data = [row["cluster"], row["place"], row["n_places"], nodes[at].tobytes(), sizes[at].tobytes(), items.tobytes()]
+        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in data], ["cluster", "place", "n_places", "nodes", "sizes", "items"])
 
 
 def _links_to_pivots(batches: Iterator[pa.RecordBatch], num: int, den: int) -> Iterator[pa.RecordBatch]:
+    """Links between a block and the pivots sent to it, which follow it."""
+    own, key = None, None
     for row in rows_of(batches):
-        nodes = np.frombuffer(row["pivots"], np.int64)
-        items, edges = np.frombuffer(row["pivot_items"], np.uint64), starts(np.frombuffer(row["pivot_sizes"], np.int64))
-        a, b = Cluster(row).links(nodes, [items[edges[k] : edges[k + 1]] for k in range(len(nodes))], num, den)
-        a, b = local_components(a, b)
-        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+        if not row["is_pivot"]:
+            own, key = Cluster(row), (row["cluster"], row["place"])
+        elif key == (row["cluster"], row["place"]):
+            nodes, edges = np.frombuffer(row["nodes"], np.int64), starts(np.frombuffer(row["sizes"], np.int64))
+            items = np.frombuffer(row["items"], np.uint64)
+            a, b = own.links(nodes, [items[edges[k] : edges[k + 1]] for k in range(len(nodes))], num, den)
+            a, b = local_components(a, b)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
 def _links_across(blocks: DataFrame, members: DataFrame, links: DataFrame, num: int, den: int) -> DataFrame:
@@ -313,13 +318,15 @@ def _links_across(blocks: DataFrame, members: DataFrame, links: DataFrame, num:
     any, which links most near copies at once, then those outside its largest
     group. It is done when all members left are in one group, whose links with
     the others are known by then. No member is left out, however many there are.
+    The chosen members go to every place of their cluster, so that a large
+    cluster is worked on by as many tasks as it has places.
     """
     large = blocks.where("n_places > 1")
     done = None
     at_once = 256
     while True:
         groups = components(links)
-        state = members.join(groups, "node", "left").select("cluster", "node", F.coalesce("component", "node").alias("group"))
+        state = members.join(groups, "node", "left").select("cluster", "place", "node", F.coalesce("component", "node").alias("group"))
         if done is not None:
             state = state.join(done, "node", "left_anti")
         sizes = state.groupBy("cluster", "group").count()
@@ -332,17 +339,21 @@ def _links_across(blocks: DataFrame, members: DataFrame, links: DataFrame, num:
             .where(F.lit(done is None) | (F.col("group") != F.col("largest")))
             .withColumn("turn", turn)
             .where(F.col("turn") <= at_once)
-            .select("cluster", F.floor(F.col("turn") / 64).alias("lot"), "node"),
+            .select("cluster", "place", "node"),
             "near-copies",
         )
         if next_.isEmpty():
             return links
-        wanted = next_.groupBy("cluster", "lot").agg(F.collect_list("node").alias("wanted"))
-        pivots = materialised(
-            large.join(wanted, "cluster").mapInArrow(_pick, "cluster bigint, pivots binary, pivot_sizes binary, pivot_items binary").where("length(pivots) > 0"),
-            "near-copies",
+        wanted = next_.groupBy("cluster", "place").agg(F.collect_list("node").alias("wanted"))
+        pivots = large.join(wanted, ["cluster", "place"]).mapInArrow(_pick, BLOCKS)
+        everywhere = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_places") - 1))
+        found = (
+            large.withColumn("is_pivot", F.lit(False))
+            .unionByName(pivots.withColumn("place", everywhere).withColumn("is_pivot", F.lit(True)))
+            .repartition("cluster", "place")
+            .sortWithinPartitions("cluster", "place", "is_pivot")
+            .mapInArrow(partial(_links_to_pivots, num=num, den=den), EDGES)
         )
-        found = large.join(pivots, "cluster").mapInArrow(partial(_links_to_pivots, num=num, den=den), EDGES)
         links = materialised(links.unionByName(found), "near-copies")
         done = next_.select("node") if done is None else done.unionByName(next_.select("node"))
         at_once *= 4
@@ -382,7 +393,7 @@ def _grouped(docs: DataFrame, n_words: int, num: int, den: int) -> DataFrame:
         "near-copies",
     )
     inside = materialised(blocks.mapInArrow(partial(_links_inside, num=num, den=den), EDGES), "near-copies")
-    links = _links_across(blocks, members.where("n_places > 1").select("cluster", "node"), inside, num, den)
+    links = _links_across(blocks, members.where("n_places > 1").select("cluster", "place", "node"), inside, num, den)
     return materialised(
         sized.join(components(links), "node", "left").select(
             "doc_id", "text_key", "n_shingles", F.coalesce("component", "node").alias("component")
