@@ -312,7 +312,7 @@ def _links_to_pivots(batches: Iterator[pa.RecordBatch], num: int, den: int) -> I
 
 
 def _links_across(blocks: DataFrame, members: DataFrame, links: DataFrame, num: int, den: int) -> DataFrame:
-    """``links`` and those between different places of large clusters.
+    """The components of ``links`` and of those between different places of large clusters.
 
     In each round some members of a cluster are compared with all of it: at first
     any, which links most near copies at once, then those outside its largest
@@ -343,7 +343,7 @@ def _links_across(blocks: DataFrame, members: DataFrame, links: DataFrame, num:
             "near-copies",
         )
         if next_.isEmpty():
-            return links
+            return groups
         wanted = next_.groupBy("cluster", "place").agg(F.collect_list("node").alias("wanted"))
         pivots = large.join(wanted, ["cluster", "place"]).mapInArrow(_pick, BLOCKS)
         everywhere = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_places") - 1))
@@ -354,7 +354,7 @@ def _links_across(blocks: DataFrame, members: DataFrame, links: DataFrame, num:
             .sortWithinPartitions("cluster", "place", "is_pivot")
             .mapInArrow(partial(_links_to_pivots, num=num, den=den), EDGES)
         )
-        links = materialised(links.unionByName(found), "near-copies")
+        links = materialised(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(found), "near-copies")
         done = next_.select("node") if done is None else done.unionByName(next_.select("node"))
         at_once *= 4
 
@@ -393,9 +393,9 @@ def _grouped(docs: DataFrame, n_words: int, num: int, den: int) -> DataFrame:
         "near-copies",
     )
     inside = materialised(blocks.mapInArrow(partial(_links_inside, num=num, den=den), EDGES), "near-copies")
-    links = _links_across(blocks, members.where("n_places > 1").select("cluster", "place", "node"), inside, num, den)
+    groups = _links_across(blocks, members.where("n_places > 1").select("cluster", "place", "node"), inside, num, den)
     return materialised(
-        sized.join(components(links), "node", "left").select(
+        sized.join(groups, "node", "left").select(
             "doc_id", "text_key", "n_shingles", F.coalesce("component", "node").alias("component")
         ),
         "near-copies",
