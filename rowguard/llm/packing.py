@@ -4,8 +4,10 @@ Every task packs the documents it reads, a buffer at a time, so nothing is
 shuffled. Full-length pieces fill sequences of their own. For what remains of
 the documents, a subset-sum table kept as bit sets finds the multiset of
 remaining lengths that fills the next sequence best, and is applied as often
-as the counts allow. Where no multiset fills a sequence exactly, a document is
-cut to close the gap.
+as the counts allow. A length without an exact fit waits for the documents of the
+next buffer while the others are packed. When too many ids wait, their sequences
+are filled as far as whole pieces go, and one document after another is cut up to
+close the gaps.
 """
 
 from __future__ import annotations
@@ -33,11 +35,10 @@ def fullest(counts: dict[int, int], capacity: int) -> dict[int, int]:
     Bit ``s`` of a table row is set when some multiset of the lengths so far
     sums to ``s``; going back through the rows gives how often each is used.
     """
-    lengths = sorted(counts, reverse=True)
-    first = lengths[0]
+    first = max(counts)
     room = capacity - first
     mask, sums, steps = (1 << (room + 1)) - 1, 1, []
-    for length in lengths:
+    for length in sorted((k for k in counts if k <= room), reverse=True):
         left = min(counts[length] - (length == first), room // length)
         times = 1
         while left > 0 and not sums >> room & 1:
@@ -70,8 +71,9 @@ class _Placer:
             offset += length
         self.sequence += 1
 
-    def pack(self, doc_tokens: np.ndarray, last: bool) -> list[tuple[int, int, int]]:
-        """Place the documents; unless this is the ``last`` call, returns the pieces that wait for a better fit."""
+    def pack(self, doc_tokens: np.ndarray, may_wait: int) -> list[tuple[int, int, int]]:
+        """Place the documents and return the pieces that wait for a better fit, which have ``may_wait`` ids at most."""
+        aside: dict[int, list[tuple[int, int, int]]] = {}
         waiting: dict[int, list[tuple[int, int, int]]] = {}
         for doc, n in enumerate(doc_tokens.tolist()):
             whole = n - n % self.capacity
@@ -82,23 +84,48 @@ class _Placer:
         while waiting:
             used = fullest({k: len(v) for k, v in waiting.items()}, self.capacity)
             if sum(k * n for k, n in used.items()) < self.capacity:
-                break
+                longest = max(waiting)
+                aside[longest] = waiting.pop(longest)
+                continue
             for _ in range(min(len(waiting[k]) // n for k, n in used.items())):
                 self.fill([waiting[k].pop() for k, n in used.items() for _ in range(n)])
             waiting = {k: v for k, v in waiting.items() if v}
-        rest = [piece for k in sorted(waiting, reverse=True) for piece in waiting[k]]
-        return self.close(rest) if last else rest
+        rest = self.cut(aside, may_wait)
+        if sum(length for _, _, length in rest) <= may_wait:
+            return rest
+        self.close(rest)
+        return []
 
-    def close(self, rest: list[tuple[int, int, int]]) -> list:
-        """Fill sequences one after another, cutting where one is full.
+    def cut(self, waiting: dict[int, list[tuple[int, int, int]]], may_wait: int) -> list[tuple[int, int, int]]:
+        """Fill sequences with whole pieces and close their gaps from one that is cut up, until few enough ids are left.
 
-        The last ids go to sequences whose lengths are powers of two, which
-        need no padding.
+        The next piece is cut only when nothing is left of the one before, so
+        that most documents stay whole.
         """
+        left = sum(k * len(v) for k, v in waiting.items())
+        opened = None
+        while left > may_wait and left >= self.capacity:
+            used = fullest({k: len(v) for k, v in waiting.items()}, self.capacity)
+            pieces = [waiting[k].pop() for k, n in used.items() for _ in range(n)]
+            room = self.capacity - sum(length for _, _, length in pieces)
+            waiting = {k: v for k, v in waiting.items() if v}
+            while room:
+                doc, start, length = opened or waiting[max(waiting)].pop()
+                waiting = {k: v for k, v in waiting.items() if v}
+                taken = min(room, length)
+                pieces.append((doc, start, taken))
+                opened = (doc, start + taken, length - taken) if taken < length else None
+                room -= taken
+            self.fill(pieces)
+            left -= self.capacity
+        return [*([opened] if opened else []), *(piece for k in sorted(waiting, reverse=True) for piece in waiting[k])]
+
+    def close(self, rest: list[tuple[int, int, int]]) -> None:
+        """Put the last ids, too few for a sequence, in ones whose lengths are powers of two, which need no padding."""
         left = sum(length for _, _, length in rest)
         rest = rest[::-1]
         while left:
-            room = self.capacity if left >= self.capacity else 1 << (left.bit_length() - 1)
+            room = 1 << (left.bit_length() - 1)
             left -= room
             pieces = []
             while room:
@@ -109,7 +136,6 @@ class _Placer:
                     rest.append((doc, start + taken, length - taken))
                 room -= taken
             self.fill(pieces)
-        return []
 
 
 def _pieces(
@@ -123,7 +149,7 @@ def _pieces(
     def flush(last: bool) -> pa.RecordBatch:
         ids, sizes = np.concatenate(values), np.concatenate(lengths)
         numbers, begun, all_tokens = pa.concat_arrays(doc_ids), np.concatenate(first), np.concatenate(total)
-        waiting = np.array(placer.pack(sizes, last), np.int64).reshape(-1, 3)
+        waiting = np.array(placer.pack(sizes, 0 if last else max(capacity, buffer_tokens // 2)), np.int64).reshape(-1, 3)
         placed = np.array(placer.placed, np.int64).reshape(-1, 5)
         placer.placed = []
         offsets = starts(sizes)

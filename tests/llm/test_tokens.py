@@ -4,7 +4,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from rowguard.llm.encoder import vocabulary_path
-from rowguard.llm.packing import fullest, pack_documents
+from rowguard.llm.packing import _Placer, fullest, pack_documents
 from rowguard.llm.token_files import Block, read_token_files, write_token_files
 from rowguard.session import new_state_dir
 
@@ -61,6 +61,20 @@ def test_fullest_multiset():
     assert fullest({4: 9}, 16) == {4: 4}
 
 
+def test_lengths_without_exact_fit_leave_other_documents_whole():
+    sizes = np.array([9] * 12 + [5] * 6 + [7, 3])
+    placer = _Placer(10, 0)
+    assert {n for _, _, n in placer.pack(sizes, 200)} == {9}
+    assert len(placer.placed) == 8
+    placer = _Placer(10, 0)
+    assert sum(n for _, _, n in placer.pack(sizes, 50)) <= 50
+    placer = _Placer(10, 0)
+    assert placer.pack(sizes, 0) == []
+    assert sum(p[2] for p in placer.placed) == sizes.sum()
+    parts = np.bincount([p[0] for p in placer.placed])
+    assert (parts[12:] == 1).all() and (parts[:12] > 1).sum() <= 2
+
+
 def test_no_documents(spark, no_docs):
     folder = new_state_dir(spark, "test")
     write_token_files(no_docs, folder, vocabulary_path("byte_bpe_50k.json"))
