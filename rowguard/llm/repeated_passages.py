@@ -6,7 +6,9 @@ of the document it repeats. The blocks are the index. Every rolling window of
 that length probes it, and around each hit the match is extended to the full
 length: windows there are compared across all documents at once, by a hash of
 their words, so that a passage in very many documents costs each of them its own
-length and no more. Touching windows join to the maximal repeats.
+length and no more. Documents are handled some megabytes at a time, and each such
+chunk sends equal windows once, so that the task that compares them receives no
+more than one entry a chunk. Touching windows join to the maximal repeats.
 """
 
 from __future__ import annotations
@@ -60,16 +62,34 @@ def _packed(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
 
+def _groups(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(order, edges): positions ordered by hash, the first of equal ones first, and where each hash begins among them."""
+    order = np.argsort(hashes, kind="stable")
+    ordered = hashes[order]
+    return order, np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(hashes)])
+
+
+def _equal(hashes: np.ndarray, first: np.ndarray, found: list[bytes]) -> np.ndarray:
+    """Which windows have the words of one that begins at a found place."""
+    places = np.concatenate([from_planes(places, np.uint32) for places in found])
+    return np.isin(hashes, hashes[np.searchsorted(first, places)])
+
+
 def _probes(batches: Iterator[pa.RecordBatch], block: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """Every rolling window of ``block`` words; a bit tells those that are blocks of the index."""
+    """Every different window of ``block`` words; bits tell those that are blocks of the index and those that repeat in the chunk."""
     for row in rows_of(batches):
         _, words = _open(row)
         hashes, first = words.windows(block)
         doc = np.searchsorted(words.offsets, first, side="right") - 1
-        anchor = (first - words.offsets[doc]) % block == 0
+        order, edges = _groups(hashes)
+        anchor, many = np.zeros((2, len(hashes)), bool)
+        anchor[order[edges]] = np.logical_or.reduceat(((first - words.offsets[doc]) % block == 0)[order], edges)
+        many[order[edges]] = np.diff(np.append(edges, len(hashes))) > 1
+        once = np.sort(order[edges])
+        hashes, first, anchor, many = hashes[once], first[once], anchor[once], many[once]
         low = hashes.astype(np.uint32)
         out = [
-            (b, row["chunk"], low[at].tobytes(), byte_planes(first[at].astype(np.uint32)), np.packbits(anchor[at]).tobytes())
+            (b, row["chunk"], low[at].tobytes(), byte_planes(first[at].astype(np.uint32)), np.packbits([anchor[at], many[at]], axis=1).tobytes())
             for b, at in split_by_bucket(hashes, n_buckets)
         ]
         if out:
@@ -97,30 +117,36 @@ def _hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in _by_bucket(batches):
         keys = [np.frombuffer(r["keys"], np.uint32) for r in rows]
         lengths = list(map(len, keys))
-        anchor = np.concatenate([np.unpackbits(np.frombuffer(r["more"], np.uint8), count=n) for r, n in zip(rows, lengths, strict=True)])
+        bits = [np.frombuffer(r["more"], np.uint8).reshape(2, -1) for r in rows]
+        anchor, many = np.hstack([np.unpackbits(b, axis=1, count=n) for b, n in zip(bits, lengths, strict=True)]).astype(bool)
         keys = np.concatenate(keys)
-        index = np.sort(keys[anchor.astype(bool)])
+        index = np.sort(keys[anchor])
         if not len(index):
             continue
         index = index[np.append(True, index[1:] != index[:-1])]
         at = np.minimum(np.searchsorted(index, keys), len(index) - 1)
         found = index[at] == keys
         often = np.bincount(at[found], minlength=len(index)) > 1
+        often[at[found & many]] = True
         yield from _chosen(rows, lengths, found & often[at])
 
 
 def _extended(batches: Iterator[pa.RecordBatch], block: int, length: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """The windows of ``length`` words around the hits, with the id of their document."""
+    """The different windows of ``length`` words around the hits, with the smallest id of their documents in the chunk."""
     for row in rows_of(batches):
         ids, words = _open(row)
         hit = np.zeros(len(words.hashes) + 1, np.int64)
-        for places in row["found"]:
-            hit[from_planes(places, np.uint32)] = 1
+        hashes, first = words.windows(block)
+        hit[first[_equal(hashes, first, row["found"])]] = 1
         before = starts(hit)
         hashes, first = words.windows(length)
         near = before[first + length - block + 1] > before[first]
         hashes, first = hashes[near], first[near]
         owner = ids[np.searchsorted(words.offsets, first, side="right") - 1]
+        order, edges = _groups(hashes)
+        owner[order[edges]] = np.minimum.reduceat(owner[order], edges)
+        once = np.sort(order[edges])
+        hashes, first, owner = hashes[once], first[once], owner[once]
         out = [
             (b, row["chunk"], hashes[at].tobytes(), byte_planes(first[at].astype(np.uint32)), byte_planes(owner[at]))
             for b, at in split_by_bucket(hashes, n_buckets)
@@ -130,7 +156,7 @@ def _extended(batches: Iterator[pa.RecordBatch], block: int, length: int, n_buck
 
 
 def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Places of the windows that a document with a smaller id has too."""
+    """Places of the windows that a document with a smaller id than all of their chunk has too."""
     for rows in _by_bucket(batches):
         keys = [np.frombuffer(r["keys"], np.uint64) for r in rows]
         lengths = list(map(len, keys))
@@ -147,10 +173,16 @@ def _kept(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
     for row in rows_of(batches):
         ids, words = _open(row)
         change = np.zeros(len(words.hashes) + 1, np.int64)
-        for places in row["found"] or []:
-            first = from_planes(places, np.uint32).astype(np.int64)
-            change[first] += 1
-            change[first + length] -= 1
+        hashes, first = words.windows(length)
+        owner = ids[np.searchsorted(words.offsets, first, side="right") - 1]
+        order, edges = _groups(hashes)
+        later = np.zeros(len(hashes), bool)
+        least = np.minimum.reduceat(owner[order], edges)
+        later[order] = owner[order] > np.repeat(least, np.diff(np.append(edges, len(hashes))))
+        if row["found"]:
+            later |= _equal(hashes, first, row["found"])
+        change[first[later]] += 1
+        change[first[later] + length] -= 1
         stays = np.cumsum(change)[:-1] == 0
         kept = np.append(0, np.cumsum(stays))[words.offsets]
         # The bytes of each kept word and the one after it, which becomes the space between words.

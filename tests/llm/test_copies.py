@@ -3,10 +3,11 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
+from functools import partial
 
 from rowguard.llm import near_copies as near
 from rowguard.llm.exact_copies import directory, drop_exact_copies, exact_copies
-from rowguard.llm.repeated_passages import remove_repeated_passages
+from rowguard.llm.repeated_passages import CHUNK, PACKED, _chunks, _extended, _probes, remove_repeated_passages
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -79,6 +80,18 @@ def test_repeated_passages_match_all_windows(docs, doc_rows):
     assert Counter(tuple(r) for r in remove_repeated_passages(docs).collect()) == want
 
 
+def test_a_chunk_sends_a_common_passage_once(spark):
+    passage = " ".join(f"w{k}" for k in range(60))
+    rows = spark.createDataFrame([(k, f"{k} {passage}") for k in range(300)], "doc_id bigint, text string").coalesce(1)
+    chunks = rows.mapInArrow(partial(_chunks, size=1 << 20), CHUNK)
+    probes = chunks.mapInArrow(partial(_probes, block=25, n_buckets=4), PACKED).collect()
+    assert sum(len(r["keys"]) // 4 for r in probes) == 36 + 300
+    found = chunks.selectExpr("*", "array(X'01000000') as found")
+    windows = found.mapInArrow(partial(_extended, block=25, length=50, n_buckets=4), PACKED).collect()
+    assert sum(len(r["keys"]) // 8 for r in windows) == 300 + 1
+    assert remove_repeated_passages(rows).where("n_removed = 60").count() == 299
+
+
 def test_no_documents(spark, no_docs):
     assert exact_copies(spark, no_docs).count() == 0
     assert near.near_copies(no_docs).count() == 0
