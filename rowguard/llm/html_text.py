@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Collection, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -18,6 +19,10 @@ BLOCKS = frozenset(
 )
 SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 menu ol p pre table ul".split())
 LISTS = frozenset(["ul", "ol", "menu"])
+LINES = BLOCKS | frozenset("caption tbody td tfoot th thead tr".split())
+P_LIMITS = frozenset("td th li dd table div article section blockquote".split())
+CELL_LIMITS = frozenset("td th table".split())
+TABLE_PARTS = frozenset("tr tbody thead tfoot table".split())
 # Open elements that a start tag ends, and the elements beyond which it doesn't look for them.
 IMPLIED_ENDS = {
     "li": ({"li"}, LISTS),
@@ -55,17 +60,43 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html", {})
         self.open = [self.root]
+        self.places: dict[str, list[int]] = {}  # of each tag, where its elements are in ``open``
 
-    def _end(self, tags: set[str] | frozenset[str], within: set[str] | frozenset[str]) -> None:
+    def _innermost(self, tags: Collection[str]) -> int:
+        """The place of the innermost open element of ``tags``, or 0."""
+        return max((places[-1] for tag in tags if (places := self.places.get(tag))), default=0)
+
+    def _close(self, at: int) -> None:
+        """Close the open element at this place and all inside it."""
+        while len(self.open) > at:
+            element = self.open.pop()
+            self.places[element.tag].pop()
+            if len(self.open) > MAX_DEPTH and element.tag in LINES:
+                element.children.append(Element("br", {}))
+
+    def _end(self, tags: Collection[str], within: Collection[str]) -> None:
         """Close the outermost open element of ``tags`` inside the nearest of ``within``."""
-        at = None
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag in within:
-                break
-            if self.open[k].tag in tags:
-                at = k
-        if at:
-            del self.open[at:]
+        found = [places for tag in tags if (places := self.places.get(tag))]
+        if found:
+            limit = self._innermost(within)
+            inside = [places[k] for places in found if (k := bisect_right(places, limit)) < len(places)]
+            if inside:
+                self._close(min(inside))
+
+    def _add(self, element: Element) -> None:
+        """Put an element into the innermost open one; beyond ``MAX_DEPTH``, what it will hold goes there instead."""
+        siblings, depth = self.open[-1].children, len(self.open)
+        if depth < MAX_DEPTH or element.tag in VOID:
+            siblings.append(element)
+        elif element.visible():
+            if depth == MAX_DEPTH:
+                box = Element("div" if element.tag in LINES else "span", {})
+                siblings.append(box)
+                element.children = box.children
+            else:
+                if element.tag in LINES:
+                    siblings.append(Element("br", {}))
+                element.children = siblings
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
@@ -73,23 +104,21 @@ class TreeBuilder(HTMLParser):
         if tag in IMPLIED_ENDS:
             self._end(*IMPLIED_ENDS[tag])
         elif tag in BLOCKS:
-            self._end({"head"}, set())
-            self._end({"p"}, {"td", "th", "li", "dd", "table", "div", "article", "section", "blockquote"})
+            self._end(("head",), ())
+            self._end(("p",), P_LIMITS)
         element = Element(tag, dict(attrs))
-        self.open[-1].children.append(element)
-        if tag not in VOID and len(self.open) < MAX_DEPTH:
+        self._add(element)
+        if tag not in VOID:
+            self.places.setdefault(tag, []).append(len(self.open))
             self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag == tag:
-                del self.open[k:]
-                return
-            if self.open[k].tag in ("td", "th", "table") and tag not in ("tr", "tbody", "thead", "tfoot", "table"):
-                return
+        at = self._innermost((tag,))
+        if at and (tag in TABLE_PARTS or at >= self._innermost(CELL_LIMITS)):
+            self._close(at)
 
     def handle_data(self, data: str) -> None:
         self.open[-1].children.append(data)
@@ -233,7 +262,7 @@ def visible_text(pages: DataFrame) -> DataFrame:
     headings, lists and tables; list items are marked or numbered, table cells
     aligned. Script, style and elements hidden by attribute or inline style are
     left out. Null and empty pages give an empty text; repeated pages stay.
-    Elements nested over 200 deep are laid out beside each other.
+    What is nested over 200 deep is laid out as plain lines.
     """
     columns = [F.col("page_id").cast("bigint").alias("page_id"), F.col("html").cast("string").alias("html")]
     return pages.select(*columns).mapInArrow(_render_batches, "page_id bigint, text string")

@@ -79,5 +79,8 @@ def test_page_layout(spark):
     assert render(page) == "One bold\n\nTwo\n\n- a\n- b\n\n  1. c\n\nName       N\nLong name  7\n\nend\nx"
     assert render(None) == render("") == ""
     assert render("<div>" * 5000 + "deep") == "deep"
+    hidden = "<script>no</script><p hidden>no<b>no</b></p><style>no</style>"
+    assert render("<div>" * 300 + f"{hidden}<p>a</p>b<table><tr><td>c<td>d <i>e</i>") == "a\nb\nc\nd e"
+    assert render("<div hidden>" + "<div>" * 300 + "</div>" * 300 + "no</div>yes") == "yes"
     rows = spark.createDataFrame([(1, page), (1, page), (None, None)], "page_id bigint, html string")
     assert visible_text(rows).count() == 3
