@@ -20,6 +20,8 @@ BLOCKS = frozenset(
 SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 menu ol p pre table ul".split())
 LISTS = frozenset(["ul", "ol", "menu"])
 LINES = BLOCKS | frozenset("caption tbody td tfoot th thead tr".split())
+IN_HEAD = frozenset("base basefont bgsound head link meta noscript script style template title".split())
+FOREIGN = frozenset(["svg", "math"])
 P_LIMITS = frozenset("td th li dd table div article section blockquote".split())
 CELL_LIMITS = frozenset("td th table".split())
 TABLE_PARTS = frozenset("tr tbody thead tfoot table".split())
@@ -101,10 +103,12 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self._close(len(self.open) - 1)
         if tag in IMPLIED_ENDS:
             self._end(*IMPLIED_ENDS[tag])
         elif tag in BLOCKS:
-            self._end(("head",), ())
+            self._end(("head",), ("noscript", "template"))
             self._end(("p",), P_LIMITS)
         element = Element(tag, dict(attrs))
         self._add(element)
@@ -114,6 +118,9 @@ class TreeBuilder(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        # Only drawings and formulas, and what they hold, can end in their start tag.
+        if self.open[-1].tag == tag and self._innermost(FOREIGN):
+            self._close(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         at = self._innermost((tag,))
@@ -121,6 +128,8 @@ class TreeBuilder(HTMLParser):
             self._close(at)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self._close(len(self.open) - 1)
         self.open[-1].children.append(data)
 
 

@@ -84,3 +84,10 @@ def test_page_layout(spark):
     assert render("<div hidden>" + "<div>" * 300 + "</div>" * 300 + "no</div>yes") == "yes"
     rows = spark.createDataFrame([(1, page), (1, page), (None, None)], "page_id bigint, html string")
     assert visible_text(rows).count() == 3
+
+
+def test_page_without_head_end_or_body():
+    assert render("<head><title>no</title>\n<meta name=x>a <a href=x>b</a><br>c") == "a b\nc"
+    assert render("<head><style>no</style><a href=x>b</a> c") == "b c"
+    assert render("<head><noscript><p>no</p></noscript><title>no</title></head>a") == "a"
+    assert render('a <svg viewBox="0 0 1 1"/>b<svg><path d="M0"/>no</svg> c') == "a b c"
