@@ -8,7 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -137,20 +137,17 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train_language_model(labelled: DataFrame, per_language: int = 400) -> LanguageModel:
-    """Fit a model on the whole ``text`` of about ``per_language`` rows of each ``lang``, drawn by a hash of the text.
+    """Fit a model on up to ``per_language`` different whole ``text`` of each ``lang``, those with the smallest hashes.
 
-    Rows without a language or a letter are not used. The features of the
-    sample, 16 KB a row, are all that the driver receives.
+    Rows without a language or a letter are not used, and copies count once.
+    The features of the sample, 16 KB a text, are all that the driver receives.
     """
-    rows = labelled.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")).where(
-        "lang is not null and text is not null"
-    )
-    counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not counts:
-        return LanguageModel(np.zeros((0, FEATURES), np.float32), [])
-    share = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, per_language / n))])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    sample = rows.where(draw < share[F.col("lang")]).mapInArrow(_features, "lang string, x binary").where("x is not null").collect()
+    rows = labelled.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
+    rows = rows.where("lang is not null and text is not null").withColumn("draw", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    drawn = rows.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= per_language).drop("place")
+    texts = rows.join(F.broadcast(drawn), ["lang", "draw"]).groupBy("lang", "draw").agg(F.min("text").alias("text"))
+    sample = texts.select("lang", "text").mapInArrow(_features, "lang string, x binary").where("x is not null").collect()
     sample.sort(key=lambda r: (r.lang, bytes(r.x)))
     x = np.array([np.frombuffer(r.x, np.float32) for r in sample], np.float32).reshape(-1, FEATURES)
     return LanguageModel(x, [r.lang for r in sample])

@@ -73,6 +73,13 @@ def test_languages_of_held_out_documents(spark, sf01, docs):
     assert len(odd) > 3 and set(odd.values()) == {("und", 0.0)}
 
 
+def test_languages_with_only_copies_are_learned(spark):
+    texts = {"de": "der Hund und die Katze", "fr": "le chien et le chat", "fi": "koira ja kissa", "tr": "kedi ve köpek"}
+    rows = spark.createDataFrame([(lang, text) for lang, text in texts.items() for _ in range(50)], "lang string, text string")
+    model = train_language_model(rows, per_language=1)
+    assert sorted(c for vote in model.within.values() for c in vote.classes) == sorted(texts)
+
+
 def test_page_layout(spark):
     page = """<title>no</title><p>One <b>bold</b><p>Two<ul><li>a<li>b<ol><li>c</ol></ul>
     <div hidden>no</div><script>no</script><table><tr><th>Name<th>N<tr><td>Long name<td>7</table>end<br>x"""
