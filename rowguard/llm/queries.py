@@ -5,11 +5,15 @@ Each function takes (spark, folder of Parquet tables) and returns the full resul
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowguard.llm.byte_pairs import decode_tokens, encode_texts
 from rowguard.llm.encoder import vocabulary_path
 from rowguard.llm.exact_copies import exact_copies
+from rowguard.llm.fill_in_middle import fill_in_middle, restored
 from rowguard.llm.html_text import visible_text
 from rowguard.llm.language import held_out, predict_languages, train_language_model
 from rowguard.llm.near_copies import near_copies
@@ -18,6 +22,7 @@ from rowguard.llm.repeated_passages import remove_repeated_passages
 from rowguard.llm.source_mix import mix_sources
 from rowguard.llm.token_files import read_token_files, write_token_files
 from rowguard.llm.url_filter import judge_urls
+from rowguard.llm.vector_codes import compress_vectors, with_label_total
 from rowguard.llm.vector_search import nearest_vectors
 from rowguard.session import new_state_dir
 
@@ -93,3 +98,34 @@ def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the smallest id among those whose three-word sequences agree to nine tenths, directly or through others."""
     return near_copies(_table(spark, data_dir, "documents"), n_words=3, num=90, den=100)
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as 8 codebook numbers, with what that loses of it and of all vectors of its label."""
+    codes, books = compress_vectors(_table(spark, data_dir, "embeddings"))
+    entries = ",".join(str(x) for book in books for x in book.entries.ravel().tolist())
+    return with_label_total(codes).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as token ids and decoded again, with fingerprints of both."""
+    path = vocabulary_path("byte_bpe_50k.json")
+    both = decode_tokens(encode_texts(_table(spark, data_dir, "documents"), path), path)
+    return both.select(
+        "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def documents_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, with fingerprints of the output and of the text restored from it."""
+    made = fill_in_middle(_table(spark, data_dir, "documents"))
+    return made.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
