@@ -46,7 +46,7 @@ class BytePairs:
     ``max_fragments`` bounds the fragments remembered between calls.
     """
 
-    def __init__(self, path: str, max_fragments: int = 500_000):
+    def __init__(self, path: str, max_fragments: int = 300_000):
         from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as file:
@@ -67,7 +67,7 @@ class BytePairs:
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["model"]["merges"]]
         keys = np.array([vocabulary[a] << 32 | vocabulary[b] for a, b in merges], np.int64)
         order = np.argsort(keys, kind="stable")
-        self.merge_keys, self.merge_ranks = keys[order], order
+        self.merge_keys, self.merge_ranks = np.append(keys[order], -1), np.append(order, _NEVER)
         self.merged = np.array([vocabulary[a + b] for a, b in merges], np.int64)
         self._find_cuts([t for t in tokens.values() if t not in self.special])
         self.max_fragments = max_fragments
@@ -99,6 +99,14 @@ class BytePairs:
         self.rows: dict[bytes, int] = {}
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _ranks(self, symbols: np.ndarray, piece: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """When the pair that begins at each of these positions was learned, if it was and lies within a piece."""
+        after = np.minimum(at + 1, len(symbols) - 1)
+        keys = symbols[at] << 32 | symbols[after]
+        place = np.searchsorted(self.merge_keys[:-1], keys)
+        known = (self.merge_keys[place] == keys) & (piece[at] == piece[after]) & (after > at)
+        return np.where(known, self.merge_ranks[place], _NEVER)
+
     def merge(self, symbols: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(ids, piece) after all merges; ``piece`` numbers, in rising order, the piece of each symbol.
 
@@ -107,25 +115,22 @@ class BytePairs:
         merge were learned later, so this is what one merge at a time gives.
         """
         done = []
+        rank = self._ranks(symbols, piece, np.arange(len(symbols)))
         while len(symbols):
-            keys = symbols[:-1] << 32 | symbols[1:]
-            place = np.searchsorted(self.merge_keys, keys)
-            place[place == len(self.merge_keys)] = 0
-            known = (self.merge_keys[place] == keys) & (piece[:-1] == piece[1:]) if len(self.merge_keys) else keys != keys
-            rank = np.append(np.where(known, self.merge_ranks[place] if len(self.merge_keys) else 0, _NEVER), _NEVER)
             begin = np.flatnonzero(np.append(True, piece[1:] != piece[:-1]))
-            lengths = np.diff(np.append(begin, len(piece)))
-            first = np.repeat(np.minimum.reduceat(rank, begin), lengths)
+            first = np.repeat(np.minimum.reduceat(rank, begin), np.diff(np.append(begin, len(piece))))
             over = first == _NEVER
             done.append((symbols[over], piece[over]))
-            hit = (rank == first) & ~over
             # Where a pair of equal symbols overlaps itself, every second occurrence from the left counts.
+            hit = (rank == first) & ~over
             index = np.arange(len(hit))
             run = np.maximum.accumulate(np.where(hit & ~np.append(False, hit[:-1]), index, 0))
             hit &= (index - run) % 2 == 0
-            symbols = np.where(hit, self.merged[np.where(hit, rank, 0)], symbols) if len(self.merged) else symbols
+            symbols[hit] = self.merged[rank[hit]]
             stays = ~over & ~np.append(False, hit[:-1])
-            symbols, piece = symbols[stays], piece[stays]
+            symbols, piece, rank, hit = symbols[stays], piece[stays], rank[stays], np.flatnonzero(hit[stays])
+            for changed in (hit, hit[hit > 0] - 1):
+                rank[changed] = self._ranks(symbols, piece, changed)
         if not done:
             return symbols, piece
         symbols, piece = (np.concatenate(x) for x in zip(*done, strict=True))
@@ -183,8 +188,8 @@ class BytePairs:
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
         fresh = np.zeros(len(data) + 1, bool)
-        fresh[1:-1] = self.cuts[pairs]
-        fresh[2:-1] &= ~self.wide_space[pairs[:-1]]
+        cut = np.flatnonzero(self.cuts[pairs])
+        fresh[cut[~self.wide_space[pairs[np.maximum(cut, 1) - 1]]] + 1] = True
         fresh[edges] = True
         for begin, end in self._special_spans(data, edges):
             fresh[begin:end] = False
@@ -223,7 +228,7 @@ def byte_pairs(path: str) -> BytePairs:
 
 def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, 1, 4 << 20, rows=1 << 16):
+        for part in slices(batch, 1, rows=1 << 16):
             ids, offsets = byte_pairs(path).encode(part.column(1))
             lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([part.column(0), lists], ["doc_id", "token_ids"])

@@ -17,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowguard.llm.encoder import encoder, with_end
+from rowguard.llm.byte_pairs import byte_pairs
+from rowguard.llm.encoder import with_end
+from rowguard.llm.exchange import bound_batches
 from rowguard.llm.ragged import binary_column, starts, take
 
 BLOCK_TOKENS = 1 << 20
@@ -27,51 +29,63 @@ FILE_COLUMNS = (
 )
 
 
-def build_grammar(ids: np.ndarray, min_uses: int = 8, max_passes: int = 8) -> tuple[np.ndarray, np.ndarray, int]:
+def build_grammar(ids: np.ndarray, min_uses: int = 8) -> tuple[np.ndarray, np.ndarray, int]:
     """(symbols, rules, n_terminals) of a Re-Pair grammar of ``ids``.
 
     Symbols below ``n_terminals`` are token ids; symbol ``n_terminals + r``
-    stands for the two symbols in ``rules[r]``. Each pass replaces every pair
-    that occurs ``min_uses`` times or more, where two pairs overlap the more
-    frequent one, until no pair is that frequent or after ``max_passes``.
+    stands for the two symbols in ``rules[r]``. Each pass replaces the pairs
+    that occur ``min_uses`` times or more, until none is that frequent. After the
+    first pass only positions next to a replacement, or whose frequent pair was
+    not replaced, are looked at: no other pair can be frequent.
     """
     n_terminals = int(ids.max(initial=0)) + 1
     symbols, rules = ids.astype(np.uint32), [np.zeros((0, 2), np.uint32)]
     n_symbols, bits = n_terminals, 17
-    for _ in range(max_passes):
-        if len(symbols) < 2:
-            break
-        pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
+    slot = lambda keys: ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int64)
+    at = np.arange(max(len(symbols) - 1, 0))
+    while True:
+        pairs = (symbols[at].astype(np.uint64) << np.uint64(32)) | symbols[at + 1]
         ordered = np.sort(pairs)
         edges = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
         counts = np.diff(np.append(edges, len(ordered)))
         often = np.flatnonzero(counts >= min_uses)
-        often = often[np.argsort(counts[often], kind="stable")]
         if not len(often):
-            break
+            return symbols, np.concatenate(rules), n_terminals
+        often = often[np.argsort(counts[often], kind="stable")]
         chosen = ordered[edges[often]]
-        # Rank of the pair at each position through a hash table; the most frequent pair is written last and wins.
-        slot = lambda keys: ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int64)
+        # Rank of the pair at each position through a hash table. Pairs that lose their slot to another wait for a later pass.
         table = np.zeros(1 << bits, np.int32)
-        table[slot(chosen)] = np.arange(len(chosen))
-        rank = table[slot(pairs)]
+        own = slot(chosen)
+        table[own] = np.arange(len(chosen))
+        shared = np.zeros(1 << bits, bool)
+        shared[own[table[own] != np.arange(len(chosen))]] = True
+        place = slot(pairs)
+        rank = table[place]
         rank[chosen[rank] != pairs] = -1
+        waits = shared[place] | (rank >= 0)
+        at, place, rank = at[waits], place[waits], rank[waits]
+        # Of overlapping pairs the more frequent one is replaced, of a pair that overlaps itself every second occurrence.
+        gap = at[1:] != at[:-1] + 1
         before, after = np.append(-1, rank[:-1]), np.append(rank[1:], -1)
-        at = np.flatnonzero((rank >= 0) & (rank > before) & (rank >= after))
-        uses = np.bincount(rank[at], minlength=len(chosen))
-        kept = np.flatnonzero(uses >= min(min_uses, 4))
-        if not len(kept):
-            break
+        before[1:][gap] = -1
+        after[:-1][gap] = -1
+        index = np.arange(len(rank))
+        run = np.maximum.accumulate(np.where(rank != before, index, 0))
+        pick = np.flatnonzero((rank >= 0) & (rank >= before) & (rank >= after) & ((index - run) % 2 == 0))
+        uses = np.bincount(rank[pick], minlength=len(chosen))
+        kept = np.flatnonzero(uses >= (min_uses + 1) // 2)
         number = np.full(len(chosen), -1, np.int64)
         number[kept] = n_symbols + np.arange(len(kept))
-        at = at[number[rank[at]] >= 0]
-        symbols[at] = number[rank[at]]
-        stays = np.ones(len(symbols), bool)
-        stays[at + 1] = False
-        symbols = symbols[stays]
+        new = number[rank[pick]]
+        here, new = at[pick][new >= 0], new[new >= 0]
+        symbols[here] = new
+        open_, stays = np.zeros(len(symbols), bool), np.ones(len(symbols), bool)
+        open_[at] = open_[here] = open_[here - 1] = True
+        stays[here + 1] = False
+        symbols, open_ = symbols[stays], open_[stays]
+        at = np.flatnonzero(open_[:-1])
         rules.append(np.stack([chosen[kept] >> np.uint64(32), chosen[kept] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32))
         n_symbols += len(kept)
-    return symbols, np.concatenate(rules), n_terminals
 
 
 def expansions(rules: np.ndarray, n_terminals: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +139,7 @@ def _file_rows(batches: Iterator[pa.RecordBatch], path: str, end_id: int, block_
 
     part, block, written = TaskContext.get().partitionId(), 0, 0
     for batch in batches:
-        ids, offsets = with_end(*encoder(path).encode(batch.column(1)), end_id)
+        ids, offsets = with_end(*byte_pairs(path).encode(batch.column(1)), end_id)
         doc_ids = batch.column(0)
         known = doc_ids.is_valid().to_numpy(zero_copy_only=False)
         numbers = doc_ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -161,8 +175,9 @@ def write_token_files(
     Each text, null counting as empty, is followed by ``end_id``. Rows
     without a ``doc_id`` come first, rows with the same one in the order of
     their texts; other columns are left out. ``vocabulary`` is the path of a
-    tokenizers file that every executor can open.
+    byte-level byte-pair file of the tokenizers library, which every executor can open.
     """
+    bound_batches(docs.sparkSession)
     rows = partial(_file_rows, path=vocabulary, end_id=end_id, block_tokens=block_tokens)
     (
         docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))

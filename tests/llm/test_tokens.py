@@ -5,7 +5,8 @@ from tokenizers import Tokenizer
 
 from rowguard.llm.encoder import vocabulary_path
 from rowguard.llm.packing import _Placer, fullest, pack_documents
-from rowguard.llm.token_files import Block, read_token_files, write_token_files
+from rowguard.llm.token_files import Block, build_grammar, expansions, read_token_files, write_token_files
+from rowguard.llm.ragged import take
 from rowguard.session import new_state_dir
 
 
@@ -36,6 +37,17 @@ def test_any_range_of_a_block_can_be_read(spark, docs):
             assert (block.read(start, 100) == ids[start : start + 100]).all()
 
 
+def test_grammar_ends_without_frequent_pairs():
+    rng = np.random.default_rng(2)
+    passage = rng.integers(0, 9000, 700)
+    texts = [np.zeros(3000), np.tile([1, 2, 3], 900), np.tile(np.append(passage, 9001), 20), rng.integers(0, 40, 30_000), np.zeros(1), np.zeros(0)]
+    for ids in texts:
+        symbols, rules, n_terminals = build_grammar(ids.astype(np.uint32))
+        assert (take(*expansions(rules, n_terminals), symbols.astype(np.int64))[0] == ids).all()
+        pairs = symbols[:-1].astype(np.int64) << 32 | symbols[1:]
+        assert np.unique(pairs, return_counts=True)[1].max(initial=0) < 8
+
+
 def test_packing_places_each_id_once_without_gaps(docs, doc_rows):
     pieces = pack_documents(docs, vocabulary_path("word_bpe_49k.json"), capacity=256, buffer_tokens=2000).collect()
     sequences, texts = {}, {}
