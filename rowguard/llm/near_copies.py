@@ -5,10 +5,11 @@ Two sets that are similar enough share one of their first elements, so the index
 lists sets by these alone. Where an element stands in a set limits how large a
 similar set can be whose first common element it is; a list is cut into blocks that
 cannot reach each other, and each block skips all others. A very common element
-stands late in all its sets, so that its list falls apart. Sets that share a block,
+stands late in all its sets, so that its list falls apart. Long sets are listed by
+pairs of elements, which unlike sets hardly ever share. Sets that share a block,
 directly or through others, form small clusters, in which the overlaps are counted
-exactly. There they are derived from the overlaps with the cluster's core, the set of
-elements that most members hold: only the few elements count in which a set differs.
+exactly. There a set's overlaps with all members are derived from those of a highly
+similar set, by the elements in which the two differ.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowguard.llm.components import components, materialised
-from rowguard.llm.exchange import bound_batches, bucket_count, by_owner, rows_of, split_by_bucket
+from rowguard.llm.exchange import bound_batches, bucket_count, by_owner, byte_planes, from_planes, rows_of, split_by_bucket
 from rowguard.llm.hashing import Words, mix, slices, span_hashes
 from rowguard.llm.ragged import span_positions, starts, take
 
@@ -33,9 +34,10 @@ _HASH_BITS = 54
 _COUNTER_BITS = 20
 _COUNTER_PARTS = 16
 _SIZE_STEPS = 2000  # steps of a size's natural logarithm
+LONG_POWER = 9  # sets of 2 ** 9 elements and more are long
 _EMPTY = 0
 COUNTERS = "part int, counts binary"
-POSTINGS = "bucket int, keys binary, nodes binary, low binary, high binary"
+POSTINGS = "bucket int, keys binary, nodes binary, low binary, reach binary"
 EDGES = "a bigint, b bigint"
 BLOCKS = "cluster bigint, place bigint, n_places bigint, nodes binary, sizes binary, items binary"
 
@@ -101,22 +103,63 @@ def item_ranks(texts: DataFrame, n: int) -> np.ndarray:
     return (np.searchsorted(np.sort(counts), counts) >> (_COUNTER_BITS - 16)).astype(np.uint16)
 
 
-def first_items(sets: Sets, rows: np.ndarray, ranks: np.ndarray, num: int, den: int) -> tuple[np.ndarray, ...]:
-    """(key, row, low, high) of the first elements of each set: sets with a similarity of ``num / den`` or more share one.
+def _size_classes(sizes: np.ndarray, num: int, den: int, long_power: int) -> tuple[np.ndarray, np.ndarray]:
+    """(position in ``sizes``, number of groups) of every size class that a set belongs to.
+
+    A class holds the sizes from one power of two to the next, and those a little
+    smaller that can be similar to one of them. So any two similar sets have a
+    class in common. Short sets have no groups.
+    """
+    power = np.frexp(sizes)[1] - 1
+    next_too = np.flatnonzero((power + 1 >= long_power) & (sizes * den >= num << (power + 1)))
+    at, power = np.append(np.arange(len(sizes)), next_too), np.append(power, power[next_too] + 1)
+    return at, np.where(power >= long_power, ((den - num) * 5 << power) // (den * 8), 0)
+
+
+def first_items(
+    sets: Sets, rows: np.ndarray, ranks: np.ndarray, num: int, den: int, long_power: int = LONG_POWER
+) -> tuple[np.ndarray, ...]:
+    """(key, row, low, high) of the keys of each set: sets with a similarity of ``num / den`` or more share one.
+
+    A short set's keys are its first elements. A long set has so many that unlike
+    sets often share one by chance, so its keys are pairs of elements. They are
+    dealt to ``g`` groups by their hashes and paired within each. ``g`` more of the
+    first elements are taken, which leaves similar sets ``g + 1`` in common, two
+    of them in one group.
 
     ``low`` is the size of the set, and ``high`` that of the largest similar set
-    if no element before this one is common to both, as logarithms.
+    whose first common key this is, as logarithms: up to there at most ``g``
+    other elements are common to both.
     """
     doc = np.repeat(np.arange(len(sets.sizes), dtype=np.uint64), sets.sizes)
     rank = ranks[_counter(sets.items)].astype(np.uint64)
     order = np.argsort(doc << np.uint64(_HASH_BITS) | rank << np.uint64(_HASH_BITS - 16) | sets.items >> np.uint64(16), kind="stable")
+    classed, groups = _size_classes(sets.sizes[rows], num, den, long_power)
+    rows = rows[classed]
     sizes = sets.sizes[rows]
-    head = sizes + (-num * sizes) // den + 1
+    head = np.minimum(sizes + (-num * sizes) // den + 1 + groups, sizes)
     at = span_positions(sets.offsets[rows], head)
-    place, size = at - np.repeat(sets.offsets[rows], head), np.repeat(sizes, head)
+    entry = np.repeat(np.arange(len(rows)), head)
+    items, place = mix(sets.items[order[at]]), at - sets.offsets[rows][entry]
+    single = groups[entry] == 0
+    keys, of, places = [items[single]], [entry[single]], [place[single]]
+    items, entry, place = items[~single], entry[~single], place[~single]
+    if len(items):
+        group = starts(groups)[entry] + (items % groups[entry].astype(np.uint64)).astype(np.int64)
+        order = np.argsort(group, kind="stable")
+        items, entry, place, group = items[order], entry[order], place[order], group[order]
+        begin = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+        begin = np.repeat(begin, np.diff(np.append(begin, len(group))))
+        before = np.arange(len(group)) - begin
+        first, second = span_positions(begin, before), np.repeat(np.arange(len(group)), before)
+        keys.append(mix(items[first] + mix(items[second] + groups[entry[second]].astype(np.uint64))))
+        of.append(entry[second])
+        places.append(np.maximum(place[second] - groups[entry[second]], 0))
+    keys, of, place = map(np.concatenate, (keys, of, places))
+    size = sizes[of]
     low = np.floor(np.log(size) * _SIZE_STEPS).astype(np.int64)
-    high = np.ceil(np.log((size - place) * ((num + den) / num) - size) * _SIZE_STEPS).astype(np.int64) + 1
-    return mix(sets.items[order[at]]), np.repeat(rows, head), low, np.maximum(high, 0)
+    high = np.ceil(np.log(np.maximum((size - place) * ((num + den) / num) - size, 1)) * _SIZE_STEPS).astype(np.int64) + 1
+    return keys, rows[of], low, np.maximum(high, 0)
 
 
 def local_components(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -168,7 +211,7 @@ def _describe(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBa
 
 
 def _postings(
-    batches: Iterator[pa.RecordBatch], n: int, num: int, den: int, n_buckets: int, ranks: np.ndarray
+    batches: Iterator[pa.RecordBatch], n: int, num: int, den: int, n_buckets: int, ranks: np.ndarray, long_power: int
 ) -> Iterator[pa.RecordBatch]:
     """The lists of some documents, one entry for each block; links within blocks have buckets below 0."""
     kinds = (pa.int32(), *[pa.binary()] * 4)
@@ -177,17 +220,18 @@ def _postings(
         for part in slices(some, 0):
             sets = Sets(part.column(0), n)
             _, rows = np.unique(sets.nodes, return_index=True)
-            keys, owner, low, high = first_items(sets, rows[sets.sizes[rows] > 0], ranks, num, den)
+            keys, owner, low, high = first_items(sets, rows[sets.sizes[rows] > 0], ranks, num, den, long_power)
             found.append((keys, sets.nodes[owner], low, high))
         if not found:
             continue
         keys, leader, low, high, a, b = _blocks_of_lists(*map(np.concatenate, zip(*found, strict=True)))
-        short, low, high = (keys >> np.uint64(16)).astype(np.uint32), low.astype(np.uint16), high.astype(np.uint16)
-        out = [(k, *(x[at].tobytes() for x in (short, leader, low, high))) for k, at in split_by_bucket(keys, n_buckets)]
+        # Keys are in order and reaches short, so both compress well byte by byte.
+        short, low, reach = (keys >> np.uint64(16)).astype(np.uint32), low.astype(np.uint16), (high - low).astype(np.uint16)
+        out = [(k, *(byte_planes(x[at]) for x in (short, leader, low, reach))) for k, at in split_by_bucket(keys, n_buckets)]
         out += [(-1 - k, a[at].tobytes(), b[at].tobytes(), b"", b"") for k, at in split_by_bucket(mix(a.view(np.uint64)), n_buckets)]
         if out:
             columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays(columns, ["bucket", "keys", "nodes", "low", "high"])
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "keys", "nodes", "low", "reach"])
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,13 +240,13 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in rows_of(batches):
         held[row["bucket"]].append(row)
     for bucket, rows in held.items():
-        whole = lambda name, kind: np.concatenate([np.frombuffer(r[name], kind) for r in rows])
         if bucket < 0:
-            a, b = whole("keys", np.int64), whole("nodes", np.int64)
+            a, b = (np.concatenate([np.frombuffer(r[name], np.int64) for r in rows]) for name in ("keys", "nodes"))
         else:
+            whole = lambda name, kind: np.concatenate([from_planes(r[name], kind) for r in rows])
             keys = whole("keys", np.uint32).astype(np.uint64) << np.uint64(16)
-            low, high = (whole(name, np.uint16).astype(np.int64) for name in ("low", "high"))
-            *_, a, b = _blocks_of_lists(keys, whole("nodes", np.int64), low, high)
+            low, reach = (whole(name, np.uint16).astype(np.int64) for name in ("low", "reach"))
+            *_, a, b = _blocks_of_lists(keys, whole("nodes", np.int64), low, low + reach)
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
@@ -241,40 +285,43 @@ def _cluster_blocks(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.Re
 
 
 class Cluster:
-    """Sets of one place of a cluster, their core, and lists of the sets that differ from it in each element."""
+    """Sets of one place of a cluster, and for every element the list of the sets that hold it."""
 
     def __init__(self, row: dict):
         self.nodes = np.frombuffer(row["nodes"], np.int64)
         self.sizes = np.frombuffer(row["sizes"], np.int64)
         self.items, self.offsets = np.frombuffer(row["items"], np.uint64), starts(self.sizes)
-        n = len(self.nodes)
-        owner = np.repeat(np.arange(n), self.sizes)
-        values, which, counts = np.unique(self.items, return_inverse=True, return_counts=True)
-        common = 2 * counts > n
-        self.core = values[common]
-        inside = common[which]
-        missing = np.ones((n, len(self.core)), bool)
-        missing[owner[inside], (np.cumsum(common) - 1)[which[inside]]] = False
-        without, element = np.nonzero(missing)
-        keys, holders = np.append(self.items[~inside], self.core[element]), np.append(owner[~inside], without)
-        order = np.argsort(keys)
-        self.keys, self.holders = keys[order], holders[order]
-        self.differences = np.bincount(holders, minlength=n)
-
-    def set(self, k: int) -> np.ndarray:
-        return self.items[self.offsets[k] : self.offsets[k + 1]]
+        order = np.argsort(self.items)
+        self.keys, self.holders = self.items[order], np.repeat(np.arange(len(self.nodes)), self.sizes)[order]
+
+    def sets(self) -> list[np.ndarray]:
+        return np.split(self.items, self.offsets[1:-1])
+
+    def _holding(self, items: np.ndarray) -> np.ndarray:
+        """How many of ``items`` each member holds."""
+        low, high = np.searchsorted(self.keys, items, "left"), np.searchsorted(self.keys, items, "right")
+        return np.bincount(self.holders[span_positions(low, high - low)], minlength=len(self.nodes))
 
     def links(self, nodes: np.ndarray, sets: list[np.ndarray], num: int, den: int) -> tuple[np.ndarray, np.ndarray]:
-        """(a, b) for each of ``sets`` and the members that are similar to it."""
+        """(a, b) for each of ``sets`` and the members that are similar to it.
+
+        Elements are hashes in rising order, so similar sets mostly begin with the
+        same one. Taken in that order, a set follows one like it, and its overlaps
+        are those of the set before, corrected by the elements in which they differ.
+        """
         a, b = [self.nodes[:0]], [self.nodes[:0]]
-        for node, own in zip(nodes, sets, strict=True):
-            changed = np.setxor1d(own, self.core, True)
-            low, high = np.searchsorted(self.keys, changed, "left"), np.searchsorted(self.keys, changed, "right")
-            alike = np.bincount(self.holders[span_positions(low, high - low)], minlength=len(self.nodes))
-            both = len(own) + self.sizes
-            twice_overlap = both - len(changed) - self.differences + 2 * alike
-            similar = np.flatnonzero(den * twice_overlap >= num * (2 * both - twice_overlap))
-            a.append(np.full(len(similar), node))
+        last, overlap = self.items[:0], np.zeros(len(self.nodes), np.int64)
+        for k in np.argsort([own[0] for own in sets], kind="stable").tolist():
+            own = sets[k]
+            changed = np.setxor1d(own, last, True)
+            if len(changed) < len(own):
+                added = own[np.minimum(np.searchsorted(own, changed), len(own) - 1)] == changed
+                overlap = overlap + self._holding(changed[added]) - self._holding(changed[~added])
+            else:
+                overlap = self._holding(own)
+            last = own
+            similar = np.flatnonzero(den * overlap >= num * (len(own) + self.sizes - overlap))
+            a.append(np.full(len(similar), nodes[k]))
             b.append(self.nodes[similar])
         return np.concatenate(a), np.concatenate(b)
 
@@ -282,7 +329,7 @@ class Cluster:
 def _links_inside(batches: Iterator[pa.RecordBatch], num: int, den: int) -> Iterator[pa.RecordBatch]:
     for row in rows_of(batches):
         own = Cluster(row)
-        a, b = own.links(own.nodes, [own.set(k) for k in range(len(own.nodes))], num, den)
+        a, b = own.links(own.nodes, own.sets(), num, den)
         a, b = local_components(a, b)
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
@@ -372,7 +419,7 @@ def _grouped(docs: DataFrame, n_words: int, num: int, den: int) -> DataFrame:
     )
     ranks = item_ranks(rows.select("text"), n_words)
     postings = rows.select("text").mapInArrow(
-        partial(_postings, n=n_words, num=num, den=den, n_buckets=n_buckets, ranks=ranks), POSTINGS
+        partial(_postings, n=n_words, num=num, den=den, n_buckets=n_buckets, ranks=ranks, long_power=LONG_POWER), POSTINGS
     )
     clusters = materialised(components(by_owner(postings, n_buckets, _candidates, EDGES)), "near-copies")
     clusters = clusters.join(sized.groupBy("node").agg(F.first("n_shingles").alias("size")), "node")

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 from functools import partial
@@ -62,6 +63,23 @@ def test_near_copies_match_all_pairs(docs, doc_rows, monkeypatch):
         assert got == _linked(doc_rows, n, num, den)
 
 
+def test_long_near_copies_match_all_pairs(spark, monkeypatch):
+    rng = random.Random(8)
+    word = lambda: f"w{rng.randrange(300)}"
+    rows = []
+    for length in (30, 60, 63, 64, 66, 120, 130, 250, 270, 500):
+        text = [word() for _ in range(length)]
+        for change in range(14):
+            own = text[: length - change // 4]
+            for _ in range(change % 7):
+                own[rng.randrange(len(own))] = word()
+            rows.append((len(rows), " ".join(own)))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    for power, n, num, den in ((5, 3, 90, 100), (6, 1, 4, 5), (4, 2, 1, 2)):
+        monkeypatch.setattr(near, "LONG_POWER", power)
+        assert Counter(tuple(r) for r in near.near_copies(table, n, num, den).collect()) == _linked(rows, n, num, den)
+
+
 def test_repeated_passages_match_all_windows(docs, doc_rows):
     late = 1 << 62
     first = {}
