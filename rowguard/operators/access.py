@@ -58,9 +58,20 @@ def _forbidden(text: str) -> str | None:
     return "subquery_or_call" if _FORBIDDEN.search(_QUOTED.sub("", text)) else None
 
 
+def _condition(filtered: DataFrame):
+    """The analysed condition of a frame that ``where`` was applied to last.
+
+    A projection stands above the filter where it reads a column that the frame no longer has.
+    """
+    plan = filtered._jdf.queryExecution().analyzed()
+    while plan.nodeName() != "Filter":
+        plan = plan.children().head()
+    return plan.condition()
+
+
 def _reaches_outside(filtered: DataFrame) -> bool:
-    """Whether the analysed condition of a filter holds a subquery or calls a JVM method by name, however it is written."""
-    condition = filtered._jdf.queryExecution().analyzed().condition().toJSON()
+    """Whether a filter holds a subquery or calls a JVM method by name, however it is written."""
+    condition = _condition(filtered).toJSON()
     return any(f'"class":"org.apache.spark.sql.catalyst.expressions.{name}"' in condition for name in _OUTSIDE)
 
 
@@ -106,20 +117,17 @@ def unusable_filters(df: DataFrame, texts: Iterable[str]) -> dict[str, str]:
     return {t: r for t, r in check_filters(df, texts).items() if r}
 
 
-_IDENT = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
-
-
 def referenced_columns(df: DataFrame, texts: Iterable[str]) -> list[str]:
-    """Columns of ``df`` whose names appear in the filter texts outside single quotes.
+    """Columns of ``df`` that the usable ones of these filters read, as Spark resolves them.
 
-    A superset of what the filters read (any identifier-like word counts),
-    used to prune wide columns before a de-duplicating shuffle. Names match
-    case-insensitively, like Spark's resolution.
+    Used to leave wide columns out before a de-duplicating shuffle.
     """
-    words = set()
-    for t in texts:
-        words |= {w.lower() for w in _IDENT.findall(_QUOTED.sub(" ", t))}
-    return [c for c in df.columns if c.lower() in words]
+    good = [t for t, reason in check_filters(df, texts).items() if reason is None]
+    if not good:
+        return []
+    read = _condition(df.where(grant_column(good))).references()
+    own = df._jdf.queryExecution().analyzed().output()
+    return [c for k, c in enumerate(df.columns) if read.contains(own.apply(k))]
 
 
 def grant_column(texts: Sequence[str]) -> Column:
@@ -235,3 +243,18 @@ def visible_to_nobody(df: DataFrame, texts: Sequence[str]) -> DataFrame:
     verdict = check_filters(df, texts)
     good = [t for t in sorted(set(texts)) if verdict.get(t) is None]
     return df.where(~granted(good))
+
+
+def match_counts(df: DataFrame, texts: Sequence[str], key: str, by: Mapping[str, Column] | None = None) -> DataFrame:
+    """How many different ``key`` values satisfy exactly the same filters: (matched, *by, n).
+
+    ``matched`` lists positions in ``texts``. The table is read once, each filter
+    is tested once a row, and rows that match nothing are left out before any
+    shuffle. What filters mean for grantees or rules can then be worked out on
+    the counts. Rows with an equal ``key`` must be copies; unusable filters match nothing.
+    """
+    verdict = check_filters(df, texts)
+    tests = [F.when(F.expr(t), F.lit(k)) for k, t in enumerate(texts) if verdict[t] is None]
+    by = by or {}
+    rows = df.select(F.array_compact(F.array(*tests).cast("array<int>")).alias("matched"), *[c.alias(n) for n, c in by.items()], key)
+    return rows.where(F.size("matched") > 0).groupBy("matched", *by).agg(F.countDistinct(key).alias("n"))

@@ -280,6 +280,49 @@ def as_of(audit: DataFrame, instant: dt.datetime) -> DataFrame:
     )
 
 
+def runs(audit: DataFrame, gap_hours: int = 12) -> DataFrame:
+    """(old_batch_id, window, batch_id): which run the rows of a stored batch and time window belong to.
+
+    A run is the rows of one stored batch number, split wherever more than
+    ``gap_hours`` lie between one row and the next. Runs are numbered from 1 by
+    their first row. Rows within one window of that length are never split, so
+    only the ends of windows are compared, a few for each run.
+    """
+    w = audit.groupBy(F.col("batch_id").alias("old_batch_id"), run_window(gap_hours).alias("window")).agg(
+        F.min("fecha").alias("start"), F.max("fecha").alias("stop")
+    )
+    in_batch = Window.partitionBy("old_batch_id").orderBy("window")
+    apart = F.col("start") > F.lag("stop").over(in_batch) + F.expr(f"INTERVAL {int(gap_hours)} HOURS")
+    w = w.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
+    w = w.withColumn("part", F.sum("apart").over(in_batch))
+    w = w.withColumn("first", F.min("start").over(Window.partitionBy("old_batch_id", "part")))
+    number = F.dense_rank().over(Window.orderBy("first", "old_batch_id", "part"))
+    return w.select("old_batch_id", "window", number.cast("long").alias("batch_id"), F.col("first").alias("run_start"))
+
+
+def run_window(gap_hours: int = 12) -> Column:
+    """The number of the time window that an audit row was written in."""
+    return F.floor(F.unix_micros("fecha") / F.lit(gap_hours * 3_600_000_000))
+
+
+def repaired(audit: DataFrame, gap_hours: int = 12) -> DataFrame:
+    """The audit log with a number for each run, each row once and fingerprints of whole filters.
+
+    Adds ``old_batch_id``. The latest run is current, all others are superseded.
+    Repairing a repaired log changes nothing but ``old_batch_id``.
+    """
+    from rowguard.functions import fingerprint
+
+    texts = [*KEY4, "policy_name", "condiciones", "fecha"]
+    rows = audit.select(*texts, F.col("batch_id").alias("old_batch_id")).distinct().withColumn("window", run_window(gap_hours))
+    numbers = runs(audit, gap_hours)
+    last = F.broadcast(numbers.agg(F.max("batch_id").alias("last")))
+    return rows.join(numbers, ["old_batch_id", "window"]).crossJoin(last).select(
+        *texts, "batch_id", fingerprint("proyecto", "dataset", "usuario", "condiciones").alias("hash_id"),
+        F.when(F.col("batch_id") == F.col("last"), F.lit(CURRENT)).otherwise(F.lit(SUPERSEDED)).alias("estado"), "old_batch_id",
+    )
+
+
 def latest_batch_policies(audit: DataFrame) -> DataFrame:
     """Distinct (key, grantee, name, filter) rows of the largest batch."""
     latest = F.broadcast(audit.agg(F.max("batch_id").alias("batch_id")))

@@ -260,15 +260,15 @@ def rule_issues(rules: DataFrame, targets: DataFrame) -> DataFrame:
 # Words that let a filter read other data or call into the JVM.
 FORBIDDEN_WORDS = ["select", "reflect", "java_method"]
 
-_IDENT = r"^[A-Za-z_][A-Za-z0-9_]*$"
+_IDENT = r"^[A-Za-z_][A-Za-z0-9_]*\z"
 
 
-def _outside_quotes(text: Column) -> Column:
+def outside_quotes(text: Column) -> Column:
     """Text with a space for every quoted run ('...'); '' inside stays quoted."""
     return F.regexp_replace(text, r"'[^']*'", " ")
 
 
-def _unbalanced(text: Column) -> Column:
+def brackets_unbalanced(text: Column) -> Column:
     """True when, left to right, a ')' has no open '(' or a '(' stays open."""
     chars = F.split(F.regexp_replace(text, r"[^()]", ""), "")
     init = F.struct(F.lit(0).alias("depth"), F.lit(False).alias("broken"))
@@ -309,7 +309,7 @@ def atom_validation(rules: DataFrame, targets: DataFrame) -> DataFrame:
         .select("rule_seq", "_cols", F.inline(arr))
         .where(F.col("dimension").isNotNull() & F.col("condicion").isNotNull())
         .withColumn("atom", F.concat("dimension", F.lit(" "), "condicion"))
-        .withColumn("_bare", _outside_quotes(F.col("atom")))
+        .withColumn("_bare", outside_quotes(F.col("atom")))
     )
     words = "|".join(re.escape(w) for w in FORBIDDEN_WORDS)
     reasons = F.array(
@@ -319,7 +319,7 @@ def atom_validation(rules: DataFrame, targets: DataFrame) -> DataFrame:
         ),
         F.when(F.col("_bare").contains("--") | F.col("_bare").contains("/*"), F.lit("comment")),
         F.when(F.col("_bare").contains(";"), F.lit("statement_break")),
-        F.when(_unbalanced(F.col("_bare")), F.lit("parenthesis")),
+        F.when(brackets_unbalanced(F.col("_bare")), F.lit("parenthesis")),
         F.when(F.col("_bare").rlike(rf"(?i)\b({words})\b"), F.lit("subquery_or_call")),
     )
     return atoms.select("rule_seq", "pair", F.explode(F.array_compact(reasons)).alias("reason"), "atom")

@@ -8,11 +8,13 @@ reports that count entries keep one row per entry_id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowguard.operators import access as X
 from rowguard.operators import audit as A
+from rowguard.operators.rules import rules_existing_tables, with_clauses, with_grantee
+from rowguard.plans.sync import compile_valid
 from rowguard.plans.warehouse import BI_READER, DEMO_CUSTOMER, DEMO_ORDERS, DEMO_PART, LEDGER, Warehouse, plan_each
 
 # A user the catalog gives no policy anywhere.
@@ -278,3 +280,70 @@ def approx_visible_amount_quantiles(spark: SparkSession, base_dir: str) -> DataF
     )
     return q.select("usuario", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
 
+
+def rule_effects(ledger: DataFrame, rules: DataFrame, key: str = "entry_id") -> DataFrame:
+    """(rule_seq, usuario, clause, granted, only_here) of rule rows on one table.
+
+    ``granted`` counts the rows that a rule's clause matches, ``only_here`` those
+    that no other rule of its grantee does: what deleting the rule would hide.
+    Rows are first counted by the exact set of clauses they match, in one scan.
+    """
+    texts = [r[0] for r in rules.select("clause").distinct().orderBy("clause").collect()]
+    numbers = rules.sparkSession.createDataFrame(list(enumerate(texts)), "number int, clause string")
+    numbered = rules.join(numbers, "clause").select("rule_seq", "usuario", "number")
+    sets = X.match_counts(ledger, texts, key)
+    met = sets.withColumn("number", F.explode("matched")).join(numbered, "number")
+    alone = F.count(F.lit(1)).over(Window.partitionBy("matched", "usuario")) == 1
+    effect = met.withColumn("alone", alone).groupBy("rule_seq").agg(
+        F.sum("n").alias("granted"), F.sum(F.when(F.col("alone"), F.col("n")).otherwise(0)).alias("only_here")
+    )
+    return rules.join(effect, "rule_seq", "left").select(
+        "rule_seq", "usuario", "clause", F.coalesce("granted", F.lit(0)).alias("granted"), F.coalesce("only_here", F.lit(0)).alias("only_here")
+    )
+
+
+def rule_row_effect(spark: SparkSession, base_dir: str, version: int | None = None) -> DataFrame:
+    """What each rule row on the ledger grants, and what its grantee would lose without it."""
+    w = Warehouse(spark, base_dir)
+    rules, targets = w.rules(version), w.targets()
+    good, _ = compile_valid(rules, targets)
+    on_ledger = X.table_policies(good, LEDGER).select("usuario")
+    p, d, t = LEDGER
+    own = with_clauses(with_grantee(rules_existing_tables(rules, targets))).where("clause is not null")
+    own = own.where((F.col("Proyecto") == p) & (F.col("Dataset") == d) & (F.col("Tabla") == t))
+    return rule_effects(w.require(LEDGER), own.join(on_ledger, "usuario", "left_semi").select("rule_seq", "usuario", "clause"))
+
+
+def exposure(ledger: DataFrame, filters: DataFrame, run_ends: list) -> DataFrame:
+    """(usuario, exposed, still_visible, closed) over the whole history of a table's filters.
+
+    ``filters`` has usuario, condiciones and batch_id, the number of the run from 1
+    on; ``run_ends`` holds the time at which each run but the last ended. A
+    filter exposes the rows that had arrived before the end of the last run
+    with it. So each different filter is tested once a row, however many runs had it.
+    """
+    texts = [r[0] for r in filters.select("condiciones").distinct().orderBy("condiciones").collect()]
+    numbers = filters.sparkSession.createDataFrame(list(enumerate(texts)), "number int, condiciones string")
+    last = filters.groupBy("usuario", "condiciones").agg(F.max("batch_id").alias("last_run"))
+    last = last.join(numbers, "condiciones").select("usuario", "number", "last_run")
+    ended = F.size(F.filter(F.array(*[A.ts_literal(t) for t in run_ends]).cast("array<timestamp>"), lambda t: t <= F.col("ingested_at")))
+    sets = X.match_counts(ledger, texts, "entry_id", {"ended": ended})
+    met = sets.withColumn("number", F.explode("matched")).join(last, "number").where(F.col("ended") < F.col("last_run"))
+    seen = met.groupBy("usuario", "matched", "ended", "n").agg(F.max(F.col("last_run") > len(run_ends)).alias("now"))
+    counts = seen.groupBy("usuario").agg(
+        F.sum("n").alias("exposed"), F.sum(F.when(F.col("now"), F.col("n")).otherwise(0)).alias("still_visible")
+    )
+    everyone = filters.select("usuario").distinct()
+    exposed, visible = F.coalesce("exposed", F.lit(0)), F.coalesce("still_visible", F.lit(0))
+    return everyone.join(counts, "usuario", "left").select(
+        "usuario", exposed.alias("exposed"), visible.alias("still_visible"), (exposed - visible).alias("closed")
+    )
+
+
+def past_exposure_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger entries that each grantee could ever see under past runs, and which of them are closed now."""
+    w = Warehouse(spark, base_dir)
+    audit = w.audit()
+    starts = A.runs(audit).select("batch_id", "run_start").distinct().orderBy("batch_id").collect()
+    filters = X.table_policies(A.repaired(audit), LEDGER).select("usuario", "condiciones", "batch_id")
+    return exposure(w.require(LEDGER), filters, [r.run_start for r in starts[1:]])

@@ -56,10 +56,17 @@ class SyncStopped(RuntimeError):
 
 @dataclass
 class SyncState:
-    """Where one deployment keeps its catalog, audit log, change report and run journal."""
+    """Where one deployment keeps its catalog, audit log, change report and run journal.
+
+    ``installed`` and ``log`` are the catalog and audit log that it starts from,
+    if any. They are read in place: the first run writes a whole new catalog, and
+    each run writes its own batch alone.
+    """
 
     spark: SparkSession
     root: str
+    installed: DataFrame | None = None
+    log: DataFrame | None = None
 
     @property
     def catalog(self) -> SnapshotTable:
@@ -67,7 +74,7 @@ class SyncState:
 
     @property
     def audit(self) -> AuditLog:
-        return AuditLog(self.spark, f"{self.root}/audit")
+        return AuditLog(self.spark, f"{self.root}/audit", self.log)
 
     @property
     def report(self) -> SnapshotTable:
@@ -84,17 +91,16 @@ class SyncState:
     def journal(self, run_id: str) -> str:
         return f"{self.root}/runs/{run_id}"
 
-    def seed(self, catalog: DataFrame | None = None, audit: DataFrame | None = None) -> "SyncState":
-        """Start from an existing catalog and audit log (copied once)."""
-        if catalog is not None:
-            times = [F.col(c) if c in catalog.columns else F.lit(None).cast("timestamp").alias(c)
-                     for c in ("creation_time", "last_modified_time")]
-            self.catalog.write(catalog.select(*POLICIES.names, *times))
-        else:
-            self.catalog.create_if_missing()
-        if audit is not None:
-            self.audit.append(audit)
-        return self
+    def policies(self, snapshot: int | None = None) -> DataFrame:
+        """The installed policies: the latest or a given catalog snapshot; 0 is the catalog started from."""
+        snapshot = (self.catalog.latest_id() or 0) if snapshot is None else snapshot
+        if snapshot:
+            return self.catalog.read(snapshot)
+        if self.installed is None:
+            return self.spark.createDataFrame([], CATALOG)
+        times = [F.col(c) if c in self.installed.columns else F.lit(None).cast("timestamp").alias(c)
+                 for c in ("creation_time", "last_modified_time")]
+        return self.installed.select(*POLICIES.names, *times)
 
 
 @dataclass
@@ -110,10 +116,10 @@ def run_id_for(run_ts: dt.datetime, label: str = "") -> str:
     return hashlib.sha256(f"{run_ts.isoformat()}|{label}".encode()).hexdigest()[:16]
 
 
-def rules_fingerprint(rules: DataFrame) -> str:
-    """A text that differs when the rules do, whatever their order; changed rules make a run of their own."""
-    total = F.sum(F.xxhash64(*[F.col(c) for c in rules.columns]).cast("decimal(20,0)"))
-    return "|".join(map(str, rules.agg(F.count(F.lit(1)), total).first()))
+def rows_fingerprint(rows: DataFrame) -> str:
+    """A text that differs when the rows do, whatever their order."""
+    total = F.sum(F.xxhash64(*[F.col(c) for c in rows.columns]).cast("decimal(20,0)"))
+    return "|".join(map(str, rows.agg(F.count(F.lit(1)), total).first()))
 
 
 def _marker(state: SyncState, run_id: str, step: str) -> str:
@@ -181,6 +187,9 @@ def sync(
     scope: ``"listed"`` revokes policies only on tables the rules name (a
     table dropped from the rules keeps its policies); ``"all"`` revokes
     every installed policy, so the catalog holds exactly the compiled ones.
+    run_id: names the run, so that one that stopped can be resumed. By default
+    it follows from the run time, rules, targets and options; change any of them
+    and it is another run.
     strict: fail before any write when ``rule_issues`` reports anything.
     """
     if scope not in ("listed", "all"):
@@ -188,7 +197,9 @@ def sync(
     spark = state.spark
     ensure_utc(spark)
     run_ts = run_ts or A.now_utc()
-    run_id = run_id or run_id_for(run_ts, rules_fingerprint(rules))
+    if run_id is None:
+        options = (hash_mode, key, audit_status, write_report, validate, scope)
+        run_id = run_id_for(run_ts, f"{rows_fingerprint(rules)}|{rows_fingerprint(targets)}|{options}")
     journal = state.journal(run_id)
 
     def stop(step: str) -> None:
@@ -218,7 +229,7 @@ def sync(
     if not _done(state, run_id, "catalog_base"):
         _mark(state, run_id, "catalog_base", state.catalog.latest_id() or 0)
     base = _marked(state, run_id, "catalog_base")
-    before = state.catalog.read(base) if base else spark.createDataFrame([], CATALOG)
+    before = state.policies(base)
     if not _done(state, run_id, "catalog"):
         kept = C.kept_policies(before, rules) if scope == "listed" else before.limit(0)
         sid = state.catalog.write(C.install(kept, policies, A.ts_literal(run_ts)))
@@ -233,8 +244,7 @@ def sync(
 
     # 5: append batch N, recording N first so a restart reuses it.
     if not _done(state, run_id, "batch"):
-        present = state.audit.batches()
-        _mark(state, run_id, "batch", (present[-1] + 1) if present else 1)
+        _mark(state, run_id, "batch", state.audit.next_batch())
     batch = _marked(state, run_id, "batch")
     if not _done(state, run_id, "audit"):
         rows = A.audit_rows(policies, batch, run_ts, status=audit_status)

@@ -1,8 +1,8 @@
 """Jobs that write: sync runs, audit appends, report and catalog replacement, rule tables.
 
 Each job works in a fresh state folder under the cluster's shared folder
-(``spark.checkpoint.dir``), seeded once from the given catalog and audit
-log, and returns what a reader sees there after the write.
+(``spark.checkpoint.dir``) that continues the given catalog and audit log,
+and returns what a reader sees there after the write.
 """
 
 from __future__ import annotations
@@ -15,16 +15,19 @@ from pyspark.sql import functions as F
 from rowguard.operators import audit as A
 from rowguard.operators import catalog as C
 from rowguard.operators.compile import compile_policies
+from rowguard.operators.decompile import policies_to_rules
 from rowguard.plans.sync import SyncState, SyncStopped, run_id_for, sync
 from rowguard.plans.warehouse import Warehouse
-from rowguard.schemas import CHANGES, POLICIES, RULE_TEXT, RULES
+from rowguard.plans.upload_jobs import positions
+from rowguard.schemas import CHANGES, NEW, POLICIES, REMOVED, RULE_TEXT, RULES, UNCHANGED, USER_PREFIX
 from rowguard.session import new_state_dir
 from rowguard.sources.store import SnapshotTable
+from rowguard.sources.uploads import decode_uploads, write_rules_csv
 
 
 def _state(w: Warehouse, purpose: str, catalog: bool = True, audit: bool = True) -> SyncState:
     root = new_state_dir(w.spark, purpose)
-    return SyncState(w.spark, root).seed(w.catalog() if catalog else None, w.audit() if audit else None)
+    return SyncState(w.spark, root, w.catalog() if catalog else None, w.audit() if audit else None)
 
 
 def audit_append(
@@ -114,6 +117,69 @@ def sync_replay_versions(spark: SparkSession, base_dir: str, run_ts: dt.datetime
     return out
 
 
+def sync_rule_files(
+    state: SyncState, uploads: DataFrame, targets: DataFrame, run_ts: dt.datetime | None = None
+) -> DataFrame:
+    """Sync every uploaded rule file in turn, by upload time; one row for each with what its run did.
+
+    Files are decoded once and together. An accepted file replaces the rule table
+    and is then synced on what the run before left, so a call on the same state
+    goes on from the last one. A refused file changes nothing and has its reason.
+    Runs are a second apart from ``run_ts`` on; calling again with the same time
+    resumes runs that stopped.
+    """
+    spark, start = state.spark, run_ts or A.now_utc()
+    folder = f"{new_state_dir(spark, 'rule_files')}/decoded"
+    decode_uploads(uploads).write.parquet(folder)
+    decoded = spark.read.parquet(folder)
+    refused = {r.upload_id: r.reason for r in decoded.where("reason is not null").select("upload_id", "reason").collect()}
+    out = []
+    for k, (upload,) in enumerate(uploads.orderBy("uploaded_at", "upload_id").select("upload_id").collect()):
+        if upload in refused:
+            out.append((upload, refused[upload], None, 0, 0, 0, 0, 0))
+            continue
+        rules = decoded.where(F.col("upload_id") == upload).withColumnRenamed("line", "rule_seq")
+        snapshot = state.rules.write(rules.select("rule_seq", *RULE_TEXT))
+        run = sync(state, state.rules.read(snapshot), targets, start + dt.timedelta(seconds=k))
+        found = dict(run.report.groupBy("estado").count().collect())
+        installed = 0 if run.batch_id is None else state.audit.read().where(F.col("batch_id") == run.batch_id).count()
+        changes = [found.get(x, 0) for x in (NEW, REMOVED, UNCHANGED)]
+        out.append((upload, None, run.batch_id, run.revoked.count(), installed, *changes))
+    return spark.createDataFrame(
+        out,
+        "upload_id bigint, reason string, batch_id bigint, revoked bigint, installed bigint, "
+        "nueva bigint, eliminada bigint, existente bigint",
+    )
+
+
+def rule_file_sync(spark: SparkSession, base_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """The whole job for every uploaded rule file, from file to change report."""
+    w = Warehouse(spark, base_dir)
+    return sync_rule_files(_state(w, "file_sync"), w.table("rule_uploads"), w.targets(), run_ts)
+
+
+def audit_log_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A damaged audit log rebuilt as a new table; the old one stays as it was."""
+    out = f"{new_state_dir(spark, 'audit_repair')}/audit"
+    A.repaired(Warehouse(spark, base_dir).audit()).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def policy_catalog_to_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The installed policies as a rule file, hand-made ones included.
+
+    Policies of groups, which rules cannot express, are listed beside the file.
+    """
+    catalog = Warehouse(spark, base_dir).catalog()
+    root = new_state_dir(spark, "catalog_rules")
+    order = ["Proyecto", "Dataset", "Tabla", "policy_name", "Usuario", "place"]
+    positions(policies_to_rules(catalog), order, "rule_seq").select("rule_seq", *RULE_TEXT).write.parquet(f"{root}/rules")
+    rules = spark.read.parquet(f"{root}/rules")
+    write_rules_csv(rules, f"{root}/rules_csv")
+    catalog.where(~F.col("usuario").startswith(USER_PREFIX)).write.parquet(f"{root}/other_grantees")
+    return rules
+
+
 def _same(a: DataFrame, b: DataFrame) -> bool:
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 

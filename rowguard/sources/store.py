@@ -124,19 +124,26 @@ class SnapshotTable:
 
 
 class AuditLog:
-    """Append-only audit log partitioned by ``batch_id``."""
+    """Append-only audit log partitioned by ``batch_id``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``before`` is an older log that this one continues. It is read where it is, never copied.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, before: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.before = before
 
     def exists(self) -> bool:
         return any(n.startswith("batch_id=") for n in list_dirs(self.spark, self.root))
 
     def read(self) -> DataFrame:
-        if not self.exists():
+        parts = [] if self.before is None else [self.before.select(*AUDIT_COLUMNS)]
+        if self.exists():
+            parts.append(self.spark.read.schema(AUDIT).parquet(self.root).select(*AUDIT_COLUMNS))
+        if not parts:
             return self.spark.createDataFrame([], AUDIT)
-        return self.spark.read.schema(AUDIT).parquet(self.root).select(*AUDIT_COLUMNS)
+        return parts[0].unionByName(parts[1]) if len(parts) > 1 else parts[0]
 
     def append(self, rows: DataFrame) -> None:
         """Add rows; earlier batch folders are never rewritten."""
@@ -144,9 +151,15 @@ class AuditLog:
         rows.select(*cols).write.mode("append").partitionBy("batch_id").parquet(self.root)
 
     def batches(self) -> list[int]:
-        """Batch numbers present, from the folder names alone."""
+        """Batch numbers written here, from the folder names alone."""
         out = []
         for n in list_dirs(self.spark, self.root):
             if n.startswith("batch_id=") and n[9:].lstrip("-").isdigit():
                 out.append(int(n[9:]))
         return sorted(out)
+
+    def next_batch(self) -> int:
+        """The number of the next batch: above all written here and in the log before."""
+        own = self.batches()
+        older = None if own or self.before is None else self.before.agg(F.max("batch_id")).first()[0]
+        return max(own[-1:] + [older or 0]) + 1

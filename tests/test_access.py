@@ -117,9 +117,15 @@ def test_aggregate_by_user_equals_join_of_visible_rows(spark, sf01):
     assert got == want and got
 
 
-def test_referenced_columns_is_a_superset(spark):
+def test_narrowed_tables_can_be_read(spark):
+    df = spark.createDataFrame([(1, "AR"), (2, "UY")], "k long, country string")
+    assert [r.k for r in X.secure_read_texts(df.select("k"), ["country = 'AR'"]).collect()] == [1]
+
+
+def test_referenced_columns_are_those_that_filters_read(spark):
     df = spark.createDataFrame([], "a long, B string, memo string, c double")
     assert X.referenced_columns(df, ["b = 'memo a'", "(A > 1 AND lower(b) LIKE 'x%')"]) == ["a", "B"]
+    assert X.referenced_columns(df, ["b <> \"'\" AND memo = 'x'", "nope = 1"]) == ["B", "memo"]
 
 
 def test_breakout_text_grants_nothing_in_one_pass_reads(spark):

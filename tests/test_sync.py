@@ -13,7 +13,7 @@ from tests.rules_data import RUN_1, RUN_2, V1, V2, rules, targets
 
 
 def fresh_state(spark):
-    return SyncState(spark, tempfile.mkdtemp(prefix="rowguard-sync-")).seed()
+    return SyncState(spark, tempfile.mkdtemp(prefix="rowguard-sync-"))
 
 
 def counts(df):
@@ -167,7 +167,7 @@ def test_catalog_keeps_times_of_kept_policies(spark):
 
 
 def test_changed_rules_at_the_same_time_are_a_new_batch(spark, tmp_path):
-    state = SyncState(spark, str(tmp_path / "again")).seed()
+    state = SyncState(spark, str(tmp_path / "again"))
     assert sync(state, rules(spark, V1), targets(spark), RUN_1).batch_id == 1
     assert sync(state, rules(spark, V1), targets(spark), RUN_1).batch_id == 1
     assert sync(state, rules(spark, V2), targets(spark), RUN_1).batch_id == 2
