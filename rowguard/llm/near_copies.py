@@ -23,13 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowguard.llm.components import components, materialised
+from rowguard.llm.components import components, local_components, materialised
 from rowguard.llm.exchange import bound_batches, bucket_count, by_owner, byte_planes, from_planes, rows_of, split_by_bucket
 from rowguard.llm.hashing import Words, mix, slices, span_hashes
 from rowguard.llm.ragged import span_positions, starts, take
 
 CLUSTER_ROWS = 512
 CLUSTER_ITEMS = 1 << 19
+ONE_TASK_EDGES = 1 << 20  # 16 MB of edges
 _HASH_BITS = 54
 _COUNTER_BITS = 20
 _COUNTER_PARTS = 16
@@ -162,24 +163,6 @@ def first_items(
     return keys, rows[of], low, np.maximum(high, 0)
 
 
-def local_components(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(node, smallest node connected with it) of all nodes but the smallest ones."""
-    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-    a, b = ends[: len(a)], ends[len(a) :]
-    label = np.arange(len(nodes))
-    while True:
-        least = np.minimum(label[a], label[b])
-        new = label.copy()
-        for at in (a, b, label[a], label[b]):
-            np.minimum.at(new, at, least)
-        new = new[new]
-        if (new == label).all():
-            break
-        label = new
-    moved = np.flatnonzero(label != np.arange(len(nodes)))
-    return nodes[moved], nodes[label[moved]]
-
-
 def _blocks_of_lists(keys: np.ndarray, nodes: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
     """One entry (key, node, low, high) for each block of the lists, and the links (a, b) within blocks.
 
@@ -372,7 +355,7 @@ def _links_across(blocks: DataFrame, members: DataFrame, links: DataFrame, num:
     done = None
     at_once = 256
     while True:
-        groups = components(links)
+        groups = components(links, ONE_TASK_EDGES)
         state = members.join(groups, "node", "left").select("cluster", "place", "node", F.coalesce("component", "node").alias("group"))
         if done is not None:
             state = state.join(done, "node", "left_anti")
@@ -421,7 +404,7 @@ def _grouped(docs: DataFrame, n_words: int, num: int, den: int) -> DataFrame:
     postings = rows.select("text").mapInArrow(
         partial(_postings, n=n_words, num=num, den=den, n_buckets=n_buckets, ranks=ranks, long_power=LONG_POWER), POSTINGS
     )
-    clusters = materialised(components(by_owner(postings, n_buckets, _candidates, EDGES)), "near-copies")
+    clusters = materialised(components(by_owner(postings, n_buckets, _candidates, EDGES), ONE_TASK_EDGES), "near-copies")
     clusters = clusters.join(sized.groupBy("node").agg(F.first("n_shingles").alias("size")), "node")
     places = F.ceil(F.greatest(F.count(F.lit(1)) / CLUSTER_ROWS, F.sum("size") / CLUSTER_ITEMS))
     members = materialised(

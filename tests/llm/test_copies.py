@@ -77,6 +77,7 @@ def test_long_near_copies_match_all_pairs(spark, monkeypatch):
     table = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
     for power, n, num, den in ((5, 3, 90, 100), (6, 1, 4, 5), (4, 2, 1, 2)):
         monkeypatch.setattr(near, "LONG_POWER", power)
+        monkeypatch.setattr(near, "ONE_TASK_EDGES", 0 if power == 6 else 1 << 20)
         assert Counter(tuple(r) for r in near.near_copies(table, n, num, den).collect()) == _linked(rows, n, num, den)
 
 
