@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rowguard.llm.exchange import free_names
 from rowguard.session import new_state_dir
 
 DIRECTORY_BITS = 16
@@ -109,12 +110,15 @@ def exact_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that :func:`exact_copies` keeps, with all their columns."""
+    """The rows of ``docs`` that :func:`exact_copies` keeps, with all their columns.
+
+    Of rows that share the kept id and text but differ in other columns, any one stays.
+    """
     folder = new_state_dir(spark, "text-index")
     write_index(docs, folder)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     key = [F.xxhash64(text), F.sha2(text, 256), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))]
-    names = ["copies_key", "copies_sha256", "copies_doc_id"]
+    names = free_names(docs, "copies_key", "copies_sha256", "copies_doc_id")
     stays = spark.read.parquet(folder).select("key", "text_sha256", F.coalesce(F.col("keep_id").cast("string"), F.lit("")))
     # Rows are dealt out by id too, so very many copies of a text don't meet in one task.
     return (

@@ -48,6 +48,16 @@ def bound_batches(spark: SparkSession, size: str = "8m") -> None:
         spark.conf.set(name, size)
 
 
+def free_names(df: DataFrame, *wanted: str) -> list[str]:
+    """These column names, each lengthened until ``df`` has no column of that name."""
+    taken, out = {c.lower() for c in df.columns}, []
+    for name in wanted:
+        while name.lower() in taken:
+            name += "_"
+        out.append(name)
+    return out
+
+
 def bucket_count(df: DataFrame) -> int:
     """As many buckets as the session deals out shuffled rows to."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -153,24 +153,24 @@ def train_language_model(labelled: DataFrame, per_language: int = 400) -> Langua
     return LanguageModel(x, [r.lang for r in sample])
 
 
-def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel, column: int) -> Iterator[pa.RecordBatch]:
+def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel, column: int, names: tuple[str, str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, column, rows=128):
             language, score = model.predict(part.column(column))
             yield pa.RecordBatch.from_arrays(
-                [*part.columns, pa.array(language, pa.string()), pa.array(score)], [*part.schema.names, "lang_pred", "score"]
+                [*part.columns, pa.array(language, pa.string()), pa.array(score)], [*part.schema.names, *names]
             )
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` with ``lang_pred`` and ``score``, judged by the whole ``text`` alone.
+def predict_languages(docs: DataFrame, model: LanguageModel, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """The rows of ``docs`` with the predicted language and its score under these ``names``, judged by the whole ``text`` alone.
 
     A text that is null or has no letter gets ``und`` and score 0. Columns of
     these names that ``docs`` has already are replaced.
     """
-    docs = docs.drop("lang_pred", "score")
-    schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return docs.mapInArrow(partial(_predict, model=model, column=docs.columns.index("text")), schema)
+    docs = docs.drop(*names)
+    schema = StructType([*docs.schema.fields, StructField(names[0], StringType()), StructField(names[1], DoubleType())])
+    return docs.mapInArrow(partial(_predict, model=model, column=docs.columns.index("text"), names=names), schema)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowguard.llm.components import components, local_components, materialised
-from rowguard.llm.exchange import bound_batches, bucket_count, by_owner, byte_planes, from_planes, rows_of, split_by_bucket
+from rowguard.llm.exchange import bound_batches, bucket_count, by_owner, byte_planes, free_names, from_planes, rows_of, split_by_bucket
 from rowguard.llm.hashing import Words, mix, slices, span_hashes
 from rowguard.llm.ragged import span_positions, starts, take
 
@@ -452,7 +452,8 @@ def near_copies(docs: DataFrame, n_words: int = 5, num: int = 4, den: int = 5) -
 def drop_near_copies(docs: DataFrame, n_words: int = 5, num: int = 4, den: int = 5) -> DataFrame:
     """The rows of ``docs`` without near copies: of linked documents the one with the smallest ``doc_id`` stays.
 
-    Rows without a word all stay; of repeated rows one does.
+    Rows without a word all stay. Of rows with the same id and text one does, any
+    of them if they differ in other columns.
     """
     grouped = _grouped(docs, n_words, num, den)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
@@ -461,7 +462,7 @@ def drop_near_copies(docs: DataFrame, n_words: int = 5, num: int = 4, den: int =
         .unionByName(grouped.where("component is null").select("doc_id", "text_key"))
         .distinct()
     )
-    names = ["near_doc_id", "near_text_key"]
+    names = free_names(docs, "near_doc_id", "near_text_key")
     own = [F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.xxhash64(F.col("text").cast("string"))]
     return (
         docs.withColumns(dict(zip(names, own, strict=True)))

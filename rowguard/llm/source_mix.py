@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowguard.llm.components import materialised
+from rowguard.llm.exchange import free_names
 
 WORD = r"[^\x20\x09-\x0D]+"
 GROUP = 64
@@ -134,13 +135,18 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int
 
 
 def take_mix(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs``, each as often as :func:`mix_sources` takes it; repeated rows count as one document each."""
-    copies = mix_sources(docs, **options).groupBy("row_key").agg(F.sum("copies").alias("copies_taken"))
+    """The rows of ``docs``, each as often as :func:`mix_sources` takes it.
+
+    Rows with the same id and text are taken together as often as all of them are;
+    if they differ in other columns, any one of them stands for all.
+    """
+    row_key, taken = free_names(docs, "row_key_taken", "copies_taken")
+    copies = mix_sources(docs, **options).groupBy("row_key").agg(F.sum("copies").alias("copies")).where("copies > 0")
     key = F.xxhash64(F.col("doc_id"), F.col("text").cast("string"))
     return (
         docs.dropDuplicates(["doc_id", "text"])
-        .withColumn("row_key_taken", key)
-        .join(copies.where("copies_taken > 0").withColumnRenamed("row_key", "row_key_taken"), "row_key_taken")
-        .withColumn("copies_taken", F.explode(F.sequence(F.lit(1), F.col("copies_taken"))))
+        .withColumn(row_key, key)
+        .join(copies.toDF(row_key, taken), row_key)
+        .withColumn(taken, F.explode(F.sequence(F.lit(1), F.col(taken))))
         .select(*[F.col(f"`{c}`") for c in docs.columns])
     )
