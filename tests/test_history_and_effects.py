@@ -100,16 +100,13 @@ def test_index_counts_what_filters_show(spark):
     rows = [(k, rng.randrange(30), rng.choice(["A", "B", "it's", None]), float(rng.randrange(90))) for k in range(900)]
     table = spark.createDataFrame(rows, "id bigint, Key int, kind string, price double")
     pairs = [("Key", "= {}"), ("kind", "= 'A'"), ("kind", "= 'it''s'"), ("price", "< 40"), ("price", "= 7"), ("kind", "= 'B' OR Key = 3"),
-             ("key", "IN (1, 2)"), ("Key", "= '5'"), ("kind", "= 5 - 5"), ("nope", "= 1"), ("Key", "= 007"), ("kind", "IS NULL")]
+             ("key", "IN (1, 2)"), ("Key", "= '5'"), ("nope", "= 1"), ("Key", "= 007"), ("kind", "IS NULL")]
     rules = []
     for k in range(150):
         (a, b), (c, d) = rng.sample(pairs, 2)
         second = (c, d.format(rng.randrange(30))) if k % 3 else (None, None)
         rules.append((k, "p", "d", "t", f"u{rng.randrange(12)}", a, b.format(rng.randrange(30)), *second))
     table_rules = with_clauses(with_grantee(spark.createDataFrame(rules, RULES)))
-    usable = [p for p in pairs if p not in (("kind", "= 5 - 5"),)]  # that one fails on any text
-    table_rules = table_rules.where(~F.col("clause").contains("5 - 5"))
-    assert usable
     got = {r.usuario: r.visible for r in visible_by_index(table, table_rules).collect()}
     want = {}
     for user in {r.usuario for r in table_rules.select("usuario").collect()}:
