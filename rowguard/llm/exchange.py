@@ -7,6 +7,8 @@ all equal keys together.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -58,13 +60,19 @@ def free_names(df: DataFrame, *wanted: str) -> list[str]:
     return out
 
 
-def bucket_count(df: DataFrame) -> int:
-    """As many buckets as the session deals out shuffled rows to."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def bucket_count(spark: SparkSession, size: int, each: int) -> int:
+    """Enough buckets for none to get much over ``each`` of ``size``, and no fewer than the session deals out shuffled rows to."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // each))
+
+
+def buckets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+    """The rows of one bucket at a time, from rows in the order of their buckets."""
+    for _, rows in groupby(rows_of(batches), itemgetter("bucket")):
+        yield list(rows)
 
 
 def by_owner(
     packed: DataFrame, n_buckets: int, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """Apply ``run`` to the rows of each partition after dealing them out by ``bucket``."""
-    return packed.repartition(n_buckets, F.col("bucket")).mapInArrow(run, schema)
+    """Apply ``run`` to the rows of each partition after dealing them out by ``bucket``, one bucket after another."""
+    return packed.repartition(n_buckets, F.col("bucket")).sortWithinPartitions("bucket").mapInArrow(run, schema)

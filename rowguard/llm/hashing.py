@@ -28,9 +28,12 @@ def powers(n: int) -> list[np.ndarray]:
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all bits."""
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
-    return x ^ (x >> np.uint64(33))
+    x = x ^ (x >> np.uint64(33))
+    x *= np.uint64(0xFF51AFD7ED558CCD)
+    x ^= x >> np.uint64(33)
+    x *= np.uint64(0xC4CEB9FE1A85EC53)
+    x ^= x >> np.uint64(33)
+    return x
 
 
 def span_hashes(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -41,6 +44,22 @@ def span_hashes(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.nd
     return mix((sums[end] - sums[begin]) * down[begin] + (end - begin).astype(np.uint64))
 
 
+def word_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the bytes ``data[begin[i]:end[i]]`` of every word, which don't overlap and are in order.
+
+    Each byte is mixed with its place in the word before all are added, so that
+    no pattern of bytes, however long, cancels out as it can in a polynomial.
+    """
+    if not len(begin):
+        return np.zeros(0, np.uint64)
+    place = np.arange(begin[0], len(data)) - np.repeat(begin, np.diff(np.append(begin, len(data))))
+    place <<= 8
+    place |= data[begin[0] :]
+    sums = np.zeros(len(place) + 1, np.uint64)
+    np.cumsum(mix(place.view(np.uint64) + np.uint64(1)), dtype=np.uint64, out=sums[1:])
+    return mix(sums[end - begin[0]] - sums[begin - begin[0]] + (end - begin).astype(np.uint64))
+
+
 class Words:
     """The words of some texts: hashes, and where each word and text lies."""
 
@@ -58,7 +77,7 @@ class Words:
         self.begin = np.flatnonzero(inside & (np.append(True, gap[:-2]) | fresh[:-1])) if len(data) else np.zeros(0, np.int64)
         self.end = np.flatnonzero(inside & (gap[1:] | fresh[1:])) + 1 if len(data) else np.zeros(0, np.int64)
         self.offsets = np.searchsorted(self.begin, edges)  # words before each text
-        self.hashes = span_hashes((_LOWER[data] if lower else data).astype(np.uint64) + np.uint64(1), self.begin, self.end)
+        self.hashes = word_hashes(_LOWER[data] if lower else data, self.begin, self.end)
 
     def windows(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """(hash, first word) of every run of ``n`` words within a text."""

@@ -14,7 +14,6 @@ similar set, by the elements in which the two differ.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
@@ -24,13 +23,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowguard.llm.components import components, local_components, materialised
-from rowguard.llm.exchange import bound_batches, bucket_count, by_owner, byte_planes, free_names, from_planes, rows_of, split_by_bucket
+from rowguard.llm.exchange import bound_batches, bucket_count, buckets_of, by_owner, byte_planes, free_names, from_planes, rows_of, split_by_bucket
 from rowguard.llm.hashing import Words, mix, slices, span_hashes
 from rowguard.llm.ragged import span_positions, starts, take
 
 CLUSTER_ROWS = 512
 CLUSTER_ITEMS = 1 << 19
 ONE_TASK_EDGES = 1 << 20  # 16 MB of edges
+BUCKET_ITEMS = 1 << 24  # elements of sets whose lists share a bucket
 _HASH_BITS = 54
 _COUNTER_BITS = 20
 _COUNTER_PARTS = 16
@@ -219,11 +219,8 @@ def _postings(
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between sets in the same block of a list."""
-    held = defaultdict(list)
-    for row in rows_of(batches):
-        held[row["bucket"]].append(row)
-    for bucket, rows in held.items():
-        if bucket < 0:
+    for rows in buckets_of(batches):
+        if rows[0]["bucket"] < 0:
             a, b = (np.concatenate([np.frombuffer(r[name], np.int64) for r in rows]) for name in ("keys", "nodes"))
         else:
             whole = lambda name, kind: np.concatenate([from_planes(r[name], kind) for r in rows])
@@ -393,13 +390,13 @@ def _grouped(docs: DataFrame, n_words: int, num: int, den: int) -> DataFrame:
     """(doc_id, text_key, n_shingles, component) of every row; rows without a set have no component."""
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     bound_batches(docs.sparkSession)
-    n_buckets = bucket_count(docs)
     sized = materialised(
         rows.withColumn("text_key", F.xxhash64("text")).mapInArrow(
             partial(_describe, n=n_words), "doc_id bigint, text_key bigint, n_shingles bigint, node bigint"
         ),
         "near-copies",
     )
+    n_buckets = bucket_count(docs.sparkSession, sized.agg(F.sum("n_shingles")).first()[0] or 0, BUCKET_ITEMS)
     ranks = item_ranks(rows.select("text"), n_words)
     postings = rows.select("text").mapInArrow(
         partial(_postings, n=n_words, num=num, den=den, n_buckets=n_buckets, ranks=ranks, long_power=LONG_POWER), POSTINGS

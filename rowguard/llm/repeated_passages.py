@@ -13,7 +13,6 @@ more than one entry a chunk. Touching windows join to the maximal repeats.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
@@ -23,13 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowguard.llm.components import materialised
-from rowguard.llm.exchange import bound_batches, bucket_count, by_owner, byte_planes, from_planes, rows_of, split_by_bucket
+from rowguard.llm.exchange import bound_batches, bucket_count, buckets_of, by_owner, byte_planes, from_planes, rows_of, split_by_bucket
 from rowguard.llm.hashing import Words, slices
 from rowguard.llm.ragged import binary_column, span_positions, starts
 
 CHUNK = "chunk bigint, doc_ids binary, texts binary"
 PACKED = "bucket int, chunk bigint, keys binary, places binary, more binary"
 PLACES = "chunk bigint, places binary"
+BUCKET_BYTES = 64 << 20  # text whose windows share a bucket
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -96,13 +96,6 @@ def _probes(batches: Iterator[pa.RecordBatch], block: int, n_buckets: int) -> It
             yield _packed(out)
 
 
-def _by_bucket(batches: Iterator[pa.RecordBatch]) -> list[list[dict]]:
-    held = defaultdict(list)
-    for row in rows_of(batches):
-        held[row["bucket"]].append(row)
-    return list(held.values())
-
-
 def _chosen(rows: list[dict], lengths: list[int], hit: np.ndarray) -> Iterator[pa.RecordBatch]:
     edges = starts(np.array(lengths))
     for k, row in enumerate(rows):
@@ -114,7 +107,7 @@ def _chosen(rows: list[dict], lengths: list[int], hit: np.ndarray) -> Iterator[p
 
 def _hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Places of the windows whose words are a block of the index and stand somewhere else too."""
-    for rows in _by_bucket(batches):
+    for rows in buckets_of(batches):
         keys = [np.frombuffer(r["keys"], np.uint32) for r in rows]
         lengths = list(map(len, keys))
         bits = [np.frombuffer(r["more"], np.uint8).reshape(2, -1) for r in rows]
@@ -157,7 +150,7 @@ def _extended(batches: Iterator[pa.RecordBatch], block: int, length: int, n_buck
 
 def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Places of the windows that a document with a smaller id than all of their chunk has too."""
-    for rows in _by_bucket(batches):
+    for rows in buckets_of(batches):
         keys = [np.frombuffer(r["keys"], np.uint64) for r in rows]
         lengths = list(map(len, keys))
         keys, owner = np.concatenate(keys), np.concatenate([from_planes(r["more"], np.int64) for r in rows])
@@ -212,9 +205,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, chunk_bytes: int
     others, and rows with the same one don't take words from each other.
     """
     bound_batches(docs.sparkSession)
-    block, n_buckets = (length + 1) // 2, bucket_count(docs)
+    block = (length + 1) // 2
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     chunks = materialised(rows.mapInArrow(partial(_chunks, size=chunk_bytes), CHUNK), "passages")
+    n_buckets = bucket_count(docs.sparkSession, chunks.count() * chunk_bytes, BUCKET_BYTES)
 
     def with_places(places: DataFrame, how: str) -> DataFrame:
         return chunks.join(places.groupBy("chunk").agg(F.collect_list("places").alias("found")), "chunk", how)

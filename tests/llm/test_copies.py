@@ -7,6 +7,7 @@ from collections import Counter
 from functools import partial
 
 from rowguard.llm import near_copies as near
+from rowguard.llm import repeated_passages
 from rowguard.llm.exact_copies import directory, drop_exact_copies, exact_copies
 from rowguard.llm.repeated_passages import CHUNK, PACKED, _chunks, _extended, _probes, remove_repeated_passages
 
@@ -111,6 +112,26 @@ def test_a_chunk_sends_a_common_passage_once(spark):
     assert remove_repeated_passages(rows).where("n_removed = 60").count() == 299
 
 
+def test_patterned_words_are_told_apart(spark):
+    """Two made-up words of 4096 letters that every polynomial modulo a power of two gives the same hash."""
+    bits = [k.bit_count() % 2 for k in range(4096)]
+    one, other = ("".join("ab"[b ^ flip] for b in bits) for flip in (0, 1))
+    rows = [(1, " ".join([one] * 60)), (2, " ".join([other] * 60)), (3, " ".join([one] * 60))]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.doc_id: r.component_id for r in near.near_copies(table).collect()} == {1: 1, 2: 2, 3: 1}
+    assert {r.doc_id: r.n_removed for r in remove_repeated_passages(table).collect()} == {1: 0, 2: 0, 3: 60}
+
+
+def test_many_small_buckets_give_the_same_result(docs, monkeypatch):
+    runs = []
+    for size in (None, 1 << 10):
+        if size:
+            monkeypatch.setattr(near, "BUCKET_ITEMS", size)
+            monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", size << 6)
+        runs.append([Counter(tuple(r) for r in run(docs).collect()) for run in (near.near_copies, remove_repeated_passages)])
+    assert runs[0] == runs[1]
+
+
 def test_no_documents(spark, no_docs):
     assert exact_copies(spark, no_docs).count() == 0
     assert near.near_copies(no_docs).count() == 0
