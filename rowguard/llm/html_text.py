@@ -33,6 +33,7 @@ IMPLIED_ENDS = {
     "tr": ({"tr", "td", "th", "caption"}, {"table"}),
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
+    "thead": ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}),
     "tbody": ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}),
     "option": ({"option"}, {"select"}),
@@ -40,8 +41,13 @@ IMPLIED_ENDS = {
 }
 MAX_DEPTH = 200
 MAX_COLUMN = 80
+MAX_INDENT = 1000
+ROW_GROUPS = frozenset(["thead", "tbody", "tfoot"])
+CELLS = frozenset(["td", "th"])
+CHOICES = frozenset(["option", "optgroup"])
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
+_NUMBER = re.compile(r"[ \t\n\r\f]*([+-]?[0-9]{1,9})")
 
 
 class Element:
@@ -54,6 +60,11 @@ class Element:
         a = self.attributes
         return not (self.tag in HIDDEN or a and ("hidden" in a or _INVISIBLE.search(a.get("style") or "")))
 
+    def number(self, name: str, default: int) -> int:
+        """An attribute's whole number, or ``default`` without one."""
+        found = _NUMBER.match(self.attributes.get(name) or "")
+        return int(found[1]) if found else default
+
 
 class TreeBuilder(HTMLParser):
     """Elements and texts as a tree, with the end tags that authors leave out."""
@@ -173,6 +184,10 @@ class Layout:
         tag = element.tag
         if tag == "br":
             self.end_line()
+        elif tag in CHOICES:
+            self.end_line()
+            self.walk(element)
+            self.end_line()
         elif tag not in BLOCKS:
             self.walk(element)
         else:
@@ -197,47 +212,100 @@ class Layout:
             self.add([(mark if not k else " " * len(mark)) + line if line else "" for k, line in enumerate(lines)])
 
     def list(self, element: Element) -> None:
-        number = 0
+        number = element.number("start", 1)
         for child in element.children:
             if isinstance(child, str):
                 self.words.append(child)
             elif child.visible():
                 self.end_line()
                 if child.tag == "li":
-                    number += 1
+                    number = child.number("value", number)
                     self.item(f"{number}. " if element.tag == "ol" else "- ", child)
+                    number += 1
                 else:
                     self.element(child)
 
-    def table(self, element: Element) -> None:
-        """Rows as lines, their cells padded to the width of the column, up to ``MAX_COLUMN`` characters."""
-        rows: list[list[list[str]]] = []
-        todo = element.children[::-1]
-        while todo:
-            child = todo.pop()
+    def rows(self, children: list[Element | str]) -> list[list[Element]]:
+        """The cells of every row among the children of a table or row group; other content joins the text before the table.
+
+        Cells outside a row make up one with those next to them.
+        """
+        rows, loose = [], None
+        for child in children:
             if isinstance(child, str):
                 self.words.append(child)
             elif not child.visible():
                 continue
-            elif child.tag in ("thead", "tbody", "tfoot"):
-                todo += child.children[::-1]
+            elif child.tag in CELLS:
+                if loose is None:
+                    rows.append(loose := [])
+                loose.append(child)
             elif child.tag == "tr":
-                loose = [x for x in child.children if isinstance(x, str) and x.strip()]
-                self.words += loose
-                rows.append([self.inner(x) for x in child.children if isinstance(x, Element) and x.visible()])
-            elif child.tag in ("td", "th"):
-                rows.append([self.inner(child)])
+                loose = None
+                self.words += [x for x in child.children if isinstance(x, str)]
+                rows.append([x for x in child.children if isinstance(x, Element) and x.visible()])
             else:
                 self.element(child)
+        return rows
+
+    def table(self, element: Element) -> None:
+        """Rows as lines in which the cells of a column begin at the same place.
+
+        Cells that span columns or rows keep them free. A column is as wide as its
+        widest cell, up to ``MAX_COLUMN`` characters, and begins ``MAX_INDENT``
+        characters into the line at most; longer cells push back the rest of theirs.
+        """
+        groups: list[list[Element | str]] = []
+        own = None  # what stands in the table itself
+        for child in element.children:
+            if isinstance(child, Element) and child.tag in ROW_GROUPS:
+                own = None
+                if child.visible():
+                    groups.append(child.children)
+            else:
+                if own is None:
+                    groups.append(own := [])
+                own.append(child)
+        placed = [row for group in groups for row in _placed(self.rows(group))]
+        rows = [[(begin, end, self.inner(cell)) for begin, end, cell in row] for row in placed]
         self.end_line()
-        widths: dict[int, int] = {}
-        for row in rows:
-            for k, cell in enumerate(row):
-                widths[k] = max(widths.get(k, 0), min(MAX_COLUMN, max(map(len, cell), default=0)))
+        indent = _indents([(begin, end, max(map(len, lines), default=0)) for row in rows for begin, end, lines in row])
         for row in rows:
-            for n in range(max(map(len, row), default=0)):
-                cells = [(cell[n] if n < len(cell) else "").ljust(widths[k]) for k, cell in enumerate(row)]
-                self.add(["  ".join(cells).rstrip()])
+            for n in range(max((len(lines) for *_, lines in row), default=0)):
+                line = ""
+                for begin, _, lines in row:
+                    if n < len(lines) and lines[n]:
+                        line = (line + "  " if line else "").ljust(indent[begin]) + lines[n]
+                self.add([line])
+
+
+def _placed(rows: list[list[Element]]) -> Iterator[list[tuple[int, int, Element]]]:
+    """(first column, column after the last, cell) of every row's cells, beside those that reach down from rows above."""
+    held: dict[int, tuple[int, int]] = {}  # first column of a cell: the column after it, the row after it
+    for number, row in enumerate(rows):
+        at, out = 0, []
+        for cell in row:
+            while at in held and held[at][1] > number:
+                at = held[at][0]
+            end = at + min(max(cell.number("colspan", 1), 1), 1000)
+            height = cell.number("rowspan", 1)
+            held[at] = end, number + height if height > 0 else len(rows)
+            out.append((at, end, cell))
+            at = end
+        yield out
+
+
+def _indents(cells: list[tuple[int, int, int]]) -> dict[int, int]:
+    """Where each column begins, two characters after every cell that ends before it; ``cells`` have first column, end and width."""
+    indent, reach, k = {}, 0, 0
+    ending = sorted(cells, key=lambda cell: cell[1])
+    for column in sorted({begin for begin, *_ in cells}):
+        while k < len(ending) and ending[k][1] <= column:
+            begin, _, width = ending[k]
+            reach = max(reach, indent[begin] + min(width, MAX_COLUMN) + 2)
+            k += 1
+        indent[column] = min(reach, MAX_INDENT)
+    return indent
 
 
 def _texts(element: Element) -> Iterator[str]:

@@ -93,6 +93,24 @@ def test_page_layout(spark):
     assert visible_text(rows).count() == 3
 
 
+def test_cells_line_up():
+    assert render("<table><td>a<td>b<tr><td>long<td>c</table>") == "a     b\nlong  c"
+    spans = """<table><tr><th rowspan=2>Year<th colspan=2>Sold<th>All<tr><th>East<th>West<th>
+    <tr><td>2001<td>1<td>2<td>3<tbody><tr><td rowspan=0>2002<td>4<td><td>4<tr><td>5</table>"""
+    assert render(spans) == "Year  Sold        All\n      East  West\n2001  1     2     3\n2002  4           4\n      5"
+    assert render(f"<table><tr><td>{'x' * 90}<td>b<td>c<tr><td>a<td>b<td>c</table>").split("\n") == [
+        "x" * 90 + "  b  c", "a" + " " * 81 + "b  c",
+    ]
+    assert render("<table><tr><td colspan=99999999999999>a<td rowspan=x>b</table>") == "a  b"
+    assert render("<table>" + "<td rowspan=9 colspan=900>a" * 900 + "<tr><td>b</table>").endswith("b")
+    assert render("x<table></table>y") == "x\n\ny"
+
+
+def test_numbered_items_and_choices():
+    assert render("<ol start=3><li>a<li value=7>b<li>c</ol>") == "3. a\n7. b\n8. c"
+    assert render("<select><option>a<option>b</select>") == "a\nb"
+
+
 def test_page_without_head_end_or_body():
     assert render("<head><title>no</title>\n<meta name=x>a <a href=x>b</a><br>c") == "a b\nc"
     assert render("<head><style>no</style><a href=x>b</a> c") == "b c"
