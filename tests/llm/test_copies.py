@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from functools import partial
 
+from rowguard.llm import exact_copies as exact
 from rowguard.llm import near_copies as near
 from rowguard.llm import repeated_passages
 from rowguard.llm.exact_copies import directory, drop_exact_copies, exact_copies
@@ -39,6 +40,17 @@ def test_directory_splits_only_full_buckets():
     depth, slots = directory({0: 5, 1: 5, 40_000: 3}, 8)
     assert depth == 16 and slots[0] != slots[1] and slots[40_000] == slots[65_535]
     assert directory({7: 100}, 1000) == (0, [0])
+    assert directory({0: 3, 1: 3, 2: 1}, 3, bits=2) == (2, [0, 1, 2, 2])
+
+
+def test_lookups_go_through_the_directory(spark, docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact, "COUNTED_BITS", 1)
+    exact.write_index(docs, f"{tmp_path}/index", bucket_keys=20)
+    depth, slots = spark.read.parquet(f"{tmp_path}/index/directory").first()
+    sizes = {r.bucket: r["count"] for r in spark.read.parquet(f"{tmp_path}/index/buckets").groupBy("bucket").count().collect()}
+    assert len(slots) == 1 << depth > 1 and set(slots) >= set(sizes) and max(sizes.values()) <= 20
+    key = lambda rows: sorted(map(str, rows))
+    assert key(exact.find_copies(docs, f"{tmp_path}/index").collect()) == key(exact_copies(spark, docs).collect())
 
 
 def _linked(rows, n, num, den):
