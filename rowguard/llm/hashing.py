@@ -55,8 +55,11 @@ def word_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndar
     place = np.arange(begin[0], len(data)) - np.repeat(begin, np.diff(np.append(begin, len(data))))
     place <<= 8
     place |= data[begin[0] :]
+    place += 1
     sums = np.zeros(len(place) + 1, np.uint64)
-    np.cumsum(mix(place.view(np.uint64) + np.uint64(1)), dtype=np.uint64, out=sums[1:])
+    for k in range(0, len(place), 1 << 14):  # some at a time, which stay in the processor's cache
+        sums[k + 1 : k + 1 + (1 << 14)] = mix(place[k : k + (1 << 14)].view(np.uint64))
+    np.cumsum(sums, out=sums)
     return mix(sums[end - begin[0]] - sums[begin - begin[0]] + (end - begin).astype(np.uint64))
 
 
