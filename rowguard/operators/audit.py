@@ -300,6 +300,13 @@ def runs(audit: DataFrame, gap_hours: int = 12) -> DataFrame:
     return w.select("old_batch_id", "window", number.cast("long").alias("batch_id"), F.col("first").alias("run_start"))
 
 
+def run_starts(audit: DataFrame, gap_hours: int = 12) -> list[dt.datetime]:
+    """When each run began, in order: one moment for each run, in UTC whatever the local time zone."""
+    starts = runs(audit, gap_hours).select("batch_id", F.unix_micros("run_start")).distinct().orderBy("batch_id")
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return [epoch + dt.timedelta(microseconds=micros) for _, micros in starts.collect()]
+
+
 def run_window(gap_hours: int = 12) -> Column:
     """The number of the time window that an audit row was written in."""
     return F.floor(F.unix_micros("fecha") / F.lit(gap_hours * 3_600_000_000))
@@ -323,6 +330,56 @@ def repaired(audit: DataFrame, gap_hours: int = 12) -> DataFrame:
     )
 
 
+def in_runs(audit: DataFrame, gap_hours: int = 12) -> DataFrame:
+    """The audit log's texts and times with the number of each row's run instead of its stored batch."""
+    rows = audit.select(*KEY4, "policy_name", "condiciones", "fecha", F.col("batch_id").alias("old_batch_id"))
+    rows = rows.withColumn("window", run_window(gap_hours))
+    return rows.join(runs(audit, gap_hours), ["old_batch_id", "window"]).drop("old_batch_id", "window", "run_start")
+
+
+def compacted(audit: DataFrame, gap_hours: int = 12) -> DataFrame:
+    """One row for each unbroken stretch of runs in which a policy kept its filter.
+
+    A policy's runs are gathered as numbers, one for each run at most, so its
+    filter text is shuffled once a task however many snapshots repeat it.
+    ``valid_to`` is the start of the run after the stretch, NULL while the policy stands.
+    """
+    from rowguard.functions import fingerprint
+
+    texts = [*KEY4, "policy_name", "condiciones"]
+    held = in_runs(audit, gap_hours).groupBy(*texts).agg(F.array_sort(F.collect_set("batch_id")).alias("held"))
+    held = held.withColumn("first_run", F.array_except("held", F.transform("held", lambda n: n + 1)))
+    held = held.withColumn("last_run", F.array_except("held", F.transform("held", lambda n: n - 1)))
+    stretches = held.select(*texts, F.inline(F.arrays_zip("first_run", "last_run")))
+    starts = runs(audit, gap_hours).select("batch_id", "run_start").distinct()
+    begun = starts.select(F.col("batch_id").alias("first_run"), F.col("run_start").alias("valid_from"))
+    ended = starts.select((F.col("batch_id") - 1).alias("last_run"), F.col("run_start").alias("valid_to"))
+    return stretches.join(begun, "first_run").join(ended, "last_run", "left").select(
+        *texts, fingerprint("proyecto", "dataset", "usuario", "condiciones").alias("hash_id"),
+        "first_run", "last_run", "valid_from", "valid_to",
+    )
+
+
+def policies_of_run(audit: DataFrame, run: int | None = None, gap_hours: int = 12) -> DataFrame:
+    """One policy for each table and grantee of a run (default: the last but one), with its fingerprint.
+
+    Of several rows the latest counts, then the greatest filter and name.
+    """
+    from rowguard.functions import fingerprint
+
+    rows = in_runs(audit, gap_hours)
+    if run is None:
+        last = F.broadcast(runs(audit, gap_hours).agg((F.max("batch_id") - 1).alias("batch_id")))
+        rows = rows.join(last, "batch_id", "left_semi")
+    else:
+        rows = rows.where(F.col("batch_id") == run)
+    newest = rows.groupBy(*KEY4).agg(F.max(F.struct("fecha", "condiciones", "policy_name")).alias("newest"))
+    return newest.select(
+        *KEY4, "newest.policy_name", "newest.condiciones",
+        fingerprint("proyecto", "dataset", "usuario", "newest.condiciones").alias("hash_id"),
+    )
+
+
 def latest_batch_policies(audit: DataFrame) -> DataFrame:
     """Distinct (key, grantee, name, filter) rows of the largest batch."""
     latest = F.broadcast(audit.agg(F.max("batch_id").alias("batch_id")))

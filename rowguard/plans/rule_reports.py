@@ -17,8 +17,10 @@ from rowguard.operators.compile import policy_name_collisions as _collisions
 from rowguard.operators.compile import policy_names as _policy_names
 from rowguard.operators.compile import table_access_summary as _table_summary
 from rowguard.operators.compile import widest_policies as _widest
+from rowguard.operators.simplify import simplify_policies
+from rowguard.plans.sync import compile_valid
 from rowguard.plans.warehouse import LEDGER, Warehouse
-from rowguard.schemas import RULE_TEXT
+from rowguard.schemas import KEY4, RULE_TEXT
 
 
 def rules_complete_key(spark: SparkSession, base_dir: str, version: int | None = None) -> DataFrame:
@@ -164,6 +166,14 @@ def sync_dry_run(spark: SparkSession, base_dir: str, version: int | None = None)
     return C.dry_run(w.catalog(), rules, compile_policies(rules, w.targets()))
 
 
+def policy_simplify(spark: SparkSession, base_dir: str, version: int | None = None) -> DataFrame:
+    """The policies that a sync of one rule version installs, without clauses that others cover."""
+    w = Warehouse(spark, base_dir)
+    rules = w.rules(version)
+    installed, _ = compile_valid(rules, w.targets())
+    return simplify_policies(rules).join(installed.select(*KEY4), KEY4, "left_semi")
+
+
 def quarantined_policies(spark: SparkSession, base_dir: str, version: int | None = None) -> DataFrame:
     """Policies a sync of one rule version leaves out, with each flagged atom and its reason."""
     from rowguard.plans.sync import quarantined_atoms

@@ -8,14 +8,17 @@ reports that count entries keep one row per entry_id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowguard.operators import access as X
 from rowguard.operators import audit as A
 from rowguard.operators.rules import rules_existing_tables, with_clauses, with_grantee
+from rowguard.operators.value_check import value_mismatches
 from rowguard.plans.sync import compile_valid
 from rowguard.plans.warehouse import BI_READER, DEMO_CUSTOMER, DEMO_ORDERS, DEMO_PART, LEDGER, Warehouse, plan_each
+from rowguard.session import new_state_dir
+from rowguard.sources.extracts import Extracts
 
 # A user the catalog gives no policy anywhere.
 NO_ACCESS_USER = "nadie.sin.acceso@corp.example"
@@ -344,6 +347,42 @@ def past_exposure_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ledger entries that each grantee could ever see under past runs, and which of them are closed now."""
     w = Warehouse(spark, base_dir)
     audit = w.audit()
-    starts = A.runs(audit).select("batch_id", "run_start").distinct().orderBy("batch_id").collect()
     filters = X.table_policies(A.repaired(audit), LEDGER).select("usuario", "condiciones", "batch_id")
-    return exposure(w.require(LEDGER), filters, [r.run_start for r in starts[1:]])
+    return exposure(w.require(LEDGER), filters, A.run_starts(audit)[1:])
+
+
+def refresh_extracts(store: Extracts, ledger: DataFrame, before: dict, now: dict, known: Column) -> DataFrame:
+    """Bring stored extracts from the filters ``before`` to those of ``now``; returns (usuario, entry_id, action).
+
+    ``known`` is true for entries that were there at the last refresh. Refreshing
+    again with the same arguments leaves every extract as it is.
+    """
+    changes = X.access_changes(ledger, before, now, known, store.key)
+    return store.changes(store.apply(changes)).select("usuario", F.col(f"row.{store.key}").alias(store.key), "action")
+
+
+def secure_extract_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The changes that bring every grantee's ledger extract from the last but one run's filters to the last's.
+
+    The extracts are first stored as the earlier run left them, with the entries
+    that had arrived before the last run, and the changes are then applied.
+    """
+    w = Warehouse(spark, base_dir)
+    ledger, audit = w.require(LEDGER), w.audit()
+    store = Extracts(spark, f"{new_state_dir(spark, 'extracts')}/ledger", ledger.schema, "entry_id")
+    starts = A.run_starts(audit)
+    if not starts:
+        return spark.createDataFrame([], "usuario string, entry_id bigint, action string")
+    policies = X.table_policies(A.in_runs(audit), LEDGER)
+    old, new = (X.grants_by_grantee(policies.where(F.col("batch_id") == n)) for n in (len(starts) - 1, len(starts)))
+    known = F.col("ingested_at") < A.ts_literal(starts[-1])
+    refresh_extracts(store, ledger.where(known), {}, old, F.lit(False))
+    return refresh_extracts(store, ledger, old, new, known)
+
+
+def rule_value_mismatches(spark: SparkSession, base_dir: str, version: int | None = None) -> DataFrame:
+    """Ledger values that a rule misses only by case, outer spaces or Unicode form, and the entries concerned."""
+    w = Warehouse(spark, base_dir)
+    p, d, t = LEDGER
+    rules = w.rules(version).where((F.col("Proyecto") == p) & (F.col("Dataset") == d) & (F.col("Tabla") == t))
+    return value_mismatches(w.require(LEDGER), rules, "entry_id")

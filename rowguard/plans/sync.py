@@ -33,8 +33,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from rowguard.operators import audit as A
 from rowguard.operators import catalog as C
 from rowguard.operators.compile import POLICY_COLUMNS, compile_policies
-from rowguard.operators.rules import atom_validation, rule_issues, with_grantee
-from rowguard.schemas import CATALOG, CHANGES, KEY4, POLICIES, RULES
+from rowguard.operators.rules import atom_validation, rule_issues, target_keys, with_grantee
+from rowguard.schemas import CATALOG, CHANGES, KEY3, KEY4, POLICIES, RULES
 from rowguard.session import ensure_utc
 from rowguard.sources.store import AuditLog, SnapshotTable, exists, read_text, write_text
 
@@ -202,10 +202,6 @@ def sync(
         run_id = run_id_for(run_ts, f"{rows_fingerprint(rules)}|{rows_fingerprint(targets)}|{options}")
     journal = state.journal(run_id)
 
-    def stop(step: str) -> None:
-        if stop_after == step:
-            raise SyncStopped(step)
-
     if strict:
         issues = rule_issues(rules, targets)
         if not issues.isEmpty():
@@ -222,7 +218,33 @@ def sync(
     staged = f"{journal}/attempt={_marked(state, run_id, 'policies')}"
     policies = spark.read.schema(COMPILED).parquet(f"{staged}/policies")
     quarantined = spark.read.schema(QUARANTINE).parquet(f"{staged}/quarantine")
-    stop("compile")
+    if stop_after == "compile":
+        raise SyncStopped("compile")
+    return _install(
+        state, run_id, rules if scope == "listed" else None, policies, quarantined, run_ts,
+        key=key, audit_status=audit_status, write_report=write_report, stop_after=stop_after,
+    )
+
+
+def _install(
+    state: SyncState,
+    run_id: str,
+    named: DataFrame | None,
+    policies: DataFrame,
+    quarantined: DataFrame,
+    run_ts: dt.datetime,
+    *,
+    key: str = "table_hash",
+    audit_status: bool = True,
+    write_report: bool = True,
+    stop_after: str | None = None,
+) -> SyncResult:
+    """Steps 4 to 6: put staged policies in place of those on the ``named`` tables (None: on all), and record them."""
+    spark = state.spark
+
+    def stop(step: str) -> None:
+        if stop_after == step:
+            raise SyncStopped(step)
 
     # 4: revoke and install as one new catalog snapshot. The snapshot the run
     # starts from is recorded first, so a restart rebuilds from the same one.
@@ -231,11 +253,11 @@ def sync(
     base = _marked(state, run_id, "catalog_base")
     before = state.policies(base)
     if not _done(state, run_id, "catalog"):
-        kept = C.kept_policies(before, rules) if scope == "listed" else before.limit(0)
+        kept = before.limit(0) if named is None else C.kept_policies(before, named)
         sid = state.catalog.write(C.install(kept, policies, A.ts_literal(run_ts)))
         state.quarantine.write(quarantined)
         _mark(state, run_id, "catalog", sid)
-    revoked = C.revoked_policies(before, rules) if scope == "listed" else before.select(*POLICIES.names)
+    revoked = before.select(*POLICIES.names) if named is None else C.revoked_policies(before, named)
     stop("catalog")
 
     if policies.isEmpty():
@@ -267,3 +289,39 @@ def sync(
         if written:
             report = state.report.read(written)
     return SyncResult(batch, report, revoked, quarantined)
+
+
+def roll_back(
+    state: SyncState,
+    targets: DataFrame,
+    run: int | None = None,
+    run_ts: dt.datetime | None = None,
+    run_id: str | None = None,
+) -> SyncResult:
+    """Reinstall the policies of an earlier run as a new batch, after a wrong sync.
+
+    Runs are numbered as in a repaired audit log; the default is the last but
+    one. Its policies on tables that still exist take the place of all policies
+    on the tables that it or the latest batch names. A run that does not exist,
+    or has no such table, changes nothing. As with a sync, calling again with the
+    same ``run_ts`` or ``run_id`` resumes a rollback that stopped.
+    """
+    spark = state.spark
+    ensure_utc(spark)
+    run_ts = run_ts or A.now_utc()
+    run_id = run_id or run_id_for(run_ts, f"rollback|{run}")
+    if not _done(state, run_id, "policies"):
+        attempt = uuid.uuid4().int % (1 << 62)
+        staged = f"{state.journal(run_id)}/attempt={attempt}"
+        audit = state.audit.read()
+        earlier = A.policies_of_run(audit, run)
+        named = earlier.select(*KEY3).unionByName(A.latest_batch_policies(audit).select(*KEY3)).distinct()
+        earlier.join(target_keys(targets), KEY3, "left_semi").select(*POLICY_COLUMNS).write.parquet(f"{staged}/policies")
+        named.write.parquet(f"{staged}/named")
+        _mark(state, run_id, "policies", attempt)
+    staged = f"{state.journal(run_id)}/attempt={_marked(state, run_id, 'policies')}"
+    policies = spark.read.schema(COMPILED).parquet(f"{staged}/policies")
+    nothing = spark.createDataFrame([], QUARANTINE)
+    if policies.isEmpty():
+        return SyncResult(None, spark.createDataFrame([], CHANGES), spark.createDataFrame([], POLICIES), nothing)
+    return _install(state, run_id, spark.read.parquet(f"{staged}/named"), policies, nothing, run_ts)

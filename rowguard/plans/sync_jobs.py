@@ -16,7 +16,7 @@ from rowguard.operators import audit as A
 from rowguard.operators import catalog as C
 from rowguard.operators.compile import compile_policies
 from rowguard.operators.decompile import policies_to_rules
-from rowguard.plans.sync import SyncState, SyncStopped, run_id_for, sync
+from rowguard.plans.sync import SyncState, SyncStopped, roll_back, run_id_for, sync
 from rowguard.plans.warehouse import Warehouse
 from rowguard.plans.upload_jobs import positions
 from rowguard.schemas import CHANGES, NEW, POLICIES, REMOVED, RULE_TEXT, RULES, UNCHANGED, USER_PREFIX
@@ -165,6 +165,21 @@ def audit_log_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def audit_log_compact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The audit log with one row for each period in which a policy kept its filter, as a new table."""
+    out = f"{new_state_dir(spark, 'audit_compact')}/periods"
+    A.compacted(Warehouse(spark, base_dir).audit()).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def policy_rollback(
+    spark: SparkSession, base_dir: str, run: int | None = None, run_ts: dt.datetime | None = None
+) -> DataFrame:
+    """Undo a wrong sync: an earlier run's policies as a new batch; returns what that changes."""
+    w = Warehouse(spark, base_dir)
+    return roll_back(_state(w, "rollback"), w.targets(), run, run_ts).report
+
+
 def policy_catalog_to_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """The installed policies as a rule file, hand-made ones included.
 
