@@ -3,12 +3,17 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
+
 from rowguard.llm import exact_copies as exact
 from rowguard.llm import near_copies as near
 from rowguard.llm import repeated_passages
+from rowguard.llm.components import materialised
 from rowguard.llm.exact_copies import directory, drop_exact_copies, exact_copies
 from rowguard.llm.repeated_passages import CHUNK, PACKED, _chunks, _extended, _probes, remove_repeated_passages
 
@@ -148,3 +153,31 @@ def test_no_documents(spark, no_docs):
     assert exact_copies(spark, no_docs).count() == 0
     assert near.near_copies(no_docs).count() == 0
     assert remove_repeated_passages(no_docs).count() == 0
+
+
+def _shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = disk.getAllFiles()
+    return {files.apply(k).getName() for k in range(files.size()) if files.apply(k).getName().startswith("shuffle_")}
+
+
+def test_written_steps_leave_no_shuffle_files(spark):
+    before = _shuffle_files(spark)
+    rows = materialised(spark.range(1000).repartition(4, "id"), "test")
+    deadline = time.time() + 20
+    while _shuffle_files(spark) - before and time.time() < deadline:
+        time.sleep(0.1)
+    assert not _shuffle_files(spark) - before
+    assert rows.count() == 1000
+
+
+def test_texts_without_a_candidate_are_not_sent():
+    texts = [f"{k} is a text of its own" for k in range(300)]
+    nodes = near.Sets(pa.array(texts), 3).nodes
+    marks = np.zeros(1 << near._MARK_BITS - 3, np.uint8)
+    for batch in near._set_marks([pa.RecordBatch.from_arrays([pa.array(nodes[:5])], ["node"])]):
+        for part, bits in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            size = len(bits)
+            marks[part * size : (part + 1) * size] = np.frombuffer(bits, np.uint8)
+    sent = near._nodes_with_text([pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])], 3, marks)
+    assert {t for batch in sent for t in batch.column(1).to_pylist()} == set(texts[:5])
