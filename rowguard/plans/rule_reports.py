@@ -21,6 +21,7 @@ from rowguard.operators.simplify import simplify_policies
 from rowguard.plans.sync import compile_valid
 from rowguard.plans.warehouse import LEDGER, Warehouse
 from rowguard.schemas import KEY4, RULE_TEXT
+from rowguard.session import case_sensitive
 
 
 def rules_complete_key(spark: SparkSession, base_dir: str, version: int | None = None) -> DataFrame:
@@ -29,8 +30,11 @@ def rules_complete_key(spark: SparkSession, base_dir: str, version: int | None =
 
 
 def grantee_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every grantee spelling in any rule version with its installed ``user:`` form."""
-    return R.grantee_normalize(Warehouse(spark, base_dir).all_rules())
+    """Every grantee spelling in any rule version with its installed ``user:`` form.
+
+    Two columns differ only by case, so a reader of the stored result has to be case-sensitive too.
+    """
+    return R.grantee_normalize(Warehouse(case_sensitive(spark), base_dir).all_rules())
 
 
 def rule_pairs(spark: SparkSession, base_dir: str, version: int | None = None) -> DataFrame:

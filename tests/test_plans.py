@@ -44,3 +44,13 @@ def test_audit_batches_are_pruned(spark, sf01):
 def test_compile_reads_one_version_and_broadcasts_the_catalog(spark, sf01):
     plan = plan_of(RR.policy_compile(spark, sf01))
     assert "EqualTo(version," in plan and "BroadcastHashJoin" in plan
+
+
+@pytest.mark.parametrize("job", [RR.grantee_normalize])
+def test_columns_that_differ_by_case_can_be_stored(spark, sf01, tmp_path, job):
+    df = job(spark, sf01)
+    df.write.parquet(f"{tmp_path}/out")
+    stored = df.sparkSession.read.parquet(f"{tmp_path}/out")
+    assert stored.columns == df.columns and {"Usuario", "usuario"} <= set(stored.columns)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, df.collect()))
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
