@@ -75,8 +75,11 @@ def policy_compile(spark: SparkSession, base_dir: str, version: int | None = Non
 
 
 def policy_compile_raw_grouping(spark: SparkSession, base_dir: str, version: int | None = None) -> DataFrame:
-    """Compile grouping by the raw grantee spelling, prefixing afterwards."""
-    w = Warehouse(spark, base_dir)
+    """Compile grouping by the raw grantee spelling, prefixing afterwards.
+
+    Two columns differ only by case, so a reader of the stored result has to be case-sensitive too.
+    """
+    w = Warehouse(case_sensitive(spark), base_dir)
     c = compile_policies(w.rules(version), w.targets(), raw_grouping=True)
     return c.select(
         "proyecto", "dataset", "tabla", F.col("raw_usuario").alias("Usuario"), "usuario",

@@ -46,7 +46,7 @@ def test_compile_reads_one_version_and_broadcasts_the_catalog(spark, sf01):
     assert "EqualTo(version," in plan and "BroadcastHashJoin" in plan
 
 
-@pytest.mark.parametrize("job", [RR.grantee_normalize])
+@pytest.mark.parametrize("job", [RR.grantee_normalize, RR.policy_compile_raw_grouping])
 def test_columns_that_differ_by_case_can_be_stored(spark, sf01, tmp_path, job):
     df = job(spark, sf01)
     df.write.parquet(f"{tmp_path}/out")
