@@ -7,6 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from rowguard.operators import matching
 from rowguard.operators.matching import Matcher, bits, matched_totals
 from rowguard.plans.secure_reports import rule_effects
 
