@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from rowguard.operators import matching
-from rowguard.operators.matching import Matcher, bits, matched_totals
+from rowguard.operators.matching import Matcher, bits, distinct_values, matched_totals
 from rowguard.plans.secure_reports import rule_effects
 
 SCHEMA = "k int, a string, b string, x double, day timestamp"
