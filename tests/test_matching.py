@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from rowguard.operators import matching
-from rowguard.operators.matching import Matcher, bits, distinct_values, matched_totals
+from rowguard.operators.matching import Matcher, bits, distinct_values, matched_totals, ranked_values
 from rowguard.plans.secure_reports import rule_effects
 
 SCHEMA = "k int, a string, b string, x double, day timestamp"
@@ -49,3 +49,31 @@ def test_effects_of_thousands_of_rules(spark):
     assert len(Matcher(df, [[c] for c in clauses]).tests) == 100
     got = {r.rule_seq: (r.granted, r.only_here) for r in rule_effects(df, rules, "k").collect()}
     assert got == {k: (holds[k].sum(), (holds[k] & alone[k % 7]).sum()) for k in range(5000)}
+
+
+def _small_batches(spark):
+    """Batches of a few rows, so that one value's rows come in several."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "7")
+    return lambda: spark.conf.set(name, before)
+
+
+def test_distinct_values_and_ranks(spark, monkeypatch):
+    df = _table(spark, 700).withColumn("x", F.col("k") % 211 + 0.5).unionByName(_table(spark, 9).withColumn("x", F.col("k") % 211 + 0.5))
+    filters = ["(a = 'AR') OR (k < 30)", "b = 'v1'", "a IS NULL", "k < 0", "k >= 0"]
+    restore = _small_batches(spark)
+    monkeypatch.setattr(matching, "GATHERED", 50)
+    try:
+        matcher = Matcher(df, [[t] for t in filters])
+        values = {r.number: r.n for r in distinct_values(df, matcher, "b").collect()}
+        ranks = {r.number: r for r in ranked_values(matcher.rows(df, "x", key="k"), matcher, "x", [0.5, 0.95]).collect()}
+    finally:
+        restore()
+    for number, text in enumerate(filters):
+        own = df.where(text)
+        assert values[number] == own.select("b").distinct().count()
+        x = sorted(r.x for r in own.select("k", "x").distinct().collect())
+        assert (number in ranks) == bool(x)
+        if x:
+            assert tuple(ranks[number]) == (number, len(x), x[-(-len(x) // 2) - 1], x[-(-len(x) * 95 // 100) - 1])
