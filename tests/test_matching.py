@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from rowguard.operators import matching
-from rowguard.operators.matching import Matcher, bits, distinct_values, matched_totals, ranked_values
+from rowguard.operators.matching import Matcher, bits, distinct_values, matched_totals, ranked_values, shortest_filters
 from rowguard.plans.secure_reports import rule_effects
 
 SCHEMA = "k int, a string, b string, x double, day timestamp"
@@ -77,3 +77,15 @@ def test_distinct_values_and_ranks(spark, monkeypatch):
         assert (number in ranks) == bool(x)
         if x:
             assert tuple(ranks[number]) == (number, len(x), x[-(-len(x) // 2) - 1], x[-(-len(x) * 95 // 100) - 1])
+
+
+def test_few_filters_for_many(spark):
+    df = _table(spark)
+    many = [f"(b = 'v{k}' AND x > {k % 3}) OR (b = 'v{k}' AND a = 'ar' AND x > 0)" for k in range(3, 2000)]
+    many += ["(a = 'AR')", "(a = 'AR' AND x > 0)", "(a = 'ñ' AND b = 'v1')", "k = 5 OR k = 6", "(a = 'UY ') OR (nope = 1)", "(a = 'ar' AND k < 100)"]
+    few = shortest_filters(df, many)
+    assert len(few) <= 8
+    holds = "a = 'AR' OR (a = 'ñ' AND b = 'v1') OR k IN (5, 6) OR (a = 'ar' AND k < 100)"
+    holds += " OR (b NOT IN ('v0', 'v1', 'v2') AND (x > substr(b, 2) % 3 OR (a = 'ar' AND x > 0)))"
+    assert df.where(" OR ".join(f"({t})" for t in few)).exceptAll(df.where(holds)).isEmpty()
+    assert df.where(holds).exceptAll(df.where(" OR ".join(f"({t})" for t in few))).isEmpty()
