@@ -12,6 +12,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from rowguard.operators import audit as A
+from rowguard.operators.matching import access_changes
 from rowguard.operators.simplify import simplify_policies
 from rowguard.operators.value_check import condition_texts, value_mismatches
 from rowguard.plans.secure_reports import refresh_extracts
@@ -174,3 +175,14 @@ def test_extracts_follow_filters_and_arrivals(spark):
             assert Counter(map(tuple, store.read().collect())) == Counter(want)
         assert {tuple(r) for r in store.read("user:a").collect()} == {r for r in want if r[0] == "user:a"}
         held, before, known = want, now, day
+
+
+def test_many_grantees_add_no_expressions(spark):
+    table = spark.createDataFrame([(k, f"C{k % 200}") for k in range(600)] * 2, "entry_id bigint, country string")
+    filters = lambda shift: {f"g{k}": [f"country = 'C{k + shift}'"] for k in range(200)}
+    changes = access_changes(table, filters(0), filters(1), F.col("entry_id") < 400, "entry_id")
+    assert "country" in changes.schema["row"].dataType.names and "= C" not in changes._jdf.queryExecution().analyzed().toString()
+    had = {(f"g{k % 200}", k, "remove") for k in range(400)}
+    has = {(f"g{k % 200 - 1}", k, "add") for k in range(600) if k % 200}
+    assert Counter((r.usuario, r.row.entry_id, r.action) for r in changes.collect()) == Counter(had | has)
+    assert access_changes(table, {}, {}, F.lit(True), "entry_id").isEmpty()
