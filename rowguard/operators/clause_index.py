@@ -1,77 +1,100 @@
 """Which grantees see how many rows, through an index of rules by the value they ask for.
 
 Large rule sets mostly grant single values: ``customer = 17``, perhaps with a few
-more conditions that many rules share. Testing every rule on every row then costs
-rules times rows. Here such rules form an index by column and value, which rows are
-joined with. Rules of any other form are tested as they are.
+more comparisons. Testing every rule on every row then costs rules times rows. Here
+such rules form an index by column and value, which rows are joined with, and their
+other comparisons are tested on the rows that they meet. Rules of any other form are
+tested as they are.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, ShortType, StringType
+from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, ShortType, StringType
 
 from rowguard.operators.access import check_filters
 
 # An atom that compares a column with one value, and so means the same within any AND.
-_COMPARISON = r"^[A-Za-z_]\w* (=|<|<=|>|>=|<>) ('[^'\\]*'|-?\d+(\.\d+)?)\z"
-_EQUALS_TEXT = r"^([A-Za-z_]\w*) = '([^'\\]*)'\z"
-_EQUALS_NUMBER = r"^([A-Za-z_]\w*) = (-?\d{1,18})\z"
+_TEXT = r"^([A-Za-z_]\w*) (=|<|<=|>|>=|<>) '([^'\\]*)'\z"
+_NUMBER = r"^([A-Za-z_]\w*) (=|<|<=|>|>=|<>) (-?\d{1,18}(?:\.\d{1,9})?)\z"
+_WHOLE = r"^-?\d+\z"
+# Holds every whole number of a column and every number of such an atom.
+_EXACT = "decimal(28,9)"
 
 
-def _asks_for_value(atom: Column, texts: list[str], numbers: list[str]) -> Column:
-    """Whether an atom asks for one value of a column whose type its literal has."""
-    column = lambda pattern: F.lower(F.regexp_extract(atom, pattern, 1))
-    return column(_EQUALS_TEXT).isin(texts) | column(_EQUALS_NUMBER).isin(numbers)
+def _columns(df: DataFrame, *kinds: type) -> list[str]:
+    return [f.name.lower() for f in df.schema.fields if type(f.dataType) in kinds]
 
 
 def indexed_rules(rules: DataFrame, df: DataFrame) -> DataFrame:
-    """(usuario, column, value, rest, clause) of rules with ``atoms`` and ``clause``.
+    """(usuario, column, value, comparisons) of rules with ``atoms`` and ``clause``.
 
     ``column`` and ``value`` are those of the first atom that asks for one value
-    of a text or whole-number column of ``df``, and ``rest`` the other atoms. They
-    are NULL, and ``rest`` is the clause, if there is none or if another atom could
-    reach beyond its place in the AND.
+    of a text or whole-number column of ``df``, and ``comparisons`` are all atoms in
+    parts. If there is no such atom, or another one is no comparison that fits its
+    column, ``column`` is empty and ``value`` is the clause.
     """
-    kinds = {f.name.lower(): type(f.dataType) for f in df.schema.fields}
-    texts = [c for c, kind in kinds.items() if kind is StringType] or [""]
-    numbers = [c for c, kind in kinds.items() if kind in (ShortType, IntegerType, LongType)] or [""]
-    asks = F.filter("atoms", lambda a: _asks_for_value(a, texts, numbers))
-    atom = F.when(F.forall("atoms", lambda a: a.rlike(_COMPARISON)), F.try_element_at(asks, F.lit(1)))
-    rest = F.array_join(F.array_except("atoms", F.array("atom")), " AND ")
-    value = F.regexp_extract("atom", r"^\w+ = '?([^']*)'?\z", 1)
-    number = F.regexp_extract("atom", _EQUALS_NUMBER, 2).cast("bigint").cast("string")
-    return rules.withColumn("atom", atom).select(
+    texts, whole = _columns(df, StringType), _columns(df, ShortType, IntegerType, LongType)
+    numbers = whole + _columns(df, FloatType, DoubleType)
+
+    def parts(atom: Column) -> Column:
+        text = F.lower(F.regexp_extract(atom, _TEXT, 1)).isin(texts)
+        number = F.lower(F.regexp_extract(atom, _NUMBER, 1)).isin(numbers)
+        part = lambda k: F.when(text, F.regexp_extract(atom, _TEXT, k)).when(number, F.regexp_extract(atom, _NUMBER, k))
+        return F.struct(F.lower(part(1)).alias("column"), part(2).alias("operator"), part(3).alias("value"))
+
+    asks = lambda c: (c["operator"] == "=") & (c["column"].isin(texts) | c["column"].isin(whole) & c["value"].rlike(_WHOLE))
+    compared = rules.select("usuario", "clause", F.transform("atoms", parts).alias("comparisons"))
+    first = F.when(F.forall("comparisons", lambda c: c["column"].isNotNull()), F.try_element_at(F.filter("comparisons", asks), F.lit(1)))
+    value = F.when(F.col("first.column").isin(whole), F.col("first.value").try_cast("bigint").cast("string")).otherwise(F.col("first.value"))
+    return compared.withColumn("first", first).select(
         "usuario",
-        F.lower(F.regexp_extract("atom", r"^\w+", 0)).alias("column"),
-        F.when(F.col("atom").rlike(_EQUALS_NUMBER), number).otherwise(value).alias("value"),
-        F.when(F.col("atom").isNull(), F.col("clause")).otherwise(F.nullif(rest, F.lit(""))).alias("rest"),
-        "clause",
+        F.coalesce("first.column", F.lit("")).alias("column"),
+        F.when(F.col("first").isNull(), F.col("clause")).otherwise(value).alias("value"),
+        F.when(F.col("first").isNotNull(), F.col("comparisons")).alias("comparisons"),
+    )
+
+
+def _holds(df: DataFrame, comparison: Column) -> Column:
+    """Whether a comparison of an indexed rule is true for ``row``."""
+    operator, value = comparison["operator"], comparison["value"]
+    order = F.lit(None).cast("int")
+    for kinds, kind in (((StringType,), "string"), ((ShortType, IntegerType, LongType), _EXACT), ((FloatType, DoubleType), "double")):
+        own = F.lit(None).cast(kind)
+        for c in _columns(df, *kinds):
+            own = F.when(comparison["column"] == c, F.col("row")[c].cast(kind)).otherwise(own)
+        asked = value.try_cast(kind)
+        order = F.coalesce(order, F.when(own < asked, -1).when(own == asked, 0).when(own > asked, 1))
+    return (
+        F.when(operator == "=", order == 0).when(operator == "<>", order != 0).when(operator == "<", order < 0)
+        .when(operator == "<=", order <= 0).when(operator == ">", order > 0).otherwise(order >= 0)
     )
 
 
 def visible_by_index(df: DataFrame, rules: DataFrame) -> DataFrame:
     """(usuario, visible): how many rows of ``df`` at least one rule of each grantee is true for.
 
-    ``rules`` has usuario, atoms and clause. Rows are counted by the values and
-    conditions that rules ask about before they meet the rules, so equal rows are
-    joined once. The driver gets each different further condition, not the rules.
+    ``rules`` has usuario, atoms and clause. The driver gets the different clauses
+    that have no place in the index, if any, and no others.
     """
-    indexed = indexed_rules(rules.where("clause is not null"), df).distinct()
-    rests = [r[0] for r in indexed.where("rest is not null").select("rest").distinct().orderBy("rest").collect()]
-    verdict = check_filters(df, rests)
-    columns = [r[0] for r in indexed.where("column is not null").select("column").distinct().orderBy("column").collect()]
-    met = F.array_compact(F.array(*[F.when(F.expr(t), F.lit(t)) for t in rests if verdict[t] is None]).cast("array<string>"))
-    values = [F.col(c).cast("string").alias(f"value_{k}") for k, c in enumerate(columns)]
-    names = [f"value_{k}" for k in range(len(columns))]
-    kinds = df.select(*values, met.alias("met")).groupBy(*names, "met").agg(F.count(F.lit(1)).alias("n"))
-    open_ = indexed.where("column is null").select("usuario", "rest")
-    seen = kinds.withColumn("rest", F.explode("met")).join(open_, "rest").select("usuario", *names, "met", "n")
-    for k, column in enumerate(columns):
-        own = indexed.where(F.col("column") == column).select("usuario", F.col("value").alias(f"value_{k}"), "rest")
-        pairs = kinds.join(own, f"value_{k}").where(F.col("rest").isNull() | F.array_contains("met", F.col("rest")))
-        seen = seen.unionByName(pairs.select("usuario", *names, "met", "n"))
-    counts = seen.distinct().groupBy("usuario").agg(F.sum("n").alias("visible"))
-    everyone = rules.where("clause is not null").select("usuario").distinct()
+    rules = rules.where("clause is not null")
+    indexed = indexed_rules(rules, df).distinct()
+    others = indexed.where("column = ''").select("value").distinct()
+    texts = [] if others.isEmpty() else [r[0] for r in others.collect()]
+    verdict = check_filters(df, texts)
+    met = [F.struct(F.lit("").alias("column"), F.when(F.expr(t), F.lit(t)).alias("value")) for t in sorted(texts) if verdict[t] is None]
+    values = [
+        F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").cast("string").alias("value"))
+        for c in _columns(df, StringType, ShortType, IntegerType, LongType)
+    ]
+    compared = _columns(df, StringType, ShortType, IntegerType, LongType, FloatType, DoubleType)
+    row = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`").alias(c) for c in compared]).alias("row")
+    rows = df.select(F.monotonically_increasing_id().alias("id"), row, F.array(*values, *met).alias("keys"))
+    asked = F.broadcast(indexed.select("column").distinct())
+    keys = rows.select("id", "row", F.inline("keys")).where("value is not null").join(asked, "column", "left_semi")
+    pairs = keys.join(indexed, ["column", "value"])
+    pairs = pairs.where(F.col("comparisons").isNull() | F.forall("comparisons", lambda c: _holds(df, c)))
+    counts = pairs.select("usuario", "id").distinct().groupBy("usuario").agg(F.count(F.lit(1)).alias("visible"))
+    everyone = rules.select("usuario").distinct()
     return everyone.join(counts, "usuario", "left").select("usuario", F.coalesce("visible", F.lit(0)).alias("visible"))
