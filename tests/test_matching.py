@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from rowguard.operators import matching
+from rowguard.operators.access import visible_counts
 from rowguard.operators.matching import Matcher, bits, distinct_values, matched_totals, ranked_values, shortest_filters
 from rowguard.plans.secure_reports import rule_effects
 
@@ -89,3 +91,26 @@ def test_few_filters_for_many(spark):
     holds += " OR (b NOT IN ('v0', 'v1', 'v2') AND (x > substr(b, 2) % 3 OR (a = 'ar' AND x > 0)))"
     assert df.where(" OR ".join(f"({t})" for t in few)).exceptAll(df.where(holds)).isEmpty()
     assert df.where(holds).exceptAll(df.where(" OR ".join(f"({t})" for t in few))).isEmpty()
+
+
+def test_counts_of_many_grantees_share_their_conditions(spark):
+    texts = [None if k % 11 == 0 else f"v{k % 7}" for k in range(300)]
+    df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k bigint, t string").repartition(3)
+    conditions = {f"t = 'v{n}'": lambda k, t, n=n: t == f"v{n}" for n in range(5)} | {
+        "t IN ('v1', 'v6', 'none')": lambda k, t: t in ("v1", "v6"),
+        "k < 130": lambda k, t: k < 130,
+        "t = 'v2' AND k >= 64": lambda k, t: t == "v2" and k >= 64,
+        "nope = 1": lambda k, t: False,
+        "coalesce(t, 'x') = 'x'": lambda k, t: t is None,
+    }
+    names = list(conditions)
+    grants = {f"g{n:02}": sorted({names[n % 10], names[n * 3 % 10], names[n // 3 % 10]}) for n in range(30)} | {"none": []}
+    counts = visible_counts(df, grants)
+    want = {g: (sum(any(conditions[c](*row) for c in own) for row in enumerate(texts)), 300) for g, own in grants.items()}
+    assert {r.usuario: (r.visible_rows, r.total_rows) for r in counts.collect()} == want
+    assert {tuple(r)[1:] for r in visible_counts(df.limit(0), grants).collect()} == {(0, 0)}
+
+    def aggregates(grants):
+        return len(re.findall(r"\b(?:sum|count)\(", visible_counts(df, grants)._jdf.queryExecution().optimizedPlan().toString()))
+
+    assert aggregates({"all": names}) == aggregates({"all": names, **{f"g{n}": names[:5] for n in range(9)}})
